@@ -84,6 +84,12 @@ def instant_to_ntz(col) -> Column:
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _c(col).cast("timestamp_ntz"))
 
 
+def utc_instant(text: str) -> Column:
+    """A literal UTC time ``yyyy-MM-dd[ HH:mm:ss]`` as a zoned ``TIMESTAMP``, whatever the session zone."""
+    full = text if " " in text else f"{text} 00:00:00"
+    return F.lit(f"{full}Z").cast("timestamp")
+
+
 def ntz_to_instant(col) -> Column:
     """A UTC ``TIMESTAMP_NTZ`` as a zoned ``TIMESTAMP``."""
     return F.to_utc_timestamp(_c(col).cast("timestamp"), F.current_timezone())
