@@ -26,7 +26,9 @@ _BACKEND = 10 ** 13
 
 
 def _c(col) -> Column:
-    return F.col(col) if isinstance(col, str) else col
+    if isinstance(col, str):
+        return F.col(col)
+    return F.lit(col) if isinstance(col, int) else col
 
 
 def derived_id(kind: int, backend_id, key) -> Column:
