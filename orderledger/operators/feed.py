@@ -141,12 +141,18 @@ def quarantine_feed_records(supplier_feed: DataFrame, order_feed: DataFrame, ite
     item feed nor bound to a product of that shop; else ``bad_time`` when a
     date is present but unreadable.
     """
-    suppliers = supplier_feed.where(F.col("torihikisaki_cd").isNull()).select(
+    return supplier_quarantine(supplier_feed).unionByName(
+        order_quarantine(order_feed, known_items(item_feed, product), tz)
+    ).distinct()
+
+
+def supplier_quarantine(supplier_feed: DataFrame) -> DataFrame:
+    """Quarantine rows for landed suppliers without a code."""
+    return supplier_feed.where(F.col("torihikisaki_cd").isNull()).select(
         F.lit("supplier").alias("entity"), "backend_id",
         F.col("torihikisaki_id").cast("string").alias("external_id"), "fetched_at",
         F.lit("no_code").alias("reason"),
     )
-    return suppliers.unionByName(order_quarantine(order_feed, known_items(item_feed, product), tz)).distinct()
 
 
 def order_quarantine(order_feed: DataFrame, known: DataFrame, tz: str = SHOP_TZ) -> DataFrame:
