@@ -9,6 +9,10 @@ BASE_CURRENCY = "JPY"
 MONEY = "decimal(20,4)"
 SUM_MONEY = "decimal(38,4)"
 BASE_MONEY = "decimal(38,12)"
+# Widths for arithmetic on base amounts: wide enough for any ledger amount,
+# narrow enough that adding two of them stays exact at 12 places.
+LINE_BASE = "decimal(30,12)"
+RUNNING_BASE = "decimal(36,12)"
 RATE = "decimal(16,8)"
 
 
@@ -46,6 +50,12 @@ def net_of_tax(gross, percent) -> Column:
     return F.round(_c(gross) / (F.lit(1) + _c(percent) / F.lit(100)), 4).cast(MONEY)
 
 
+def negate_when(cond: Column, col) -> Column:
+    """``-col`` where ``cond`` holds, else ``col``; keeps the decimal type (no scale loss)."""
+    c = _c(col)
+    return F.when(cond, -c).otherwise(c)
+
+
 def sum_money(col) -> Column:
     return F.sum(_c(col)).cast(SUM_MONEY)
 

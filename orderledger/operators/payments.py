@@ -7,7 +7,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderledger.functions.money import BASE_MONEY, SUM_MONEY, payment_to_base
+from orderledger.functions.money import (
+    BASE_MONEY, LINE_BASE, RUNNING_BASE, SUM_MONEY, negate_when, payment_to_base,
+)
 from orderledger.operators.ledger import lowest_id_by, payment_invoices
 
 CUSTOMER_TYPES = ("out_invoice", "out_refund")
@@ -149,15 +151,16 @@ def with_running_residual(rows: DataFrame) -> DataFrame:
     inbound payments reduce it and outbound ones add to it. The window is
     partitioned by invoice, so invoices are balanced in parallel.
     """
-    sign = F.when(F.col("payment_type") == "inbound", F.lit(-1)).otherwise(F.lit(1))
-    opening_sign = F.when(F.col("type") == "out_invoice", F.lit(1)).otherwise(F.lit(-1))
+    inbound = F.col("payment_type") == "inbound"
+    refund = F.col("type") != "out_invoice"
     w = residual_window()
+    paid = F.sum(negate_when(inbound, "payment_amount")).over(w)
+    paid_base = F.sum(negate_when(inbound, F.col("payment_amount_base").cast(LINE_BASE))).over(w).cast(RUNNING_BASE)
     return rows.withColumn(
-        "residual",
-        (opening_sign * F.col("amount_total") + F.sum(sign * F.col("payment_amount")).over(w)).cast(SUM_MONEY),
+        "residual", (negate_when(refund, "amount_total") + paid).cast(SUM_MONEY)
     ).withColumn(
         "residual_base",
-        (opening_sign * F.col("invoice_amount_base") + F.sum(sign * F.col("payment_amount_base")).over(w)).cast(BASE_MONEY),
+        (negate_when(refund, F.col("invoice_amount_base").cast(LINE_BASE)) + paid_base).cast(BASE_MONEY),
     )
 
 

@@ -13,17 +13,21 @@ from pyspark.sql import functions as F
 
 from orderledger.functions.feedtime import local_date
 from orderledger.functions.labels import report_date
-from orderledger.functions.money import BASE_MONEY, SUM_MONEY, payment_to_base, stock_to_base
+from orderledger.functions.money import BASE_MONEY, SUM_MONEY, negate_when, payment_to_base, stock_to_base
 from orderledger.operators.ledger import (
     done_qty_of_move, invoice_lines, payment_invoices, purchase_lines, sale_line_bridge, sale_lines,
 )
 from orderledger.sources.tables import Tables
 
-ZERO = F.lit(0)
+
+
+
+def _zero() -> Column:
+    return F.lit(0)
 
 
 def _sum0(col: Column, dtype: str = SUM_MONEY) -> Column:
-    return F.coalesce(F.sum(col), ZERO).cast(dtype)
+    return F.coalesce(F.sum(col), _zero()).cast(dtype)
 
 
 def link_purchase_orders(sale_order: DataFrame, purchase_order: DataFrame) -> DataFrame:
@@ -78,9 +82,9 @@ def invoice_open_balance(invoice: DataFrame, payment: DataFrame, as_of: str) ->
     signed = F.when(F.col("type") == "out_invoice", F.col("amount_total")).otherwise(-F.col("amount_total"))
     return inv.join(paid, "invoice_id", "left").select(
         "invoice_id", "type", "partner_id", "currency",
-        F.coalesce("paid_in", ZERO).cast(SUM_MONEY).alias("paid_in"),
-        F.coalesce("paid_out", ZERO).cast(SUM_MONEY).alias("paid_out"),
-        (signed - F.coalesce("paid_in", ZERO) + F.coalesce("paid_out", ZERO)).cast(SUM_MONEY).alias("balance"),
+        F.coalesce("paid_in", _zero()).cast(SUM_MONEY).alias("paid_in"),
+        F.coalesce("paid_out", _zero()).cast(SUM_MONEY).alias("paid_out"),
+        (signed - F.coalesce("paid_in", _zero()) + F.coalesce("paid_out", _zero())).cast(SUM_MONEY).alias("balance"),
         F.datediff(day, F.col("date_invoice")).cast("int").alias("days_open"),
     )
 
@@ -151,8 +155,8 @@ def cancelled_order_netting(sale_order: DataFrame, stock_move: DataFrame, invoic
         .join(refunded, "sale_order_id", "left")
         .select(
             "sale_order_id",
-            F.coalesce("qty", ZERO).cast(SUM_MONEY).alias("net_qty"),
-            (F.coalesce("billed", ZERO) - F.coalesce("refunded", ZERO)).cast(SUM_MONEY).alias("net_amount"),
+            F.coalesce("qty", _zero()).cast(SUM_MONEY).alias("net_qty"),
+            (F.coalesce("billed", _zero()) - F.coalesce("refunded", _zero())).cast(SUM_MONEY).alias("net_amount"),
         )
     )
     return out.withColumn("balanced", (F.col("net_qty") == 0) & (F.col("net_amount") == 0))
@@ -163,9 +167,9 @@ def order_fulfilment_status(sale_order: DataFrame, stock_move: DataFrame, invoic
     """Ordered, delivered and invoiced quantities, invoiced and paid amounts per sale order."""
     ordered = F.aggregate(
         "order_line", F.lit(0).cast(SUM_MONEY),
-        lambda acc, l: (acc + F.coalesce(l["quantity"], ZERO)).cast(SUM_MONEY),
+        lambda acc, l: (acc + F.coalesce(l["quantity"], _zero())).cast(SUM_MONEY),
     )
-    delivered = _group_quantities(stock_move, F.coalesce(done_qty_of_move(), ZERO))
+    delivered = _group_quantities(stock_move, F.coalesce(done_qty_of_move(), _zero()))
     invoiced = _order_invoices(sale_order, invoice)
     invoiced_amount = invoiced.groupBy("sale_order_id").agg(F.sum("amount_total").alias("invoiced_amount"))
     paid = (
@@ -185,9 +189,9 @@ def order_fulfilment_status(sale_order: DataFrame, stock_move: DataFrame, invoic
         .join(paid, "sale_order_id", "left")
         .select(
             "sale_order_id", "ordered_qty",
-            F.coalesce("qty", ZERO).cast(SUM_MONEY).alias("delivered_qty"),
-            F.coalesce("invoiced_amount", ZERO).cast(SUM_MONEY).alias("invoiced_amount"),
-            F.coalesce("paid_amount", ZERO).cast(SUM_MONEY).alias("paid_amount"),
+            F.coalesce("qty", _zero()).cast(SUM_MONEY).alias("delivered_qty"),
+            F.coalesce("invoiced_amount", _zero()).cast(SUM_MONEY).alias("invoiced_amount"),
+            F.coalesce("paid_amount", _zero()).cast(SUM_MONEY).alias("paid_amount"),
             "cancelled",
         )
     )
@@ -196,7 +200,7 @@ def order_fulfilment_status(sale_order: DataFrame, stock_move: DataFrame, invoic
 def three_way_match(purchase_order: DataFrame, stock_move: DataFrame, invoice: DataFrame) -> DataFrame:
     """Ordered, received and billed quantity and billed amount of each purchase line."""
     moves = stock_move.where((F.col("state") == "done") & F.col("purchase_line_id").isNotNull())
-    qty = F.coalesce(done_qty_of_move(), ZERO)
+    qty = F.coalesce(done_qty_of_move(), _zero())
     received = moves.groupBy("purchase_line_id").agg(
         F.sum(
             F.when(F.col("picking_code") == "incoming", qty).when(F.col("picking_code") == "outgoing", -qty)
@@ -206,11 +210,11 @@ def three_way_match(purchase_order: DataFrame, stock_move: DataFrame, invoice: D
         invoice.where(F.col("type").isin("in_invoice", "in_refund") & (F.col("state") != "cancel")),
         header=("type",),
     ).where(F.col("purchase_line_id").isNotNull())
-    sign = F.when(F.col("type") == "in_refund", F.lit(-1)).otherwise(F.lit(1))
+    is_refund = F.col("type") == "in_refund"
     line_qty = F.when(F.col("price_unit") != 0, F.col("price_subtotal") / F.col("price_unit"))
     billed = bills.groupBy("purchase_line_id").agg(
-        F.sum(sign * line_qty).alias("billed_qty"),
-        F.sum(sign * F.col("price_subtotal")).alias("billed_amount"),
+        F.sum(negate_when(is_refund, line_qty)).alias("billed_qty"),
+        F.sum(negate_when(is_refund, "price_subtotal")).alias("billed_amount"),
     )
     out = (
         purchase_lines(purchase_order).select(
@@ -220,9 +224,9 @@ def three_way_match(purchase_order: DataFrame, stock_move: DataFrame, invoice: D
         .join(billed, "purchase_line_id", "left")
         .select(
             "purchase_line_id", "purchase_order_id", "ordered_qty",
-            F.coalesce("received", ZERO).cast(SUM_MONEY).alias("received_qty"),
-            F.coalesce("billed_qty", ZERO).cast(SUM_MONEY).alias("billed_qty"),
-            F.coalesce("billed_amount", ZERO).cast(SUM_MONEY).alias("billed_amount"),
+            F.coalesce("received", _zero()).cast(SUM_MONEY).alias("received_qty"),
+            F.coalesce("billed_qty", _zero()).cast(SUM_MONEY).alias("billed_qty"),
+            F.coalesce("billed_amount", _zero()).cast(SUM_MONEY).alias("billed_amount"),
         )
     )
     return out.withColumn(
@@ -258,12 +262,13 @@ def supplier_margin(invoice: DataFrame, partner: DataFrame) -> DataFrame:
         ),
         header=("type", "partner_id", "date_invoice", "currency", "exchange_rate"),
     ).where(F.col("purchase_line_id").isNotNull())
-    sign = F.when(F.col("type") == "in_refund", F.lit(-1)).otherwise(F.lit(1))
+    is_refund = F.col("type") == "in_refund"
     monthly = bills.groupBy(
         F.col("partner_id").alias("supplier_id"), F.trunc("date_invoice", "month").alias("month")
     ).agg(
         F.count_distinct(F.when(F.col("type") == "in_invoice", F.col("invoice_id"))).alias("bills"),
-        F.sum(sign * stock_to_base("price_subtotal", "currency", "exchange_rate")).cast(BASE_MONEY).alias("cost"),
+        F.sum(negate_when(is_refund, stock_to_base("price_subtotal", "currency", "exchange_rate"))).cast(
+            BASE_MONEY).alias("cost"),
     )
     names = partner.select(F.col("id").alias("supplier_id"), F.col("name").alias("supplier_name"))
     return monthly.join(names, "supplier_id", "left").select(
@@ -291,11 +296,12 @@ def currency_exposure(invoice: DataFrame) -> DataFrame:
         F.col("type").isin("out_invoice", "out_refund") & ~F.col("state").isin("draft", "cancel")
         & F.col("date_invoice").isNotNull()
     )
-    sign = F.when(F.col("type") == "out_refund", F.lit(-1)).otherwise(F.lit(1))
+    is_refund = F.col("type") == "out_refund"
     missing = (F.col("currency") != "JPY") & (F.col("exchange_rate").isNull() | (F.col("exchange_rate") == 0))
     return inv.groupBy(F.trunc("date_invoice", "month").alias("month"), "currency").agg(
-        F.sum(sign * F.col("amount_total")).cast(SUM_MONEY).alias("amount"),
-        F.sum(sign * payment_to_base("amount_total", "currency", "exchange_rate")).cast(BASE_MONEY).alias("amount_base"),
+        F.sum(negate_when(is_refund, "amount_total")).cast(SUM_MONEY).alias("amount"),
+        F.sum(negate_when(is_refund, payment_to_base("amount_total", "currency", "exchange_rate"))).cast(
+            BASE_MONEY).alias("amount_base"),
         F.count(F.when(missing, F.lit(1))).alias("missing_rate"),
     )
 
@@ -328,7 +334,7 @@ def total_tax_percent(product: DataFrame) -> DataFrame:
     """Sum of each product's tax percentages, without compounding; none gives 0."""
     total = F.aggregate(
         F.coalesce("tax_percents", F.array().cast("array<decimal(9,4)>")), F.lit(0).cast("decimal(19,4)"),
-        lambda acc, p: (acc + F.coalesce(p, ZERO)).cast("decimal(19,4)"),
+        lambda acc, p: (acc + F.coalesce(p, _zero())).cast("decimal(19,4)"),
     )
     return product.select(F.col("id").alias("product_id"), total.alias("total_percent"))
 

@@ -14,9 +14,12 @@ from orderledger.functions.labels import report_date, status_label, text_or_blan
 from orderledger.functions.money import payment_to_base
 from orderledger.operators.ledger import payment_invoices
 from orderledger.operators.payments import (
-    PaymentRequest, invoice_order_link, related_payments, seed_payments, with_running_residual,
+    PaymentRequest, invoice_order_link, related_payments, running_residual, seed_payments, with_running_residual,
 )
-from orderledger.sources.storage import materialize
+from orderledger.operators.positions import with_global_position
+from orderledger.plans.ledger_checks import filter_summary
+from orderledger.sources.export import export_report, read_export
+from orderledger.sources.storage import materialize, new_folder
 from orderledger.sources.tables import Tables
 
 # Report columns in layout order, after the two key columns.
@@ -27,14 +30,6 @@ LAYOUT = (
     "residual", "residual_base", "status",
 )
 
-# Captions printed in the header row, in layout order.
-HEADERS = (
-    "Order Number", "Shop Code", "Shop Name", "Payment Method", "Company", "P/R",
-    "Invoice Number", "Invoice Date", "Invoice Amount", "Invoice Amount (JPY)",
-    "Payment Date", "Payment Amount", "Payment Amount (JPY)", "Exchange Rate", "MID",
-    "Residual", "Residual (JPY)", "Status",
-)
-
 SORT_KEYS = ("_order_name", "_invoice_number", "_shop_name", "payment_date_value", "created_at",
              "payment_id", "invoice_id")
 
@@ -153,7 +148,40 @@ def run_related_payments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_running_residual(spark: SparkSession, root: str) -> DataFrame:
-    from orderledger.operators.payments import running_residual
-
     t = Tables(spark, root)
     return running_residual(t.payment, t.invoice)
+
+
+def payment_export(
+    payment: DataFrame, invoice: DataFrame, journal: DataFrame, partner: DataFrame,
+    sale_order: DataFrame, link: DataFrame, folder: str, request: PaymentRequest = PaymentRequest(),
+    lang: str = "en",
+) -> DataFrame:
+    """Export the payment report to ``folder`` and return the rows read back from it.
+
+    ``row_no`` is the row's 1-based position in the report order. The
+    caption sidecar describes the request's filters.
+    """
+    rows = payment_report_rows(payment, invoice, journal, partner, sale_order, link, request, lang)
+    numbered = with_global_position(rows, sort_columns(), "row_no")
+    spark = payment.sparkSession
+
+    def chosen(ids: tuple[int, ...]) -> DataFrame:
+        return spark.createDataFrame([(i,) for i in ids], "id bigint")
+
+    captions = filter_summary(
+        partner, journal, sale_order, chosen(request.partner_ids), chosen(request.journal_ids),
+        chosen(request.order_ids), request.date_from, request.date_to,
+    )
+    export_report(numbered, LAYOUT, folder, captions)
+    schema = numbered.select("row_no", *LAYOUT).schema
+    return read_export(spark, folder, schema)
+
+
+def run_export_report(spark: SparkSession, root: str) -> DataFrame:
+    """Export the default payment report to a new folder and read it back."""
+    t = Tables(spark, root)
+    folder = new_folder(spark, "payment_report_export")
+    return payment_export(
+        t.payment, t.invoice, t.journal, t.partner, t.sale_order, stored_invoice_order_link(t), folder
+    )
