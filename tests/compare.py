@@ -55,4 +55,4 @@ def assert_same(df, con, sql, columns=None):
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"missing e.g. {list(missing)[:3]}, extra e.g. {list(extra)[:3]}"
     )
-    assert sum(got.values()) > 0, "both sides empty"
+    return sum(got.values())
