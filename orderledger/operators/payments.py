@@ -156,11 +156,11 @@ def with_running_residual(rows: DataFrame) -> DataFrame:
     w = residual_window()
     paid = F.sum(negate_when(inbound, "payment_amount")).over(w)
     paid_base = F.sum(negate_when(inbound, F.col("payment_amount_base").cast(LINE_BASE))).over(w).cast(RUNNING_BASE)
-    return rows.withColumn(
-        "residual", (negate_when(refund, "amount_total") + paid).cast(SUM_MONEY)
-    ).withColumn(
-        "residual_base",
-        (negate_when(refund, F.col("invoice_amount_base").cast(LINE_BASE)) + paid_base).cast(BASE_MONEY),
+    return rows.select(
+        "*",
+        (negate_when(refund, "amount_total") + paid).cast(SUM_MONEY).alias("residual"),
+        (negate_when(refund, F.col("invoice_amount_base").cast(LINE_BASE)) + paid_base).cast(BASE_MONEY).alias(
+            "residual_base"),
     )
 
 

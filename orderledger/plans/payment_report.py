@@ -46,37 +46,40 @@ def payment_report_rows(
     pay = payment.join(scope.withColumnRenamed("payment_id", "id"), "id", "left_semi")
     if request.journal_ids:
         pay = pay.where(F.col("journal_id").isin(*request.journal_ids))
+    jr = journal.select(
+        F.col("id").alias("journal_id"), F.col("name").alias("journal_name"), "company_name"
+    )
+    # The journal list is a small dimension: this join does not move the payment rows.
     pairs = payment_invoices(
         pay, "journal_id", "payment_type", "payment_date", "created_at",
         F.col("amount").alias("payment_amount"),
         payment_to_base("amount", "currency", "exchange_rate").alias("payment_amount_base"),
         F.col("exchange_rate").alias("payment_exchange_rate"),
-    )
+    ).join(jr, "journal_id")
+
+    # Enrich only the invoices the report shows, then meet the payment rows once,
+    # on invoice id: the running balance below reuses that partitioning.
     inv = invoice.select(
         F.col("id").alias("invoice_id"), F.col("partner_id").alias("invoice_partner_id"), "type",
         F.col("state").alias("invoice_state"), F.col("number").alias("invoice_number_raw"),
         "date_invoice", "amount_total", "mid", "origin", "refund_invoice_id",
         payment_to_base("amount_total", "currency", "exchange_rate").alias("invoice_amount_base"),
-    )
+    ).join(pairs.select("invoice_id").distinct(), "invoice_id", "left_semi")
     reversed_inv = invoice.select(
         F.col("id").alias("refund_invoice_id"), F.col("origin").alias("reversed_origin")
     )
-    jr = journal.select(
-        F.col("id").alias("journal_id"), F.col("name").alias("journal_name"), "company_name"
-    )
     pt = partner.select(
         F.col("id").alias("invoice_partner_id"), F.col("ref").alias("partner_ref"),
         F.col("name").alias("partner_name"),
     )
     orders = sale_order.select(F.col("id").alias("sale_order_id"), F.col("name").alias("sale_order_name"))
-    rows = (
-        pairs.join(inv, "invoice_id")
-        .join(jr, "journal_id")
-        .join(pt, "invoice_partner_id")
+    invoices = (
+        inv.join(pt, "invoice_partner_id")
         .join(reversed_inv, "refund_invoice_id", "left")
         .join(link.select("invoice_id", "sale_order_id"), "invoice_id", "left")
         .join(orders, "sale_order_id", "left")
     )
+    rows = pairs.join(invoices, "invoice_id")
     customer_type = F.col("type").isin("out_invoice", "out_refund")
     order_name = F.when(customer_type, F.col("sale_order_name"))
     fallback = (
