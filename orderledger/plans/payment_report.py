@@ -17,6 +17,7 @@ from orderledger.operators.payments import (
     PaymentRequest, invoice_order_link, related_payments, running_residual, seed_payments, with_running_residual,
 )
 from orderledger.operators.positions import with_global_position
+from orderledger.operators.skew import skew_split_join
 from orderledger.plans.ledger_checks import filter_summary
 from orderledger.sources.export import export_report, read_export
 from orderledger.sources.storage import materialize, new_folder
@@ -74,7 +75,8 @@ def payment_report_rows(
     )
     orders = sale_order.select(F.col("id").alias("sale_order_id"), F.col("name").alias("sale_order_name"))
     invoices = (
-        inv.join(pt, "invoice_partner_id")
+        skew_split_join(inv, pt, "invoice_partner_id",
+                        key_source=invoice.select(F.col("partner_id").alias("invoice_partner_id")))
         .join(reversed_inv, "refund_invoice_id", "left")
         .join(link.select("invoice_id", "sale_order_id"), "invoice_id", "left")
         .join(orders, "sale_order_id", "left")

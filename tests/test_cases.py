@@ -230,3 +230,17 @@ def test_g8_order_life_cycle(spark):
     assert transition(polls, dead) == "already_cancelled"
     assert order_transitions(table(spark, "shop_order_feed", polls), live).collect()[0].cancel_date == ts(
         "2024-01-04 00:00:00")
+
+
+def test_skew_split_join_equals_plain_join(spark):
+    from orderledger.operators.skew import skew_split_join
+
+    # One key holds most rows, some keys have no dimension row, some rows have a NULL key.
+    large = spark.createDataFrame(
+        [(i, 1 if i % 3 else (i % 7 or None)) for i in range(600)], "row long, k long"
+    )
+    dim = spark.createDataFrame([(k, f"name{k}") for k in (1, 2, 3, 5)], "k long, name string")
+    for how in ("inner", "left"):
+        split = skew_split_join(large, dim, "k", how, max_hot=2, min_rows=10)
+        plain = large.join(dim, "k", how)
+        assert sorted(map(str, split.collect())) == sorted(map(str, plain.collect()))
