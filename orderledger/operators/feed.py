@@ -200,3 +200,19 @@ def advance_cursor(backend: DataFrame, item_feed: DataFrame, order_feed: DataFra
     return stored.join(polls, ["backend_id", "entity"], "left").select(
         "backend_id", "entity", F.greatest("stored", instant_to_ntz("polled")).alias("last_fetch")
     )
+
+
+def feed_details(listed: DataFrame, details: DataFrame, key: str, entity: str) -> tuple[DataFrame, DataFrame]:
+    """Detail records of the listed ids, and rejects for listed ids that have none.
+
+    ``listed`` and ``details`` carry ``backend_id``, ``key`` and ``fetched_at``.
+    A detail fetch that failed (a listed id without its detail) never deletes
+    anything; the id goes to the rejects with reason ``no_detail``.
+    """
+    ids = listed.select("backend_id", key).distinct()
+    found = details.join(ids, ["backend_id", key], "left_semi")
+    missing = listed.join(details.select("backend_id", key).distinct(), ["backend_id", key], "left_anti").select(
+        "backend_id", F.lit(entity).alias("entity"), F.col(key).cast("string").alias("external_id"),
+        F.lit("no_detail").alias("reason"), "fetched_at",
+    )
+    return found, missing

@@ -9,6 +9,7 @@ the same documents as an order cancelled later.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,11 +43,17 @@ class OrderBatch:
     purchases: DataFrame
 
 
-def plan_orders(order_feed: DataFrame, t: Tables, tz: str = SHOP_TZ) -> OrderBatch:
+def plan_orders(order_feed: DataFrame, t: Tables, tz: str = SHOP_TZ,
+                store: Callable[[str, DataFrame], DataFrame] | None = None) -> OrderBatch:
+    """Decisions for the landed order rows; ``store`` writes the shared inputs once and reads them back."""
     transitions = order_transitions(order_feed, t.sale_order, tz)
-    inserted = transitions.where(F.col("transition") == "insert")
     headers = order_headers(order_feed, tz)
     lines = flatten_order_lines(order_feed, t.product)
+    if store is not None:
+        transitions, headers, lines = (
+            store("transitions", transitions), store("headers", headers), store("lines", lines)
+        )
+    inserted = transitions.where(F.col("transition") == "insert")
     coupons = coupon_lines(inserted, headers, t.shop_backend, t.product)
     purchases = back_to_back_purchases(lines.where(~F.col("rejected")), inserted, headers, t.product, t.partner)
     return OrderBatch(transitions, headers, lines, inserted, coupons, purchases)
@@ -142,12 +149,13 @@ def sync_orders(t: Tables, tz: str = SHOP_TZ, base: str | None = None) -> tuple[
     """
     spark = t.spark
     feed = changed_since(t.shop_order_feed, t.shop_backend, tz, cursor_col="orders_fetched_at")
-    batch = plan_orders(feed, t, tz)
     folder = new_folder(spark, "sync_orders", base)
 
     def out(name: str, df: DataFrame) -> DataFrame:
         return write_parquet(df, f"{folder}/{name}")
 
+    batch = plan_orders(feed, t, tz, store=out)
+
     out("dependencies", missing_dependencies(feed, t.shop_item_feed, t.product, t.partner))
     headers = map_orders(feed, t.shop_backend, t.journal, tz).join(
         batch.inserted.select("backend_id", "order_no"), ["backend_id", "order_no"], "left_semi"

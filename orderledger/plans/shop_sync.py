@@ -167,9 +167,33 @@ def sync_products(item_feed: DataFrame, product: DataFrame, backend: DataFrame,
 PRODUCT_ACTION_COLUMNS = ("backend_id", "item_id", "action", "product_id", "list_price", "cost", "supplier_missing")
 
 
+BUY_ROUTES = ("Buy", "Make To Order")  # routes a new shop product is bought through
+
+
+def new_product_routes(routes: DataFrame | None) -> DataFrame | None:
+    """The route ids set on new products: Buy and Make To Order, only when both exist.
+
+    One row with ``route_ids`` (lowest id per name, in the order above), or
+    no row when either route is missing.
+    """
+    if routes is None:
+        return None
+    firsts = routes.where(F.col("name").isin(*BUY_ROUTES)).groupBy("name").agg(F.min("id").alias("id"))
+    return firsts.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sort_array(F.collect_list(F.struct(
+            F.when(F.col("name") == BUY_ROUTES[0], F.lit(0)).otherwise(F.lit(1)).alias("o"), "id"
+        ))).alias("r"),
+    ).where(F.col("n") == len(BUY_ROUTES)).select(F.col("r.id").alias("route_ids"), F.lit(True).alias("_routes"))
+
+
 def apply_product_sync(actions: DataFrame, product: DataFrame, partner: DataFrame,
-                       tz: str = SHOP_TZ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """New product snapshot, bindings of inserted or adopted products, and rejects."""
+                       tz: str = SHOP_TZ, routes: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """New product snapshot, bindings of inserted or adopted products, and rejects.
+
+    ``routes`` (``id, name``) gives new products the Buy and Make To Order
+    routes when both exist; without it new products get no route.
+    """
     synced = instant_to_ntz("fetched_at")
     supplier_of = bound_partners(partner).withColumnRenamed("partner_id", "supplier_partner_id")
     acts = actions.join(supplier_of, ["backend_id", "torihikisaki_id"], "left")
@@ -216,6 +240,14 @@ def apply_product_sync(actions: DataFrame, product: DataFrame, partner: DataFram
         F.to_date(feed_time_to_utc("regist_date", tz)).alias("created_on"),
         F.to_date(feed_time_to_utc("update_date", tz)).alias("updated_on"),
     )
+    route_row = new_product_routes(routes)
+    if route_row is not None:
+        # A single row at most (one per route set), so this join adds no rows.
+        inserted = inserted.drop("route_ids").withColumn("_routes", F.lit(True)).join(
+            F.broadcast(route_row), "_routes", "left"
+        ).drop("_routes").withColumn(
+            "route_ids", F.coalesce("route_ids", F.array().cast("array<bigint>"))
+        ).select(*kept.columns)
     snapshot = kept.unionByName(inserted)
     bindings = acts.where(F.col("action").isin("insert", "adopt")).select(
         "backend_id", F.lit("product").alias("entity"), F.col("item_id").cast("string").alias("external_id"),

@@ -244,3 +244,45 @@ def test_skew_split_join_equals_plain_join(spark):
         split = skew_split_join(large, dim, "k", how, max_hot=2, min_rows=10)
         plain = large.join(dim, "k", how)
         assert sorted(map(str, split.collect())) == sorted(map(str, plain.collect()))
+
+
+def test_display_numbers_round_half_up(spark):
+    from orderledger.functions.labels import display_number
+
+    df = spark.createDataFrame([(d("1234.5"), d("2.5"), d("110.123456785"))], "a decimal(20,4), q decimal(20,4), r decimal(20,9)")
+    row = df.select(display_number("a", "amount").alias("a"), display_number("q", "quantity").alias("q"),
+                    display_number("r", "rate").alias("r")).collect()[0]
+    assert (row.a, row.q, row.r) == ("1,235", "3", "110.12345679")
+
+
+def test_feed_pages_read_and_reconcile(spark, tmp_path):
+    import json
+
+    from orderledger.operators.feed import feed_details
+    from orderledger.sources.feeds import read_feed_pages
+
+    # A made-up landed page: quoted numbers, a padded id, a detail fetch for one of two listed orders.
+    page = [{"ORDER_NO": "7", "ORDER_DISP_NO": "0007", "KESSAI_ID": "61", "SEND_DATE": "2024-01-02 10:00:00",
+             "FREE_ITEM1": "0", "COUPON_WARIBIKI": " 1100 ", "backend_id": " 1", "fetched_at": "2024-01-03T00:00:00Z",
+             "order_details": [{"ORDER_D_NO": "701", "ITEM_ID": "5", "QUANTITY": "2", "TEIKA": "1980",
+                                "SHIRE_PRICE": "1200.00"}]}]
+    (tmp_path / "orders").mkdir()
+    (tmp_path / "orders" / "page-0001.json").write_text(json.dumps(page))
+    orders = read_feed_pages(spark, str(tmp_path / "orders"), "order")
+    row = orders.collect()[0]
+    assert (row.order_no, row.backend_id, row.kessai_id, row.order_details[0].item_id) == (7, 1, 61, 5)
+    assert row.fetched_at == dt.datetime(2024, 1, 3, 0, 0)
+    listed = spark.createDataFrame([(1, 7, utc("2024-01-03 00:00:00")), (1, 8, utc("2024-01-03 00:00:00"))],
+                                   "backend_id long, order_no long, fetched_at timestamp")
+    found, rejects = feed_details(listed, orders, "order_no", "order")
+    assert [r.order_no for r in found.collect()] == [7]
+    assert [(r.external_id, r.reason) for r in rejects.collect()] == [("8", "no_detail")]
+
+
+def test_new_products_get_buy_routes_only_when_both_exist(spark):
+    from orderledger.plans.shop_sync import new_product_routes
+
+    both = spark.createDataFrame([(9, "Make To Order"), (4, "Buy"), (6, "Buy")], "id long, name string")
+    assert [r.route_ids for r in new_product_routes(both).collect()] == [[4, 9]]
+    one = spark.createDataFrame([(4, "Buy")], "id long, name string")
+    assert new_product_routes(one).count() == 0
