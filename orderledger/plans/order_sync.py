@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderledger.functions.feedtime import SHOP_TZ
+from orderledger.functions.feedtime import SHOP_TZ, is_absent
 from orderledger.functions.money import SUM_MONEY
 from orderledger.operators import ids
 from orderledger.operators.documents import (
@@ -24,7 +24,8 @@ from orderledger.operators.documents import (
     receive_and_bill, refund_lines, return_moves,
 )
 from orderledger.operators.feed import advance_cursor, changed_since, eligible_orders
-from orderledger.operators.imports import missing_dependencies, order_transitions
+from orderledger.operators.imports import ledger_orders, missing_dependencies, order_transitions
+from orderledger.operators.ledger import done_qty_of_move, purchase_lines
 from orderledger.operators.mapping import flatten_order_lines, map_orders, rejected_orders
 from orderledger.operators.moves import supplier_prices
 from orderledger.sources.storage import new_folder, write_parquet
@@ -295,24 +296,21 @@ def run_sync_orders(spark: SparkSession, root: str) -> DataFrame:
 def feed_round_trip_check(order_feed: DataFrame, t: Tables, tz: str = SHOP_TZ) -> DataFrame:
     """Whether orders imported from the feed reappear consistently in the stock and billing ledger.
 
-    For every shop order known to the ledger: the feed's ordered quantity and
-    amount (latest details, coupon included) against the quantity the
-    delivery side shipped net of returns, the quantity received from
-    suppliers net of vendor returns, and the invoiced amount net of refunds;
-    and the shop's cancellation against the ledger's. Columns:
+    For every shop order known to the ledger: the feed's ordered quantity
+    (latest details) against the quantity shipped net of returns, and the
+    shop's cancellation against the ledger's; a cancelled order must have
+    shipped nothing net. The feed's line amount, the quantity received from
+    suppliers net of vendor returns and the invoiced amount net of refunds
+    are reported beside them for review (invoices include tax, feed lines
+    do not). Columns:
     ``backend_id, order_no, sale_order_id, feed_qty, shipped_qty,
     received_qty, feed_amount, invoiced_amount, feed_cancelled,
     ledger_cancelled, qty_ok, cancel_ok``.
     """
-    from orderledger.functions.feedtime import is_absent
-    from orderledger.operators.imports import ledger_orders
-    from orderledger.operators.ledger import done_qty_of_move, purchase_lines
-
     lines = flatten_order_lines(order_feed, t.product)
     feed_totals = lines.groupBy("backend_id", "order_no").agg(
         F.sum("quantity").alias("feed_qty"), F.sum(F.col("quantity") * F.col("price_unit")).alias("feed_lines"),
     )
-    headers = order_headers(order_feed, tz)
     cancelled = eligible_orders(order_feed).groupBy("backend_id", "order_no").agg(
         F.max(~is_absent("cancel_date")).alias("feed_cancelled")
     )
@@ -335,7 +333,6 @@ def feed_round_trip_check(order_feed: DataFrame, t: Tables, tz: str = SHOP_TZ) -
         "order_name").agg(F.sum(F.col("amount_total") - F.coalesce("refunded", F.lit(0))).alias("invoiced_amount"))
     rows = (
         known.join(feed_totals, ["backend_id", "order_no"])
-        .join(headers.select("backend_id", "order_no", "coupon"), ["backend_id", "order_no"], "left")
         .join(cancelled, ["backend_id", "order_no"], "left")
         .join(so, "sale_order_id")
         .join(shipped, "sale_order_id", "left")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderledger.functions.feedtime import (
-    SHOP_TZ, feed_time_to_utc, instant_to_ntz, is_absent, local_date,
+    SHOP_TZ, feed_time_to_utc, instant_to_ntz, is_absent, local_date, utc_instant,
 )
 from orderledger.functions.money import feed_decimal
 from orderledger.operators import ids
@@ -418,8 +418,6 @@ def run_approx_daily_distinct_items(spark: SparkSession, root: str) -> DataFrame
 
 def feed_ledger_drift(order_feed: DataFrame, sale_order: DataFrame, before: str) -> DataFrame:
     """Shop orders whose latest state before ``before`` (UTC) disagrees with the ledger."""
-    from orderledger.functions.feedtime import utc_instant
-
     latest = eligible_orders(order_feed).where(F.col("fetched_at") < utc_instant(before)).groupBy(
         "backend_id", "order_no"
     ).agg(F.max_by(~is_absent("cancel_date"), "fetched_at").alias("shop_cancelled"))
