@@ -20,17 +20,20 @@ _LOW_BITS = (1 << 33) - 1
 
 def with_global_position(
     df: DataFrame, order: list[Column], name: str = "pos", store: bool = True, base: str | None = None,
+    keep_partition: bool = False,
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``.
 
     ``order`` must end with a unique tie-breaker so that the position is
     deterministic. With ``store`` the result is written once to the shared
-    folder and read back.
+    folder and read back. With ``keep_partition`` the sorted partition
+    (``_part``) and the row's index in it (``_idx``) are kept, for
+    operators that scan the global order partition by partition.
     """
     sorted_rows = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     sorted_rows = sorted_rows.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_idx", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))
-    )
+    ).drop("_mid")
     if store:
         sorted_rows = materialize(sorted_rows, "positions", base)
     counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -38,11 +41,12 @@ def with_global_position(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     )
-    return (
+    out = (
         sorted_rows.join(F.broadcast(offsets), "_part")
         .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_idx") + 1).cast("long"))
-        .drop("_mid", "_part", "_idx", "_off")
+        .drop("_off")
     )
+    return out if keep_partition else out.drop("_part", "_idx")
 
 
 def run_numbers(df: DataFrame, key: str, pos: str = "pos", name: str = "line_no") -> DataFrame:
@@ -50,20 +54,35 @@ def run_numbers(df: DataFrame, key: str, pos: str = "pos", name: str = "line_no"
 
     A row counts 1 plus the rows immediately before it, without a break, that
     carry the same ``key``; the count restarts at any change and is 1 when the
-    key is ``''`` or NULL. Rows with an empty key skip the window entirely so
-    they never form a hot partition.
+    key is ``''`` or NULL. ``df`` comes from ``with_global_position(...,
+    keep_partition=True)``: every window below is partitioned by the sorted
+    partition, whose size the range sort bounds, so no key, however common,
+    gathers in one task. Runs that cross a partition boundary are carried by
+    a table with one row per partition.
     """
-    blank = F.col(key).isNull() | (F.col(key) == "")
-    keyed = df.where(~blank)
-    w = Window.partitionBy(key).orderBy(pos)
-    runs = (
-        keyed.withColumn("_prev", F.lag(pos).over(w))
-        .withColumn(
-            "_start",
-            F.when(F.col("_prev").isNull() | (F.col("_prev") != F.col(pos) - 1), F.col(pos)),
-        )
-        .withColumn("_run_start", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn(name, (F.col(pos) - F.col("_run_start") + 1).cast("long"))
-        .drop("_prev", "_start", "_run_start")
+    k = F.coalesce(F.col(key), F.lit(""))
+    in_part = Window.partitionBy("_part").orderBy("_idx")
+    rows = df.withColumn("_k", k).withColumn("_prev", F.lag("_k").over(in_part))
+    # One row per sorted partition: its last key, seen by the next partition's first row.
+    per_part = rows.groupBy("_part").agg(F.max_by("_k", "_idx").alias("_last_k"))
+    across = Window.orderBy("_part")
+    carry = per_part.select(
+        "_part",
+        F.lag("_last_k").over(across).alias("_prev_part_k"),
+    )
+    rows = rows.join(F.broadcast(carry), "_part")
+    # The first row of a partition continues the previous partition's last key.
+    prev_full = F.coalesce(F.col("_prev"), F.col("_prev_part_k"))
+    is_start = (F.col("_k") == "") | prev_full.isNull() | (prev_full != F.col("_k"))
+    rows = rows.withColumn("_start", F.when(is_start, F.col(pos)))
+    starts = rows.groupBy("_part").agg(F.max("_start").alias("_part_start"))
+    carried = starts.select(
+        "_part",
+        F.max("_part_start").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried_start"),
+    )
+    local = F.max("_start").over(in_part.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        rows.join(F.broadcast(carried), "_part")
+        .withColumn(name, (F.col(pos) - F.coalesce(local, F.col("_carried_start")) + 1).cast("long"))
+        .drop("_k", "_prev", "_prev_part_k", "_start", "_carried_start", "_part", "_idx")
     )
-    return runs.unionByName(df.where(blank).withColumn(name, F.lit(1).cast("long")))

@@ -96,18 +96,29 @@ def _sequential_line_numbers(numbers):
 def test_g3_line_numbers_cross_order_boundaries(spark):
     numbers = ["A", "A", "B", "A", "", "", "A", "A"]
     df = spark.createDataFrame([(i, n) for i, n in enumerate(numbers)], "k long, invoice_number string")
-    got = run_numbers(with_global_position(df, [F.col("k")], "pos"), "invoice_number", "pos")
+    got = run_numbers(with_global_position(df, [F.col("k")], "pos", keep_partition=True), "invoice_number", "pos")
     assert [r.line_no for r in got.orderBy("k").collect()] == [1, 2, 1, 1, 1, 1, 1, 2]
 
 
 def test_g3_line_numbers_match_a_sequential_loop(spark):
     rng = random.Random(7)
-    numbers = [rng.choice(["A", "B", "C", "", None]) for _ in range(3000)]
+    # Long runs of one number cross the sorted partitions' boundaries.
+    numbers = [rng.choice(["A", "A", "A", "B", "C", "", None]) for _ in range(3000)]
+    numbers[1000:1900] = ["A"] * 900
     keys = rng.sample(range(100000), len(numbers))
     df = spark.createDataFrame(list(zip(keys, numbers)), "k long, invoice_number string").repartition(7)
-    got = run_numbers(with_global_position(df, [F.col("k")], "pos"), "invoice_number", "pos")
-    ordered = [n for _, n in sorted(zip(keys, numbers))]
-    assert [r.line_no for r in got.orderBy("k").collect()] == _sequential_line_numbers(ordered)
+    # Keep the sort's partitions apart so runs really cross partition boundaries.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "9")
+    try:
+        positioned = with_global_position(df, [F.col("k")], "pos", keep_partition=True)
+        assert positioned.select("_part").distinct().count() > 5
+        got = run_numbers(positioned, "invoice_number", "pos")
+        ordered = [n for _, n in sorted(zip(keys, numbers))]
+        assert [r.line_no for r in got.orderBy("k").collect()] == _sequential_line_numbers(ordered)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
 
 
 def test_global_position_is_dense_and_ordered(spark):
