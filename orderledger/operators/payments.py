@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderledger.functions.money import (
     BASE_MONEY, LINE_BASE, RUNNING_BASE, SUM_MONEY, negate_when, payment_to_base,
 )
 from orderledger.operators.ledger import lowest_id_by, payment_invoices
+from orderledger.operators.positions import segmented_running_sums
 
 CUSTOMER_TYPES = ("out_invoice", "out_refund")
 REFUND_TYPES = ("out_refund", "in_refund")
@@ -133,12 +134,7 @@ def related_payments(seed: DataFrame, payment: DataFrame, invoice: DataFrame, ki
     )
 
 
-def residual_window() -> Window:
-    return (
-        Window.partitionBy("invoice_id")
-        .orderBy("payment_date", "created_at", "payment_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+RESIDUAL_ORDER = ("invoice_id", "payment_date", "created_at", "payment_id")
 
 
 def with_running_residual(rows: DataFrame) -> DataFrame:
@@ -148,20 +144,27 @@ def with_running_residual(rows: DataFrame) -> DataFrame:
     amount_total, invoice_amount_base, payment_type, payment_date,
     created_at, payment_id, payment_amount, payment_amount_base``. The
     balance opens at +total for ``out_invoice`` and -total otherwise;
-    inbound payments reduce it and outbound ones add to it. The window is
-    partitioned by invoice, so invoices are balanced in parallel.
+    inbound payments reduce it and outbound ones add to it, in (payment
+    date, creation time, payment id) order. The running sums are taken over
+    the global order partition by partition (see ``segmented_running_sums``),
+    so an invoice with a very large number of payments is not one task.
     """
     inbound = F.col("payment_type") == "inbound"
     refund = F.col("type") != "out_invoice"
-    w = residual_window()
-    paid = F.sum(negate_when(inbound, "payment_amount")).over(w)
-    paid_base = F.sum(negate_when(inbound, F.col("payment_amount_base").cast(LINE_BASE))).over(w).cast(RUNNING_BASE)
-    return rows.select(
-        "*",
-        (negate_when(refund, "amount_total") + paid).cast(SUM_MONEY).alias("residual"),
-        (negate_when(refund, F.col("invoice_amount_base").cast(LINE_BASE)) + paid_base).cast(BASE_MONEY).alias(
-            "residual_base"),
+    summed = segmented_running_sums(
+        rows, "invoice_id", [F.col(c) for c in RESIDUAL_ORDER],
+        {
+            "_paid": negate_when(inbound, "payment_amount").cast("decimal(20,4)"),
+            "_paid_base": negate_when(inbound, F.col("payment_amount_base").cast(LINE_BASE)),
+        },
+        RUNNING_BASE,
     )
+    return summed.withColumn(
+        "residual", (negate_when(refund, "amount_total") + F.col("_paid")).cast(SUM_MONEY)
+    ).withColumn(
+        "residual_base",
+        (negate_when(refund, F.col("invoice_amount_base").cast(LINE_BASE)) + F.col("_paid_base")).cast(BASE_MONEY),
+    ).drop("_paid", "_paid_base")
 
 
 def running_residual(payment: DataFrame, invoice: DataFrame) -> DataFrame:

@@ -86,3 +86,43 @@ def run_numbers(df: DataFrame, key: str, pos: str = "pos", name: str = "line_no"
         .withColumn(name, (F.col(pos) - F.coalesce(local, F.col("_carried_start")) + 1).cast("long"))
         .drop("_k", "_prev", "_prev_part_k", "_start", "_carried_start", "_part", "_idx")
     )
+
+
+def segmented_running_sums(
+    df: DataFrame, segment: str, order: list[Column], values: dict[str, Column], sum_type: str,
+    base: str | None = None,
+) -> DataFrame:
+    """Add running sums of ``values`` within each ``segment``, in ``order``.
+
+    ``order`` must begin with ``segment`` (so each segment is contiguous) and
+    end with a unique tie-breaker. Rows are placed in the global order by a
+    range sort; sums run inside each sorted partition, and a segment that
+    continues from earlier partitions adds what those partitions held of it.
+    The carry table has one row per partition, so a segment holding most of
+    the rows is still summed by many tasks. Sums are cast to ``sum_type``.
+    """
+    names = list(values)
+    positioned = with_global_position(
+        df.select("*", *[v.alias(f"_v_{n}") for n, v in values.items()]), order, "_gpos",
+        base=base, keep_partition=True,
+    )
+    ends = positioned.groupBy("_part").agg(
+        F.min_by(segment, "_idx").alias("_first_seg"), F.max_by(segment, "_idx").alias("_last_seg"),
+    )
+    tails = positioned.join(F.broadcast(ends), "_part").where(F.col(segment) == F.col("_last_seg")).groupBy(
+        "_part", "_last_seg"
+    ).agg(*[F.sum(f"_v_{n}").cast(sum_type).alias(f"_t_{n}") for n in names])
+    # For each partition, the rows of its first segment held by earlier partitions.
+    earlier = tails.select(F.col("_part").alias("_q"), F.col("_last_seg").alias("_first_seg"),
+                           *[f"_t_{n}" for n in names])
+    carry = ends.join(earlier, "_first_seg").where(F.col("_q") < F.col("_part")).groupBy("_part", "_first_seg").agg(
+        *[F.sum(f"_t_{n}").cast(sum_type).alias(f"_c_{n}") for n in names]
+    )
+    in_seg = Window.partitionBy("_part", segment).orderBy("_idx").rowsBetween(Window.unboundedPreceding, 0)
+    out = positioned.join(F.broadcast(carry), "_part", "left")
+    for n in names:
+        local = F.sum(f"_v_{n}").over(in_seg).cast(sum_type)
+        carried = F.when(F.col(segment) == F.col("_first_seg"), F.col(f"_c_{n}"))
+        out = out.withColumn(n, (local + F.coalesce(carried, F.lit(0).cast(sum_type))).cast(sum_type))
+    return out.drop("_part", "_idx", "_gpos", "_first_seg", *[f"_v_{n}" for n in names],
+                    *[f"_c_{n}" for n in names])

@@ -297,3 +297,27 @@ def test_new_products_get_buy_routes_only_when_both_exist(spark):
     assert [r.route_ids for r in new_product_routes(both).collect()] == [[4, 9]]
     one = spark.createDataFrame([(4, "Buy")], "id long, name string")
     assert new_product_routes(one).count() == 0
+
+
+def test_segmented_running_sums_match_a_loop_with_a_hot_segment(spark):
+    from orderledger.operators.positions import segmented_running_sums
+
+    rng = random.Random(11)
+    # Segment 5 holds half of the rows; the others are small.
+    rows = [(5 if rng.random() < 0.5 else rng.randint(1, 40), rng.randint(0, 10**6), i, Decimal(rng.randint(-999, 999)) / 10)
+            for i in range(4000)]
+    df = spark.createDataFrame(rows, "seg long, t long, id long, v decimal(20,4)").repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "11")
+    try:
+        got = segmented_running_sums(df, "seg", [F.col("seg"), F.col("t"), F.col("id")], {"run": F.col("v")},
+                                     "decimal(36,4)")
+        got = {r.id: r.run for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    expected, totals = {}, {}
+    for seg, t, i, v in sorted(rows):
+        totals[seg] = totals.get(seg, Decimal(0)) + v
+        expected[i] = totals[seg]
+    assert got == expected
