@@ -1,6 +1,6 @@
 -- Unbound items and the existing product with the same code a new binding would reuse.
 WITH latest AS (
-    SELECT backend_id, item_id, arg_max(item_cd, (fetched_at, item_cd)) AS item_cd
+    SELECT backend_id, item_id, arg_max_null(item_cd, (fetched_at, item_cd IS NOT NULL, item_cd)) AS item_cd
     FROM shop_item_feed GROUP BY 1, 2
 ),
 unbound AS (

@@ -1,8 +1,8 @@
 -- Full-refresh supplier decisions: reject without a code, update when bound, else insert.
 WITH latest AS (
     SELECT backend_id, torihikisaki_id,
-           arg_max(torihikisaki_cd, (fetched_at, torihikisaki_name, torihikisaki_cd)) AS cd,
-           arg_max(torihikisaki_name, (fetched_at, torihikisaki_name, torihikisaki_cd)) AS name
+           arg_max_null(torihikisaki_cd, (fetched_at, torihikisaki_name IS NOT NULL, torihikisaki_name, torihikisaki_cd IS NOT NULL, torihikisaki_cd)) AS cd,
+           arg_max_null(torihikisaki_name, (fetched_at, torihikisaki_name IS NOT NULL, torihikisaki_name, torihikisaki_cd IS NOT NULL, torihikisaki_cd)) AS name
     FROM shop_supplier_feed GROUP BY 1, 2
 ),
 bound AS (
