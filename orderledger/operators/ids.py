@@ -38,6 +38,15 @@ def derived_id(kind: int, backend_id, key) -> Column:
     return (F.lit(kind * _KIND) + _c(backend_id).cast("long") * F.lit(_BACKEND) + _c(key).cast("long")).cast("long")
 
 
+def child_id(kind: int, source_id) -> Column:
+    """Id of a row derived from another row (a move line, a return, a refund).
+
+    ``kind * 10**17`` plus the source id below 10**17: unique as long as the
+    ledger's own ids stay below 10**13, under every derived range.
+    """
+    return (F.lit(kind * _KIND) + _c(source_id).cast("long") % F.lit(_KIND)).cast("long")
+
+
 def sub_key(key, sub) -> Column:
     """A key for the ``sub``-th document of a shop key (``sub`` below 1,000)."""
     return _c(key).cast("long") * F.lit(1000) + _c(sub).cast("long")

@@ -27,6 +27,11 @@ from orderledger.operators.feed import advance_cursor, changed_since, eligible_o
 from orderledger.operators.imports import ledger_orders, missing_dependencies, order_transitions
 from orderledger.operators.ledger import done_qty_of_move, purchase_lines
 from orderledger.operators.mapping import flatten_order_lines, map_orders, rejected_orders
+from orderledger.operators.ledger_rows import (
+    DELIVERY_OFFSET, INVOICE_SUB,
+    bill_rows, customer_invoice_rows, delivery_move_rows, purchase_order_rows, receipt_move_rows, refund_rows,
+    return_move_rows, sale_order_rows, with_cancellations,
+)
 from orderledger.operators.moves import supplier_prices
 from orderledger.sources.storage import new_folder, write_parquet
 from orderledger.sources.tables import Tables
@@ -108,29 +113,35 @@ def cancel_cascade(batch: OrderBatch, t: Tables) -> DataFrame:
         "backend_id", "order_no", "cancel_date",
         ids.derived_id(ids.SALE_ORDER, "backend_id", "order_no").alias("sale_order_id"),
     )
-    delivered = deliver_and_invoice(batch.lines, arriving, batch.headers, batch.coupons)
-    deliveries = delivered.join(arriving, ["backend_id", "order_no"]).select(
+    # Orders that arrive cancelled are imported in full first (when importable), then reversed
+    # move by move and document by document, exactly as the import would have written them.
+    delivered = deliver_and_invoice(batch.lines, arriving, batch.headers, batch.coupons).join(
+        arriving, ["backend_id", "order_no"]
+    )
+    shipped = batch.lines.join(delivered.select("backend_id", "order_no", "sale_order_id", "cancel_date"),
+                               ["backend_id", "order_no"])
+    deliveries = shipped.select(
         "backend_id", "order_no", "sale_order_id", F.lit("delivery").alias("document"),
-        ids.derived_id(ids.PICKING, "backend_id", ids.sub_key("order_no", 999)).alias("source_id"),
-        F.lit("return").alias("reversal"), F.col("delivered_qty").alias("quantity"),
+        ids.derived_id(ids.MOVE, "backend_id", ids.sub_key("order_no", F.col("pos") + DELIVERY_OFFSET)).alias(
+            "source_id"),
+        F.lit("return").alias("reversal"), F.col("quantity").cast(SUM_MONEY).alias("quantity"),
         F.lit(None).cast(SUM_MONEY).alias("amount"), F.col("cancel_date").alias("reversal_date"),
-    ).unionByName(delivered.join(arriving, ["backend_id", "order_no"]).select(
+    ).unionByName(delivered.select(
         "backend_id", "order_no", "sale_order_id", F.lit("invoice").alias("document"),
-        ids.derived_id(ids.INVOICE, "backend_id", ids.sub_key("order_no", 999)).alias("source_id"),
+        ids.derived_id(ids.INVOICE, "backend_id", ids.sub_key("order_no", INVOICE_SUB)).alias("source_id"),
         F.lit("out_refund").alias("reversal"), F.lit(None).cast(SUM_MONEY).alias("quantity"),
         F.col("invoice_subtotal").alias("amount"), F.col("cancel_date").alias("reversal_date"),
     ))
-    bought = batch.purchases.join(arriving.select("backend_id", "order_no", "sale_order_id", "cancel_date"),
+    bought = batch.purchases.join(delivered.select("backend_id", "order_no", "sale_order_id", "cancel_date"),
                                   ["backend_id", "order_no"])
     per_purchase = bought.groupBy("backend_id", "order_no", "sale_order_id", "supplier_rank", "cancel_date").agg(
-        F.sum("quantity").cast(SUM_MONEY).alias("quantity"),
         F.sum(F.col("quantity") * F.col("price_unit")).cast(SUM_MONEY).alias("amount"),
     )
-    receipts = per_purchase.select(
+    receipts = bought.select(
         "backend_id", "order_no", "sale_order_id", F.lit("receipt").alias("document"),
-        ids.derived_id(ids.PICKING, "backend_id", ids.sub_key("order_no", "supplier_rank")).alias("source_id"),
-        F.lit("return").alias("reversal"), "quantity", F.lit(None).cast(SUM_MONEY).alias("amount"),
-        F.col("cancel_date").alias("reversal_date"),
+        ids.derived_id(ids.MOVE, "backend_id", ids.sub_key("order_no", "pos")).alias("source_id"),
+        F.lit("return").alias("reversal"), F.col("quantity").cast(SUM_MONEY).alias("quantity"),
+        F.lit(None).cast(SUM_MONEY).alias("amount"), F.col("cancel_date").alias("reversal_date"),
     ).unionByName(per_purchase.select(
         "backend_id", "order_no", "sale_order_id", F.lit("bill").alias("document"),
         ids.derived_id(ids.INVOICE, "backend_id", ids.sub_key("order_no", "supplier_rank")).alias("source_id"),
@@ -140,6 +151,15 @@ def cancel_cascade(batch: OrderBatch, t: Tables) -> DataFrame:
     return ledger.select(*out_cols).unionByName(deliveries.select(*out_cols)).unionByName(receipts.select(*out_cols))
 
 
+def reversal_dates(reversals: DataFrame, kind: str) -> DataFrame:
+    """Source ids and dates of the reversals of one kind (``return`` or ``refund``)."""
+    if kind == "return":
+        rows = reversals.where(F.col("reversal") == "return")
+        return rows.select(F.col("source_id").alias("source_move_id"), F.col("reversal_date").alias("return_date"))
+    rows = reversals.where(F.col("reversal").isin("out_refund", "in_refund"))
+    return rows.select(F.col("source_id").alias("invoice_id"), F.to_date("reversal_date").alias("refund_date"))
+
+
 def sync_orders(t: Tables, tz: str = SHOP_TZ, base: str | None = None) -> tuple[str, DataFrame]:
     """Import orders changed since each shop's order cursor and write every resulting table.
 
@@ -158,29 +178,31 @@ def sync_orders(t: Tables, tz: str = SHOP_TZ, base: str | None = None) -> tuple[
     batch = plan_orders(feed, t, tz, store=out)
 
     out("dependencies", missing_dependencies(feed, t.shop_item_feed, t.product, t.partner))
-    headers = map_orders(feed, t.shop_backend, t.journal, tz).join(
-        batch.inserted.select("backend_id", "order_no"), ["backend_id", "order_no"], "left_semi"
-    ).groupBy("backend_id", "order_no").agg(F.max_by(F.struct("*"), "update_time").alias("o")).select("o.*")
-    out("sale_order", headers.withColumn("id", ids.derived_id(ids.SALE_ORDER, "backend_id", "order_no")))
     accepted = batch.lines.where(~F.col("rejected")).join(
         batch.inserted.select("backend_id", "order_no"), ["backend_id", "order_no"], "left_semi"
     )
-    out("sale_line", accepted.withColumn(
-        "id", ids.derived_id(ids.SALE_LINE, "backend_id", ids.sub_key("order_no", "pos"))
-    ).withColumn("order_id", ids.derived_id(ids.SALE_ORDER, "backend_id", "order_no")))
     coupons = out("coupon_line", batch.coupons)
-    purchases = out("purchase_plan", batch.purchases)
-    po, pol = purchase_documents(purchases)
-    out("purchase_order", po)
-    out("purchase_line", pol)
-    receipts, bill_lines = receipt_and_bill_rows(purchases)
-    out("receipt_move", receipts)
-    out("bill_line", bill_lines)
     delivered = out("delivery", deliver_and_invoice(batch.lines, batch.inserted, batch.headers, coupons))
-    moves, inv_lines = delivery_and_invoice_rows(accepted, delivered, coupons)
-    out("delivery_move", moves)
-    out("invoice_line", inv_lines)
+    importable = delivered.select("backend_id", "order_no")
+    purchases = out("purchase_plan", batch.purchases.join(importable, ["backend_id", "order_no"], "left_semi"))
+    latest_rows = eligible_orders(feed).join(importable, ["backend_id", "order_no"], "left_semi").groupBy(
+        "backend_id", "order_no"
+    ).agg(F.max_by(F.struct(*feed.columns), "fetched_at").alias("o")).select("o.*")
+    headers = map_orders(latest_rows, t.shop_backend, t.journal, tz)
+    new_orders = out("ledger/sale_order", sale_order_rows(headers, accepted, coupons, t.product, t.shop_backend))
+    new_purchases = out("ledger/purchase_order", purchase_order_rows(purchases, new_orders))
+    new_moves = out("ledger/stock_move", delivery_move_rows(accepted, new_orders).unionByName(
+        receipt_move_rows(purchases)))
+    new_invoices = out("ledger/invoice", customer_invoice_rows(accepted, coupons, new_orders, t.product).unionByName(
+        bill_rows(purchases, t.product)))
     reversals = out("reversal", cancel_cascade(batch, t))
+    out("ledger/stock_move_returns", return_move_rows(
+        t.stock_move.unionByName(new_moves), reversal_dates(reversals, "return")))
+    out("ledger/invoice_refunds", refund_rows(
+        t.invoice.unionByName(new_invoices), reversal_dates(reversals, "refund")))
+    out("ledger/sale_order_cancellations", with_cancellations(t.sale_order, batch.transitions).join(
+        cancelled_orders(batch.transitions).select(F.col("sale_order_id").alias("id")), "id", "left_semi"))
+    del new_purchases
     out("supplier_price", new_supplier_prices(accepted, t.product, t.partner))
     out("rejects", rejected_orders(batch.lines))
     out("cursor", advance_cursor(t.shop_backend, t.shop_item_feed.where(F.lit(False)), t.shop_order_feed).where(
