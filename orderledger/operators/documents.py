@@ -111,20 +111,6 @@ def back_to_back_purchases(lines: DataFrame, inserted: DataFrame, headers: DataF
     )
 
 
-def purchase_documents(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Purchase headers (confirmed) and purchase lines in ledger shape."""
-    headers = purchases.groupBy("purchase_id").agg(
-        F.first("purchase_name").alias("name"), F.first("supplier_id").alias("partner_id"),
-        F.first("date_planned").alias("date_order"), F.first("backend_id").alias("backend_id"),
-        F.first("order_no").alias("order_no"),
-    ).withColumn("state", F.lit("purchase"))
-    lines = purchases.select(
-        ids.derived_id(ids.PURCHASE_LINE, "backend_id", ids.sub_key("order_no", "pos")).alias("id"),
-        F.col("purchase_id").alias("order_id"), "product_id", "quantity", "price_unit", "date_planned",
-    )
-    return headers, lines
-
-
 def receive_and_bill(purchases: DataFrame) -> DataFrame:
     """One full receipt and one opened vendor bill per purchase.
 
@@ -141,27 +127,6 @@ def receive_and_bill(purchases: DataFrame) -> DataFrame:
     )
 
 
-def receipt_and_bill_rows(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Receipt moves (done, incoming) and vendor bill lines, one per purchase line."""
-    line_key = ids.sub_key("order_no", "pos")
-    moves = purchases.select(
-        ids.derived_id(ids.MOVE, "backend_id", line_key).alias("id"),
-        ids.derived_id(ids.PICKING, "backend_id", ids.sub_key("order_no", "supplier_rank")).alias("picking_id"),
-        F.lit("incoming").alias("picking_code"), F.col("supplier_id").alias("picking_partner_id"),
-        F.lit("done").alias("picking_state"), F.col("date_planned").alias("scheduled_date"),
-        "product_id", ids.derived_id(ids.PURCHASE_LINE, "backend_id", line_key).alias("purchase_line_id"),
-        "quantity", F.lit("done").alias("state"),
-    )
-    bill_lines = purchases.select(
-        ids.derived_id(ids.INVOICE_LINE, "backend_id", line_key).alias("id"),
-        ids.derived_id(ids.INVOICE, "backend_id", ids.sub_key("order_no", "supplier_rank")).alias("invoice_id"),
-        F.lit("in_invoice").alias("type"), F.lit("open").alias("state"), "product_id",
-        ids.derived_id(ids.PURCHASE_LINE, "backend_id", line_key).alias("purchase_line_id"),
-        "price_unit", (F.col("quantity") * F.col("price_unit")).cast(MONEY).alias("price_subtotal"),
-    )
-    return moves, bill_lines
-
-
 def deliver_and_invoice(lines: DataFrame, inserted: DataFrame, headers: DataFrame, coupons: DataFrame) -> DataFrame:
     """One delivery on the send date and one opened customer invoice per inserted order.
 
@@ -190,34 +155,6 @@ def deliver_and_invoice(lines: DataFrame, inserted: DataFrame, headers: DataFram
     )
 
 
-def delivery_and_invoice_rows(lines: DataFrame, delivered: DataFrame, coupons: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Delivery moves (done, outgoing) and customer invoice lines with their sale-line bridge."""
-    shipped = lines.join(delivered.select("backend_id", "order_no", "scheduled_date"), ["backend_id", "order_no"])
-    line_key = ids.sub_key("order_no", "pos")
-    sale_line = ids.derived_id(ids.SALE_LINE, "backend_id", line_key)
-    moves = shipped.select(
-        ids.derived_id(ids.MOVE, "backend_id", ids.sub_key("order_no", F.col("pos") + 500)).alias("id"),
-        ids.derived_id(ids.PICKING, "backend_id", ids.sub_key("order_no", 999)).alias("picking_id"),
-        F.lit("outgoing").alias("picking_code"), "scheduled_date", "product_id",
-        sale_line.alias("sale_line_id"), "quantity", F.lit("done").alias("state"),
-    )
-    invoice_id = ids.derived_id(ids.INVOICE, "backend_id", ids.sub_key("order_no", 999))
-    inv_lines = shipped.select(
-        ids.derived_id(ids.INVOICE_LINE, "backend_id", ids.sub_key("order_no", F.col("pos") + 500)).alias("id"),
-        invoice_id.alias("invoice_id"), "product_id", F.array(sale_line).alias("sale_line_ids"), "price_unit",
-        (F.col("quantity") * F.col("price_unit")).cast(MONEY).alias("price_subtotal"),
-    ).unionByName(
-        coupons.join(delivered.select("backend_id", "order_no"), ["backend_id", "order_no"], "left_semi").select(
-            ids.derived_id(ids.INVOICE_LINE, "backend_id", ids.sub_key("order_no", 500 + COUPON_LINE)).alias("id"),
-            invoice_id.alias("invoice_id"), "product_id",
-            F.array(ids.derived_id(ids.SALE_LINE, "backend_id", ids.sub_key("order_no", COUPON_LINE))).alias(
-                "sale_line_ids"),
-            "price_unit", (F.col("quantity") * F.col("price_unit")).cast(MONEY).alias("price_subtotal"),
-        )
-    )
-    return moves, inv_lines
-
-
 def cancelled_orders(transitions: DataFrame) -> DataFrame:
     """Orders the shop cancelled since the snapshot: ``sale_order_id, cancel_date``."""
     return transitions.where(F.col("transition") == "cancel").select(
@@ -305,12 +242,3 @@ def credit_notes(cancelled: DataFrame, sale_order: DataFrame, invoice: DataFrame
         "amount_total", F.col("number").alias("origin"), F.lit("open").alias("state"),
         F.to_date("cancel_date").alias("date_invoice"),
     )
-
-
-def refund_lines(notes: DataFrame, invoice: DataFrame) -> DataFrame:
-    """Refund lines copying every line of each refunded invoice."""
-    lines = invoice_lines(invoice.join(notes.select(F.col("invoice_id").alias("id")), "id", "left_semi"), header=())
-    return lines.select(
-        F.col("invoice_id").alias("refund_invoice_id"), F.col("invoice_line_id").alias("source_line_id"),
-        "product_id", "purchase_line_id", "price_unit", "price_subtotal", "price_total",
-    )

@@ -19,9 +19,8 @@ from orderledger.functions.feedtime import SHOP_TZ, is_absent
 from orderledger.functions.money import SUM_MONEY
 from orderledger.operators import ids
 from orderledger.operators.documents import (
-    back_to_back_purchases, cancelled_orders, coupon_lines, credit_notes, deliver_and_invoice,
-    delivery_and_invoice_rows, order_headers, product_suppliers, purchase_documents, receipt_and_bill_rows,
-    receive_and_bill, refund_lines, return_moves,
+    back_to_back_purchases, cancelled_orders, coupon_lines, credit_notes, deliver_and_invoice, order_headers,
+    product_suppliers, receive_and_bill, return_moves,
 )
 from orderledger.operators.feed import advance_cursor, changed_since, eligible_orders
 from orderledger.operators.imports import ledger_orders, missing_dependencies, order_transitions
@@ -151,6 +150,45 @@ def cancel_cascade(batch: OrderBatch, t: Tables) -> DataFrame:
     return ledger.select(*out_cols).unionByName(deliveries.select(*out_cols)).unionByName(receipts.select(*out_cols))
 
 
+@dataclass
+class ImportDocuments:
+    """Ledger rows written for the importable inserted orders of a batch."""
+
+    delivered: DataFrame
+    purchases: DataFrame
+    sale_orders: DataFrame
+    purchase_orders: DataFrame
+    moves: DataFrame
+    invoices: DataFrame
+
+
+def import_documents(feed: DataFrame, batch: OrderBatch, t: Tables, tz: str = SHOP_TZ) -> ImportDocuments:
+    """Sale orders, purchases, receipts, bills, deliveries and invoices of importable inserted orders.
+
+    An inserted order is importable when none of its lines is rejected.
+    """
+    accepted = batch.lines.where(~F.col("rejected")).join(
+        batch.inserted.select("backend_id", "order_no"), ["backend_id", "order_no"], "left_semi"
+    )
+    delivered = deliver_and_invoice(batch.lines, batch.inserted, batch.headers, batch.coupons)
+    importable = delivered.select("backend_id", "order_no")
+    purchases = batch.purchases.join(importable, ["backend_id", "order_no"], "left_semi")
+    latest_rows = eligible_orders(feed).join(importable, ["backend_id", "order_no"], "left_semi").groupBy(
+        "backend_id", "order_no"
+    ).agg(F.max_by(F.struct(*feed.columns), "fetched_at").alias("o")).select("o.*")
+    headers = map_orders(latest_rows, t.shop_backend, t.journal, tz)
+    sale_orders = sale_order_rows(headers, accepted, batch.coupons, t.product, t.shop_backend)
+    return ImportDocuments(
+        delivered=delivered,
+        purchases=purchases,
+        sale_orders=sale_orders,
+        purchase_orders=purchase_order_rows(purchases, sale_orders),
+        moves=delivery_move_rows(accepted, sale_orders).unionByName(receipt_move_rows(purchases)),
+        invoices=customer_invoice_rows(accepted, batch.coupons, sale_orders, t.product).unionByName(
+            bill_rows(purchases, t.product)),
+    )
+
+
 def reversal_dates(reversals: DataFrame, kind: str) -> DataFrame:
     """Source ids and dates of the reversals of one kind (``return`` or ``refund``)."""
     if kind == "return":
@@ -178,23 +216,16 @@ def sync_orders(t: Tables, tz: str = SHOP_TZ, base: str | None = None) -> tuple[
     batch = plan_orders(feed, t, tz, store=out)
 
     out("dependencies", missing_dependencies(feed, t.shop_item_feed, t.product, t.partner))
-    accepted = batch.lines.where(~F.col("rejected")).join(
-        batch.inserted.select("backend_id", "order_no"), ["backend_id", "order_no"], "left_semi"
-    )
-    coupons = out("coupon_line", batch.coupons)
-    delivered = out("delivery", deliver_and_invoice(batch.lines, batch.inserted, batch.headers, coupons))
-    importable = delivered.select("backend_id", "order_no")
-    purchases = out("purchase_plan", batch.purchases.join(importable, ["backend_id", "order_no"], "left_semi"))
-    latest_rows = eligible_orders(feed).join(importable, ["backend_id", "order_no"], "left_semi").groupBy(
-        "backend_id", "order_no"
-    ).agg(F.max_by(F.struct(*feed.columns), "fetched_at").alias("o")).select("o.*")
-    headers = map_orders(latest_rows, t.shop_backend, t.journal, tz)
-    new_orders = out("ledger/sale_order", sale_order_rows(headers, accepted, coupons, t.product, t.shop_backend))
-    new_purchases = out("ledger/purchase_order", purchase_order_rows(purchases, new_orders))
-    new_moves = out("ledger/stock_move", delivery_move_rows(accepted, new_orders).unionByName(
-        receipt_move_rows(purchases)))
-    new_invoices = out("ledger/invoice", customer_invoice_rows(accepted, coupons, new_orders, t.product).unionByName(
-        bill_rows(purchases, t.product)))
+    batch.coupons = out("coupon_line", batch.coupons)
+    batch.purchases = out("purchase_plan", batch.purchases)
+    docs = import_documents(feed, batch, t, tz)
+    out("delivery", docs.delivered)
+    out("ledger/sale_order", docs.sale_orders)
+    out("ledger/purchase_order", docs.purchase_orders)
+    new_moves = out("ledger/stock_move", docs.moves)
+    new_invoices = out("ledger/invoice", docs.invoices)
+    accepted = batch.lines.where(~F.col("rejected"))
+    purchases = docs.purchases
     reversals = out("reversal", cancel_cascade(batch, t))
     out("ledger/stock_move_returns", return_move_rows(
         t.stock_move.unionByName(new_moves), reversal_dates(reversals, "return")))
@@ -202,7 +233,6 @@ def sync_orders(t: Tables, tz: str = SHOP_TZ, base: str | None = None) -> tuple[
         t.invoice.unionByName(new_invoices), reversal_dates(reversals, "refund")))
     out("ledger/sale_order_cancellations", with_cancellations(t.sale_order, batch.transitions).join(
         cancelled_orders(batch.transitions).select(F.col("sale_order_id").alias("id")), "id", "left_semi"))
-    del new_purchases
     out("supplier_price", new_supplier_prices(accepted, t.product, t.partner))
     out("rejects", rejected_orders(batch.lines))
     out("cursor", advance_cursor(t.shop_backend, t.shop_item_feed.where(F.lit(False)), t.shop_order_feed).where(
@@ -242,61 +272,58 @@ def run_coupon_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_back_to_back_purchases(spark: SparkSession, root: str) -> DataFrame:
-    """Purchase lines of newly imported orders; headers and lines are written first."""
-    _, b = _batch(spark, root)
+    """Purchase lines of newly imported orders; the confirmed purchase orders are written first."""
+    t, b = _batch(spark, root)
     folder = new_folder(spark, "back_to_back_purchases")
-    plan = write_parquet(b.purchases, f"{folder}/plan")
-    headers, lines = purchase_documents(plan)
-    write_parquet(headers, f"{folder}/purchase_order")
-    write_parquet(lines, f"{folder}/purchase_line")
-    return plan.select(
+    docs = import_documents(t.shop_order_feed, b, t)
+    write_parquet(docs.purchase_orders, f"{folder}/purchase_order")
+    return b.purchases.select(
         "backend_id", "order_no", "pos", "supplier_id", "purchase_name", "product_id", "quantity", "price_unit",
         "date_planned",
     )
 
 
 def run_receive_and_bill(spark: SparkSession, root: str) -> DataFrame:
-    _, b = _batch(spark, root)
+    """Receipts and bills of the purchases; receipt moves and vendor bills are written first."""
+    t, b = _batch(spark, root)
     folder = new_folder(spark, "receive_and_bill")
-    plan = write_parquet(b.purchases, f"{folder}/plan")
-    moves, bills = receipt_and_bill_rows(plan)
-    write_parquet(moves, f"{folder}/receipt_move")
-    write_parquet(bills, f"{folder}/bill_line")
-    return receive_and_bill(plan)
+    docs = import_documents(t.shop_order_feed, b, t)
+    write_parquet(docs.moves.where(F.col("picking_code") == "incoming"), f"{folder}/stock_move")
+    write_parquet(docs.invoices.where(F.col("type") == "in_invoice"), f"{folder}/invoice")
+    return receive_and_bill(b.purchases)
 
 
 def run_deliver_and_invoice(spark: SparkSession, root: str) -> DataFrame:
-    _, b = _batch(spark, root)
+    """Deliveries and invoices of new orders; delivery moves and customer invoices are written first."""
+    t, b = _batch(spark, root)
     folder = new_folder(spark, "deliver_and_invoice")
-    delivered = write_parquet(deliver_and_invoice(b.lines, b.inserted, b.headers, b.coupons), f"{folder}/delivery")
-    moves, inv_lines = delivery_and_invoice_rows(b.lines.where(~F.col("rejected")), delivered, b.coupons)
-    write_parquet(moves, f"{folder}/delivery_move")
-    write_parquet(inv_lines, f"{folder}/invoice_line")
-    return delivered
+    docs = import_documents(t.shop_order_feed, b, t)
+    write_parquet(docs.moves.where(F.col("picking_code") == "outgoing"), f"{folder}/stock_move")
+    write_parquet(docs.invoices.where(F.col("type") == "out_invoice"), f"{folder}/invoice")
+    return docs.delivered
 
 
 def run_return_moves(spark: SparkSession, root: str) -> DataFrame:
-    """Returns of cancelled orders; one return picking per reversed picking is written."""
+    """Returns of cancelled orders; the return moves (one return picking per reversed picking) are written."""
     t, b = _batch(spark, root)
     moves = write_parquet(
         return_moves(cancelled_orders(b.transitions), t.sale_order, t.stock_move, t.purchase_order),
         new_folder(spark, "return_moves"),
     )
-    pickings = moves.groupBy("source_picking_id").agg(
-        F.first("code").alias("code"), F.first("scheduled_date").alias("scheduled_date"),
-        F.count(F.lit(1)).alias("moves"),
-    )
-    write_parquet(pickings, new_folder(spark, "return_pickings"))
+    dates = moves.select("source_move_id", F.col("scheduled_date").alias("return_date"))
+    write_parquet(return_move_rows(t.stock_move, dates), new_folder(spark, "return_move_rows"))
     return moves.select("source_move_id", "sale_order_id", "code", "quantity", "scheduled_date", "state")
 
 
 def run_credit_notes(spark: SparkSession, root: str) -> DataFrame:
+    """Refunds of cancelled orders' documents; the refunds with their copied lines are written."""
     t, b = _batch(spark, root)
     notes = write_parquet(
         credit_notes(cancelled_orders(b.transitions), t.sale_order, t.invoice, t.purchase_order),
         new_folder(spark, "credit_notes"),
     )
-    write_parquet(refund_lines(notes, t.invoice), new_folder(spark, "credit_note_lines"))
+    dates = notes.select("invoice_id", F.col("date_invoice").alias("refund_date"))
+    write_parquet(refund_rows(t.invoice, dates), new_folder(spark, "credit_note_rows"))
     return notes
 
 
