@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderledger.functions.labels import report_date, status_label, text_or_blank
+from orderledger.functions.labels import direction_flag, report_date, status_label, text_or_blank
 from orderledger.functions.money import payment_to_base
 from orderledger.operators.ledger import payment_invoices
 from orderledger.operators.payments import (
@@ -31,6 +31,22 @@ LAYOUT = (
     "residual", "residual_base", "status",
 )
 
+# Header captions of the payment report, in layout order, per language.
+HEADERS = {
+    "en": (
+        "Order Number", "Store Code", "Store Name", "Payment Method", "Journal Company", "Flag",
+        "Invoice Number", "Invoice Date", "Invoice Amount", "Invoice Amount (JPY)", "Payment/Refund Date",
+        "Payment/Refund Amount", "Payment/Refund Amount (JPY)", "Payment/Refund Exchange Rate", "MID",
+        "Residual", "Residual (JPY)", "Status",
+    ),
+    "ja": (
+        "注文番号", "ストアコード", "ストア名", "決済手段", "決済会社", "フラグ",
+        "請求書番号", "請求日", "請求金額(現地)", "請求金額(JPY)", "入返金日",
+        "入返金金額(現地)", "入返金金額(JPY)", "入返金時為替レート", "MID",
+        "残高(現地)", "残高(JPY)", "ステータス",
+    ),
+}
+
 SORT_KEYS = ("_order_name", "_invoice_number", "_shop_name", "payment_date_value", "created_at",
              "payment_id", "invoice_id")
 
@@ -96,7 +112,7 @@ def payment_report_rows(
         text_or_blank("partner_name").alias("shop_name"),
         text_or_blank("journal_name").alias("payment_method"),
         text_or_blank("company_name").alias("journal_company_name"),
-        F.when(F.col("payment_type") == "inbound", F.lit("P")).otherwise(F.lit("R")).alias("payment_flag"),
+        direction_flag("payment_type", "inbound").alias("payment_flag"),
         text_or_blank("invoice_number_raw").alias("invoice_number"),
         text_or_blank(report_date("date_invoice")).alias("invoice_date"),
         F.col("amount_total").alias("invoice_amount"),
@@ -178,7 +194,7 @@ def payment_export(
         partner, journal, sale_order, chosen(request.partner_ids), chosen(request.journal_ids),
         chosen(request.order_ids), request.date_from, request.date_to,
     )
-    export_report(numbered, LAYOUT, folder, captions)
+    export_report(numbered, LAYOUT, folder, captions, headers=HEADERS[lang])
     schema = numbered.select("row_no", *LAYOUT).schema
     return read_export(spark, folder, schema)
 

@@ -29,14 +29,18 @@ def report_cells(rows: DataFrame, layout: tuple[str, ...]) -> list:
 
 
 def export_report(rows: DataFrame, layout: tuple[str, ...], folder: str, captions: DataFrame | None = None,
-                  order_col: str = "row_no") -> str:
+                  order_col: str = "row_no", headers: tuple[str, ...] | None = None) -> str:
     """Write ``rows`` (with a dense ``order_col``) in that order under a header row.
 
     ``folder`` must not exist yet. Writes ``<folder>/rows`` (CSV part files
     with a header, ``order_col`` first, range-partitioned so part files follow
-    the report order) and ``<folder>/captions``.
+    the report order) and ``<folder>/captions``. ``headers`` are the header
+    captions in layout order (the column names when absent); reading back
+    goes by position, so any language's captions can be used.
     """
-    out = rows.orderBy(order_col).select(F.col(order_col).cast("string").alias(order_col), *report_cells(rows, layout))
+    names = headers or layout
+    cells = [c.alias(n) for c, n in zip(report_cells(rows, layout), names)]
+    out = rows.orderBy(order_col).select(F.col(order_col).cast("string").alias(order_col), *cells)
     (out.write.mode("errorifexists").option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(f"{folder}/rows"))
