@@ -79,12 +79,9 @@ def payment_report_rows(
     inv = invoice.select(
         F.col("id").alias("invoice_id"), F.col("partner_id").alias("invoice_partner_id"), "type",
         F.col("state").alias("invoice_state"), F.col("number").alias("invoice_number_raw"),
-        "date_invoice", "amount_total", "mid", "origin", "refund_invoice_id",
+        "date_invoice", "amount_total", "mid",
         payment_to_base("amount_total", "currency", "exchange_rate").alias("invoice_amount_base"),
     ).join(pairs.select("invoice_id").distinct(), "invoice_id", "left_semi")
-    reversed_inv = invoice.select(
-        F.col("id").alias("refund_invoice_id"), F.col("origin").alias("reversed_origin")
-    )
     pt = partner.select(
         F.col("id").alias("invoice_partner_id"), F.col("ref").alias("partner_ref"),
         F.col("name").alias("partner_name"),
@@ -93,21 +90,15 @@ def payment_report_rows(
     invoices = (
         skew_split_join(inv, pt, "invoice_partner_id",
                         key_source=invoice.select(F.col("partner_id").alias("invoice_partner_id")))
-        .join(reversed_inv, "refund_invoice_id", "left")
-        .join(link.select("invoice_id", "sale_order_id"), "invoice_id", "left")
+        .join(link.select("invoice_id", "sale_order_id", "order_label"), "invoice_id", "left")
         .join(orders, "sale_order_id", "left")
     )
     rows = pairs.join(invoices, "invoice_id")
-    customer_type = F.col("type").isin("out_invoice", "out_refund")
-    order_name = F.when(customer_type, F.col("sale_order_name"))
-    fallback = (
-        F.when(F.col("type") == "out_invoice", F.col("origin"))
-        .when(F.col("type") == "out_refund", F.col("reversed_origin"))
-    )
+    order_name = F.col("sale_order_name")
     rows = with_running_residual(rows)
     return rows.select(
         "payment_id", "invoice_id",
-        F.coalesce(order_name, fallback, F.lit("")).alias("order_number"),
+        F.coalesce(F.col("order_label"), F.lit("")).alias("order_number"),
         text_or_blank("partner_ref").alias("shop_code"),
         text_or_blank("partner_name").alias("shop_name"),
         text_or_blank("journal_name").alias("payment_method"),

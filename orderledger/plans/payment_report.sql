@@ -17,8 +17,8 @@ scope AS (SELECT payment_id FROM seed UNION SELECT payment_id FROM related),
 by_name AS (SELECT name, min(id) AS so_id FROM sale_order WHERE name IS NOT NULL GROUP BY name),
 by_number AS (SELECT number, min(id) AS rev_id FROM invoice WHERE number IS NOT NULL GROUP BY number),
 link AS (
-    SELECT i.id AS invoice_id,
-           b.so_id AS sale_order_id
+    SELECT i.id AS invoice_id, b.so_id AS sale_order_id,
+           CASE WHEN i.type IN ('out_refund', 'in_refund') AND n.rev_id IS NOT NULL THEN r.origin ELSE i.origin END AS label
     FROM invoice i
     LEFT JOIN by_number n ON i.type IN ('out_refund', 'in_refund') AND n.number = i.origin
     LEFT JOIN invoice r ON r.id = n.rev_id
@@ -29,8 +29,7 @@ rows AS (
            CASE WHEN p.currency = 'JPY' THEN p.amount ELSE coalesce(p.amount * p.exchange_rate, 0) END AS pbase,
            i.type, i.state, i.number, i.date_invoice, i.amount_total, i.mid,
            CASE WHEN i.currency = 'JPY' THEN i.amount_total ELSE coalesce(i.amount_total * i.exchange_rate, 0) END AS ibase,
-           CASE WHEN i.type IN ('out_invoice', 'out_refund') THEN so.name END AS so_name,
-           CASE WHEN i.type = 'out_invoice' THEN i.origin WHEN i.type = 'out_refund' THEN rv.origin END AS fallback,
+           k.label,
            j.name AS journal_name, j.company_name, r.ref, r.name AS partner_name
     FROM links l
     JOIN scope s ON s.payment_id = l.payment_id
@@ -38,12 +37,10 @@ rows AS (
     JOIN invoice i ON i.id = l.invoice_id
     JOIN journal j ON j.id = p.journal_id
     JOIN partner r ON r.id = i.partner_id
-    LEFT JOIN invoice rv ON rv.id = i.refund_invoice_id
     LEFT JOIN link k ON k.invoice_id = i.id
-    LEFT JOIN sale_order so ON so.id = k.sale_order_id
 )
 SELECT payment_id, invoice_id,
-       coalesce(so_name, fallback, '') AS order_number,
+       coalesce(label, '') AS order_number,
        coalesce(ref, '') AS shop_code, coalesce(partner_name, '') AS shop_name,
        coalesce(journal_name, '') AS payment_method, coalesce(company_name, '') AS journal_company_name,
        CASE WHEN payment_type = 'inbound' THEN 'P' ELSE 'R' END AS payment_flag,
