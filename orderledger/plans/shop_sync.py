@@ -277,7 +277,7 @@ def _write_all(spark: SparkSession, name: str, tables: dict[str, DataFrame], bas
     return folder
 
 
-def run_supplier_sync(t: Tables, base: str | None = None) -> SyncOutput:
+def write_supplier_sync(t: Tables, base: str | None = None) -> SyncOutput:
     actions = sync_suppliers(t.shop_supplier_feed, t.partner)
     snapshot, bindings, rejects = apply_supplier_sync(actions, t.partner)
     folder = _write_all(t.spark, "sync_suppliers", {
@@ -286,9 +286,9 @@ def run_supplier_sync(t: Tables, base: str | None = None) -> SyncOutput:
     return SyncOutput(folder, t.spark.read.parquet(f"{folder}/actions"))
 
 
-def run_product_sync(t: Tables, base: str | None = None) -> SyncOutput:
+def write_product_sync(t: Tables, base: str | None = None) -> SyncOutput:
     """Suppliers first (so new products find them), then products, then the product cursor."""
-    suppliers = run_supplier_sync(t, base)
+    suppliers = write_supplier_sync(t, base)
     partner_now = t.spark.read.parquet(f"{suppliers.folder}/partner")
     actions = sync_products(t.shop_item_feed, t.product, t.shop_backend, t.partner)
     snapshot, bindings, rejects = apply_product_sync(actions, t.product, partner_now)
@@ -304,12 +304,12 @@ def run_product_sync(t: Tables, base: str | None = None) -> SyncOutput:
 # Jobs over the tables under one folder -------------------------------------------------
 
 def run_sync_suppliers(spark: SparkSession, root: str) -> DataFrame:
-    out = run_supplier_sync(Tables(spark, root))
+    out = write_supplier_sync(Tables(spark, root))
     return out.decisions.select("backend_id", "torihikisaki_id", "action", "partner_id", "ref", "name")
 
 
 def run_sync_products(spark: SparkSession, root: str) -> DataFrame:
-    out = run_product_sync(Tables(spark, root))
+    out = write_product_sync(Tables(spark, root))
     return out.decisions.select(*PRODUCT_ACTION_COLUMNS)
 
 
