@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderledger.functions.feedtime import (
     SHOP_TZ, feed_time_to_utc, instant_to_ntz, is_absent, is_bad_time,
 )
+from orderledger.operators.skew import skew_split_join
 
 ORDER_DATES = ("regist_date", "update_date", "send_date", "cancel_date")
 
@@ -161,7 +162,7 @@ def order_quarantine(order_feed: DataFrame, known: DataFrame, tz: str = SHOP_TZ)
         "backend_id", "order_no", "fetched_at", F.explode("order_details.item_id").alias("item_id")
     )
     unknown = (
-        details.join(known.withColumn("_known", F.lit(True)), ["backend_id", "item_id"], "left")
+        skew_split_join(details, known.withColumn("_known", F.lit(True)), ["backend_id", "item_id"], "left")
         .where(F.col("_known").isNull())
         .select("backend_id", "order_no", "fetched_at")
         .distinct()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderledger.functions.feedtime import SHOP_TZ, feed_time_to_utc
 from orderledger.functions.money import feed_decimal
 from orderledger.operators.feed import bound_products, is_eligible_order
+from orderledger.operators.skew import skew_split_join
 
 CARD_METHOD = 61  # shop payment method id of credit-card orders
 
@@ -96,17 +97,15 @@ def flatten_order_lines(order_feed: DataFrame, product: DataFrame) -> DataFrame:
     """
     lines = latest_details(order_feed).select(
         "backend_id", "order_no", F.posexplode("order_details").alias("p", "d")
-    )
-    prods = bound_products(product).select(
-        F.col("backend_id").alias("_b"), F.col("item_id").alias("_i"), "product_id"
-    )
-    resolved = lines.join(
-        prods, (F.col("backend_id") == F.col("_b")) & (F.col("d.item_id") == F.col("_i")), "left"
-    )
+    ).withColumn("item_id", F.col("d.item_id"))
+    prods = bound_products(product).select("backend_id", "item_id", "product_id")
+    # One item sells far more than the rest: split its rows off to a broadcast join.
+    resolved = skew_split_join(lines, prods, ["backend_id", "item_id"], "left",
+                               key_source=order_feed.select("backend_id", F.explode("order_details.item_id").alias("item_id")))
     per_order = Window.partitionBy("backend_id", "order_no")
     return resolved.select(
         "backend_id", "order_no", (F.col("p") + 1).cast("int").alias("pos"),
-        F.col("d.order_d_no").alias("order_d_no"), F.col("d.item_id").alias("item_id"), "product_id",
+        F.col("d.order_d_no").alias("order_d_no"), "item_id", "product_id",
         F.col("d.item_name").alias("name"),
         feed_decimal("d.quantity").alias("quantity"), feed_decimal("d.teika").alias("price_unit"),
         feed_decimal("d.shire_price").alias("cost"),

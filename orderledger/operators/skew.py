@@ -22,7 +22,11 @@ HOT_MIN_ROWS = 100_000
 MIN_ROWS_SETTING = "orderledger.skew.minRows"
 
 
-def heavy_keys(df: DataFrame, key: str, max_hot: int = HOT_KEYS, min_rows: int | None = None) -> DataFrame:
+def _keys(key: str | list[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def heavy_keys(df: DataFrame, key: str | list[str], max_hot: int = HOT_KEYS, min_rows: int | None = None) -> DataFrame:
     """Up to ``max_hot`` non-NULL keys of ``df`` holding at least ``min_rows`` rows each.
 
     The ``limit`` bounds how many keys take the broadcast path; it drops no
@@ -30,11 +34,15 @@ def heavy_keys(df: DataFrame, key: str, max_hot: int = HOT_KEYS, min_rows: int |
     """
     if min_rows is None:
         min_rows = int(df.sparkSession.conf.get(MIN_ROWS_SETTING, str(HOT_MIN_ROWS)))
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") >= min_rows).orderBy(F.col("_rows").desc()).limit(max_hot).select(key)
+    keys = _keys(key)
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    counts = df.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.where(F.col("_rows") >= min_rows).orderBy(F.col("_rows").desc()).limit(max_hot).select(*keys)
 
 
-def skew_split_join(large: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+def skew_split_join(large: DataFrame, dim: DataFrame, key: str | list[str], how: str = "inner",
                     key_source: DataFrame | None = None, max_hot: int = HOT_KEYS,
                     min_rows: int | None = None) -> DataFrame:
     """``large.join(dim, key, how)`` with the heaviest keys joined by broadcast.
@@ -50,8 +58,9 @@ def skew_split_join(large: DataFrame, dim: DataFrame, key: str, how: str = "inne
         raise ValueError("skew_split_join supports inner and left joins")
     source = large if key_source is None else key_source
     hot = F.broadcast(heavy_keys(source, key, max_hot, min_rows).withColumn("_hot", F.lit(True)))
-    flagged = large.join(hot, key, "left")
+    keys = _keys(key)
+    flagged = large.join(hot, keys, "left")
     hot_rows = flagged.where(F.col("_hot")).drop("_hot")
     cold_rows = flagged.where(F.col("_hot").isNull()).drop("_hot")
-    hot_dim = dim.join(hot.drop("_hot"), key, "left_semi")
-    return hot_rows.join(F.broadcast(hot_dim), key, how).unionByName(cold_rows.join(dim, key, how))
+    hot_dim = dim.join(hot.drop("_hot"), keys, "left_semi")
+    return hot_rows.join(F.broadcast(hot_dim), keys, how).unionByName(cold_rows.join(dim, keys, how))
