@@ -12,6 +12,7 @@ from orderledger.functions.money import (
 )
 from orderledger.operators.ledger import lowest_id_by, payment_invoices
 from orderledger.operators.positions import segmented_running_sums
+from orderledger.operators.skew import skew_split_join
 
 CUSTOMER_TYPES = ("out_invoice", "out_refund")
 REFUND_TYPES = ("out_refund", "in_refund")
@@ -46,9 +47,10 @@ def invoice_order_link(invoice: DataFrame, sale_order: DataFrame) -> DataFrame:
     invoices = inv.where(~is_refund | F.col("type").isNull()).select(
         "invoice_id", "type", F.col("origin").alias("label_origin"), F.col("origin").alias("order_key")
     )
+    # Placeholder origins (such as a manual marker) can be shared by many invoices: split them off.
     return (
-        invoices.unionByName(refunds)
-        .join(by_name, F.col("order_key") == F.col("name"), "left")
+        skew_split_join(invoices.unionByName(refunds), by_name.withColumnRenamed("name", "order_key"), "order_key",
+                        "left", key_source=invoice.select(F.col("origin").alias("order_key")))
         .select(
             "invoice_id", "type", "sale_order_id",
             F.coalesce("label_origin", F.lit("")).alias("order_label"),
