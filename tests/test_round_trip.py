@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from builders import d, table, utc
 from orderledger.operators.ledger_rows import with_cancellations
 from orderledger.plans.ledger_checks import cancelled_order_netting, order_fulfilment_status, three_way_match
-from orderledger.plans.order_sync import sync_orders
+from orderledger.plans.order_sync import feed_round_trip_check, sync_orders
 from orderledger.plans.stock_reports import FULL_SPAN, delivery_report, receipt_report
 from orderledger.sources.tables import SCHEMAS, Tables
 
@@ -128,3 +128,7 @@ def test_feed_to_reports_round_trip(spark, tmp_path):
     # Bought, received and billed in full; the cancelled order's purchase is returned and refunded.
     assert matched == {"P_0000000100": {True}, "P_0000000200": {False}, "P_0000000300": {False}}
     assert dt.date(2024, 2, 4) in {r.date_invoice for r in final.invoice.where(F.col("type") == "out_refund").collect()}
+    check = {r.order_no: r for r in feed_round_trip_check(final.shop_order_feed, final).collect()}
+    assert set(check) == {100, 200, 300}
+    assert all(r.qty_ok and r.cancel_ok for r in check.values())
+    assert (check[100].feed_qty, check[100].shipped_qty, check[100].received_qty) == (d(3), d(3), d(3))
