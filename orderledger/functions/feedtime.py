@@ -50,12 +50,6 @@ def is_bad_time(col) -> Column:
     return ~is_absent(c) & _wall_clock(c).isNull()
 
 
-def is_present_time(col) -> Column:
-    """True when the text holds a valid timestamp."""
-    c = _c(col)
-    return ~is_absent(c) & _wall_clock(c).isNotNull()
-
-
 def utc_to_local(col, tz: str = SHOP_TZ) -> Column:
     """UTC ``TIMESTAMP_NTZ`` to local wall-clock ``TIMESTAMP_NTZ``."""
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), _c(col))
@@ -88,8 +82,3 @@ def utc_instant(text: str) -> Column:
     """A literal UTC time ``yyyy-MM-dd[ HH:mm:ss]`` as a zoned ``TIMESTAMP``, whatever the session zone."""
     full = text if " " in text else f"{text} 00:00:00"
     return F.lit(f"{full}Z").cast("timestamp")
-
-
-def ntz_to_instant(col) -> Column:
-    """A UTC ``TIMESTAMP_NTZ`` as a zoned ``TIMESTAMP``."""
-    return F.to_utc_timestamp(_c(col).cast("timestamp"), F.current_timezone())

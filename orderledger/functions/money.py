@@ -54,11 +54,3 @@ def negate_when(cond: Column, col) -> Column:
     """``-col`` where ``cond`` holds, else ``col``; keeps the decimal type (no scale loss)."""
     c = _c(col)
     return F.when(cond, -c).otherwise(c)
-
-
-def sum_money(col) -> Column:
-    return F.sum(_c(col)).cast(SUM_MONEY)
-
-
-def sum_base(col) -> Column:
-    return F.sum(_c(col)).cast(BASE_MONEY)

@@ -82,11 +82,6 @@ def product_suppliers(product: DataFrame, partner: DataFrame) -> DataFrame:
     return prods.join(partners, ["p_backend_id", "feed_supplier_id"]).select("product_id", "template_id", "supplier_id")
 
 
-def accepted_lines(order_feed: DataFrame, product: DataFrame) -> DataFrame:
-    """Order lines of orders with no unresolved item."""
-    return flatten_order_lines(order_feed, product).where(~F.col("rejected"))
-
-
 def back_to_back_purchases(lines: DataFrame, inserted: DataFrame, headers: DataFrame, product: DataFrame,
                            partner: DataFrame) -> DataFrame:
     """Purchase lines bought from each line product's supplier for inserted orders.

@@ -33,9 +33,6 @@ from orderledger.operators.mapping import (
 from orderledger.sources.storage import new_folder, write_parquet
 from orderledger.sources.tables import Tables
 
-REJECT_COLUMNS = ("backend_id", "entity", "external_id", "reason", "fetched_at")
-
-
 # Suppliers -------------------------------------------------------------------------------
 
 def latest_suppliers(supplier_feed: DataFrame) -> DataFrame:

@@ -116,12 +116,6 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-LEDGER_TABLES = (
-    "shop_backend", "journal", "partner", "product", "sale_order",
-    "purchase_order", "stock_move", "invoice", "payment",
-)
-FEED_TABLES = ("shop_supplier_feed", "shop_item_feed", "shop_order_feed")
-
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table from ``root`` with its declared schema."""
