@@ -56,3 +56,28 @@ def test_receipt_customer_filter(spark, sf001):
     rows = receipt_report(*args, MoveRequest(date_from="2024-01-01", date_to="2025-12-31", customer_ids=(1,)))
     codes = {r.shop_code for r in rows.select("shop_code").distinct().collect()}
     assert codes == {"SHOP1"} and rows.count() > 0
+
+
+def test_outbound_report_brings_in_payments_of_reversed_invoices(spark):
+    invoice = table(spark, "invoice", [
+        dict(id=1, company_id=1, partner_id=10, type="out_invoice", state="paid", number="INV1", origin="SO1",
+             amount_total=d(100), currency="JPY", invoice_line=[]),
+        dict(id=2, company_id=1, partner_id=10, type="out_refund", state="paid", number="RF1", origin="INV1",
+             refund_invoice_id=1, amount_total=d(30), currency="JPY", invoice_line=[]),
+    ])
+    payment = table(spark, "payment", [
+        dict(id=11, journal_id=1, state="posted", payment_type="inbound", payment_date=dt.date(2024, 1, 10),
+             amount=d(60), currency="JPY", created_at=ts("2024-01-10 01:00:00"), invoice_ids=[1]),
+        dict(id=12, journal_id=1, state="posted", payment_type="inbound", payment_date=dt.date(2024, 1, 20),
+             amount=d(40), currency="JPY", created_at=ts("2024-01-20 01:00:00"), invoice_ids=[1]),
+        dict(id=13, journal_id=1, state="posted", payment_type="outbound", payment_date=dt.date(2024, 3, 5),
+             amount=d(30), currency="JPY", created_at=ts("2024-03-05 01:00:00"), invoice_ids=[2]),
+    ])
+    journal = table(spark, "journal", [dict(id=1, name="Card", code="C", company_id=1)])
+    partner = table(spark, "partner", [dict(id=10, name="Shop", is_supplier=False, is_customer=True)])
+    sale_order = table(spark, "sale_order", [dict(id=5, name="SO1", partner_id=10, cancelled=False, order_line=[])])
+    link = invoice_order_link(invoice, sale_order)
+    rows = payment_report(payment, invoice, journal, partner, sale_order, link,
+                          PaymentRequest(kind="outbound")).collect()
+    got = sorted((r.payment_id, r.payment_flag, r.residual) for r in rows)
+    assert got == [(11, "P", d(40)), (12, "P", d(0)), (13, "R", d(0))]
