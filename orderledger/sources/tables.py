@@ -117,22 +117,28 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table from ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, suffix: str = ".parquet") -> DataFrame:
+    """Read one table from ``root`` with its declared schema.
+
+    A table is ``<root>/<name><suffix>``: a single Parquet file or a folder of
+    part files (partitioned folders included); use ``suffix=""`` for folders
+    named after the table alone.
+    """
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}{suffix}")
 
 
 class Tables:
     """Lazy access to the tables under one folder: ``Tables(spark, root).invoice``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, suffix: str = ".parquet"):
         self.spark = spark
         self.root = root
+        self.suffix = suffix
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            self._cache[name] = read_table(self.spark, self.root, name, self.suffix)
         return self._cache[name]
