@@ -66,7 +66,7 @@ def payment_report_rows(
     jr = journal.select(
         F.col("id").alias("journal_id"), F.col("name").alias("journal_name"), "company_name"
     )
-    # The journal list is a small dimension: this join does not move the payment rows.
+    # Journals are a small dimension; the optimizer's size check broadcasts them.
     pairs = payment_invoices(
         pay, "journal_id", "payment_type", "payment_date", "created_at",
         F.col("amount").alias("payment_amount"),
@@ -74,8 +74,8 @@ def payment_report_rows(
         F.col("exchange_rate").alias("payment_exchange_rate"),
     ).join(jr, "journal_id")
 
-    # Enrich only the invoices the report shows, then meet the payment rows once,
-    # on invoice id: the running balance below reuses that partitioning.
+    # Enrich only the invoices the report shows (partner, order link, order name),
+    # so the payment rows are exchanged once, on invoice id, to meet them.
     inv = invoice.select(
         F.col("id").alias("invoice_id"), F.col("partner_id").alias("invoice_partner_id"), "type",
         F.col("state").alias("invoice_state"), F.col("number").alias("invoice_number_raw"),
@@ -93,9 +93,7 @@ def payment_report_rows(
         .join(link.select("invoice_id", "sale_order_id", "order_label"), "invoice_id", "left")
         .join(orders, "sale_order_id", "left")
     )
-    rows = pairs.join(invoices, "invoice_id")
-    order_name = F.col("sale_order_name")
-    rows = with_running_residual(rows)
+    rows = with_running_residual(pairs.join(invoices, "invoice_id"))
     return rows.select(
         "payment_id", "invoice_id",
         F.coalesce(F.col("order_label"), F.lit("")).alias("order_number"),
@@ -113,7 +111,7 @@ def payment_report_rows(
         text_or_blank("mid").alias("mid"),
         "residual", "residual_base",
         text_or_blank(status_label("invoice_state", lang)).alias("status"),
-        order_name.alias("_order_name"),
+        F.col("sale_order_name").alias("_order_name"),
         F.col("invoice_number_raw").alias("_invoice_number"),
         F.col("partner_name").alias("_shop_name"),
         F.col("payment_date").alias("payment_date_value"),
