@@ -321,3 +321,24 @@ def test_segmented_running_sums_match_a_loop_with_a_hot_segment(spark):
         totals[seg] = totals.get(seg, Decimal(0)) + v
         expected[i] = totals[seg]
     assert got == expected
+
+
+def test_supplier_and_item_pages(spark, tmp_path):
+    import json
+
+    from orderledger.sources.feeds import read_feed_pages
+
+    # Made-up landed pages: quoted ids, a padded id, a blank price left as text for the sync to judge.
+    (tmp_path / "suppliers").mkdir()
+    (tmp_path / "suppliers" / "p1.json").write_text(json.dumps([
+        {"TORIHIKISAKI_ID": "7", "TORIHIKISAKI_CD": " S7", "TORIHIKISAKI_NAME": "Roaster", "backend_id": "1",
+         "fetched_at": "2024-01-03T00:00:00Z"}]))
+    (tmp_path / "items").mkdir()
+    (tmp_path / "items" / "p1.json").write_text(json.dumps([
+        {"ITEM_ID": " 5", "ITEM_CD": "C5", "ITEM_NAME": "Coffee", "TEIKA": "1980", "SHIRE_PRICE": " ",
+         "TORIHIKISAKI_ID": "7", "REGIST_DATE": "2024-01-01 09:00:00", "UPDATE_DATE": "0000-00-00 00:00:00",
+         "backend_id": "1", "fetched_at": "2024-01-03T00:00:00Z"}]))
+    supplier = read_feed_pages(spark, str(tmp_path / "suppliers"), "supplier").collect()[0]
+    assert (supplier.torihikisaki_id, supplier.torihikisaki_cd, supplier.backend_id) == (7, " S7", 1)
+    item = read_feed_pages(spark, str(tmp_path / "items"), "item").collect()[0]
+    assert (item.item_id, item.torihikisaki_id, item.shire_price, item.update_date) == (5, 7, " ", "0000-00-00 00:00:00")
