@@ -146,6 +146,19 @@ def run_payment_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def run_refund_payment_report(spark: SparkSession, root: str) -> DataFrame:
+    """Outbound (refund) payments of company 1 with no other filter.
+
+    The refund view of the same report: seed payments are outbound, and the
+    payments of the invoices those refunds reverse are brought in.
+    """
+    t = Tables(spark, root)
+    return payment_report(
+        t.payment, t.invoice, t.journal, t.partner, t.sale_order, stored_invoice_order_link(t),
+        PaymentRequest(kind="outbound"),
+    )
+
+
 def run_invoice_order_link(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return stored_invoice_order_link(t)
