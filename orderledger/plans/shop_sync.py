@@ -202,7 +202,15 @@ def apply_product_sync(actions: DataFrame, product: DataFrame, partner: DataFram
         F.to_date(feed_time_to_utc("update_date", tz)).alias("u_updated_on"),
         synced.alias("u_synced_at"), F.col("item_id").alias("u_item_id"), F.col("backend_id").alias("u_backend_id"),
     ]
-    changes = acts.where(F.col("action").isin("update", "adopt")).select(F.col("product_id").alias("id"), *fields)
+    # One change per product: the update by its bound item wins; among items adopting the same
+    # product by code, the latest landed (then the highest item id) binds it.
+    rank = F.struct((F.col("action") == "update").alias("u"), "fetched_at", "item_id")
+    changes = (
+        acts.where(F.col("action").isin("update", "adopt"))
+        .groupBy(F.col("product_id").alias("id"))
+        .agg(F.max_by(F.struct(*fields), rank).alias("c"))
+        .select("id", "c.*")
+    )
     hit = F.col("u_synced_at").isNotNull()
 
     def pick(new: str, old: str):
