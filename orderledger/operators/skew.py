@@ -62,5 +62,6 @@ def skew_split_join(large: DataFrame, dim: DataFrame, key: str | list[str], how:
     flagged = large.join(hot, keys, "left")
     hot_rows = flagged.where(F.col("_hot")).drop("_hot")
     cold_rows = flagged.where(F.col("_hot").isNull()).drop("_hot")
-    hot_dim = dim.join(hot.drop("_hot"), keys, "left_semi")
+    # Built from the same broadcast as the flag, so the heavy keys are computed once.
+    hot_dim = dim.join(hot, keys).drop("_hot")
     return hot_rows.join(F.broadcast(hot_dim), keys, how).unionByName(cold_rows.join(dim, keys, how))
