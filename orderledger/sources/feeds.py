@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderledger.sources.tables import Tables
+
 # Attribute names of each entity in the shop API, with the landed column each becomes.
 API_FIELDS = {
     "supplier": {
@@ -73,3 +75,20 @@ def read_feed_pages(spark: SparkSession, path: str, entity: str) -> DataFrame:
     cols += [F.trim("backend_id").try_cast("long").alias("backend_id"),
              F.col("fetched_at").try_cast("timestamp").alias("fetched_at")]
     return raw.select(*cols)
+
+
+# Landed page folders under a pages root, per feed table.
+PAGE_FOLDERS = {"shop_supplier_feed": "suppliers", "shop_item_feed": "items", "shop_order_feed": "orders"}
+PAGE_ENTITIES = {"shop_supplier_feed": "supplier", "shop_item_feed": "item", "shop_order_feed": "order"}
+
+
+def tables_with_pages(spark: SparkSession, ledger_root: str, pages_root: str, suffix: str = ".parquet") -> Tables:
+    """Ledger tables from ``ledger_root`` with the three feeds read from landed pages.
+
+    ``pages_root`` holds ``suppliers/``, ``items/`` and ``orders/`` folders of
+    JSON pages; the result is used wherever the jobs take ``Tables``.
+    """
+    tables = Tables(spark, ledger_root, suffix)
+    for table, folder in PAGE_FOLDERS.items():
+        tables.override(table, read_feed_pages(spark, f"{pages_root.rstrip('/')}/{folder}", PAGE_ENTITIES[table]))
+    return tables

@@ -136,6 +136,13 @@ class Tables:
         self.suffix = suffix
         self._cache: dict[str, DataFrame] = {}
 
+    def override(self, name: str, df: DataFrame) -> "Tables":
+        """Use ``df`` as table ``name`` (for example a feed read from landed pages)."""
+        if name not in SCHEMAS:
+            raise KeyError(name)
+        self._cache[name] = df
+        return self
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)

@@ -132,3 +132,43 @@ def test_feed_to_reports_round_trip(spark, tmp_path):
     assert set(check) == {100, 200, 300}
     assert all(r.qty_ok and r.cancel_ok for r in check.values())
     assert (check[100].feed_qty, check[100].shipped_qty, check[100].received_qty) == (d(3), d(3), d(3))
+
+
+def test_sync_from_landed_pages(spark, tmp_path):
+    import json
+
+    from orderledger.plans.shop_sync import write_product_sync, write_supplier_sync
+    from orderledger.sources.feeds import tables_with_pages
+
+    fixed = base_tables(spark)
+    ledger = str(tmp_path / "ledger")
+    for t, rows in fixed.items():
+        if not t.startswith("shop_") or t == "shop_backend":
+            write(spark, ledger, t, table(spark, t, rows))
+    for t in LEDGER:
+        write(spark, ledger, t, spark.createDataFrame([], SCHEMAS[t]))
+    # Made-up landed pages of the shop API, one page per entity.
+    pages = tmp_path / "pages"
+    stamp = {"backend_id": "1", "fetched_at": "2024-02-01T00:00:00Z"}
+    for folder, records in {
+        "suppliers": [{"TORIHIKISAKI_ID": "7", "TORIHIKISAKI_CD": "S7", "TORIHIKISAKI_NAME": "Roaster"},
+                      {"TORIHIKISAKI_ID": "8", "TORIHIKISAKI_CD": "S8", "TORIHIKISAKI_NAME": "Mill"}],
+        "items": [{"ITEM_ID": "5", "ITEM_CD": "C5", "ITEM_NAME": "Coffee", "TEIKA": "2000", "SHIRE_PRICE": "1250",
+                   "TORIHIKISAKI_ID": "7", "REGIST_DATE": "2024-01-31 09:00:00", "UPDATE_DATE": "2024-01-31 10:00:00"},
+                  {"ITEM_ID": "9", "ITEM_CD": "N9", "ITEM_NAME": "New", "TEIKA": "300", "SHIRE_PRICE": "100",
+                   "TORIHIKISAKI_ID": "8", "REGIST_DATE": "2024-01-31 09:00:00", "UPDATE_DATE": None}],
+        "orders": [{"ORDER_NO": "100", "ORDER_DISP_NO": "0000000100", "KESSAI_ID": "61",
+                    "SEND_DATE": "2024-02-01 10:00:00", "REGIST_DATE": "2024-01-31 09:00:00", "FREE_ITEM1": "ship",
+                    "order_details": [{"ORDER_D_NO": "1", "ITEM_ID": "5", "QUANTITY": "2", "TEIKA": "2000",
+                                       "SHIRE_PRICE": "1250"}]}],
+    }.items():
+        (pages / folder).mkdir(parents=True)
+        (pages / folder / "page-0001.json").write_text(json.dumps([dict(r, **stamp) for r in records]))
+    t = tables_with_pages(spark, ledger, str(pages))
+    suppliers = {r.torihikisaki_id: r.action for r in write_supplier_sync(t, str(tmp_path / "work")).decisions.collect()}
+    assert suppliers == {7: "update", 8: "insert"}
+    products = {r.item_id: (r.action, r.list_price, r.supplier_missing)
+                for r in write_product_sync(t, str(tmp_path / "work")).decisions.collect()}
+    assert products == {5: ("update", d(2000), False), 9: ("insert", d(300), True)}
+    _, summary = sync_orders(t, base=str(tmp_path / "work"))
+    assert [(r.order_no, r.transition, r.lines, r.purchases) for r in summary.collect()] == [(100, "insert", 1, 1)]
