@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from orderledger.llm.language_id import fit_language_model, identify_language
 from orderledger.llm.packing import count_tokens, pack
+from orderledger.llm.passages import remove_repeats
 from orderledger.llm.pieces import decode_pieces, encode_pieces
 from orderledger.llm.quality import fit_quality_model, score_quality
+from orderledger.llm.shingles import join_similar_texts
 from orderledger.llm.texts import fold
+from orderledger.llm.token_file import read_token_file, write_token_file
 from orderledger.llm.toxicity import fit_toxicity_model, score_toxicity
 from orderledger.llm.vectors import near_duplicate_vectors, search_top_k
 from orderledger.sources.storage import materialize
@@ -76,3 +79,21 @@ def run_piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     sized = materialize(encoded, "pieces").withColumns({"n_pieces": (F.length("ids") / 4).cast("long"), "ids_crc32": F.crc32("ids")})
     return decode_pieces(sized, model, ["doc_id", "n_pieces", "ids_crc32", "text_sha256"]).select(
         "doc_id", "n_pieces", "ids_crc32", digest.alias("decoded_sha256"), (digest == F.col("text_sha256")).alias("round_trip"))
+
+
+def run_shingle_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's shingle count and near-duplicate component, from a Jaccard similarity of 0.8."""
+    return join_similar_texts(read(spark, folder, "documents"))
+
+
+def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier one has."""
+    return remove_repeats(read(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_removed", "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_token_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's ids written to a compressed token file, and their place and CRC-32 read back from it."""
+    segments = write_token_file(read(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return read_token_file(segments).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
