@@ -19,16 +19,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderledger.llm.hashing import joined, window_hashes
 from orderledger.llm.texts import chunks, share_code
 from orderledger.sources.storage import materialize
 
-TRIGGER = 20
+TRIGGER = 10
 PART_BYTES = 8 << 20
-REPEATS = -1
+POSITION = (1 << 32) - 1
 
 
 def smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -53,103 +53,129 @@ def triggers(data: np.ndarray, match: int) -> np.ndarray:
     return np.flatnonzero(hashes == highest)
 
 
-def entries(texts: list[str | None], match: int) -> tuple[np.ndarray, ...]:
-    """For each trigger: the text's index, the position, the trigger's hash and that of all windows around it."""
+def entries(texts: list[str | None], match: int) -> np.ndarray:
+    """One column for each trigger: its text's index, its position, its hash and that of all windows around it.
+
+    Above the position's 32 bits stand short hashes of the bytes just before
+    and just after the trigger, half a window's reach each. Two entries share
+    no window unless one of these is equal.
+    """
     reach = match - TRIGGER
+    half = reach // 2
     data, starts = joined(texts)
     found = [triggers(data[a:b], match) for a, b in zip(starts, starts[1:], strict=False)]
     owner = np.repeat(np.arange(len(texts)), [len(x) for x in found])
-    position = np.concatenate([*found, np.zeros(0, np.int64)])
+    if not len(owner):
+        return np.zeros((4, 0), np.int64)
+    position = np.concatenate(found)
     at, padded = position + starts[owner], np.concatenate([np.zeros(reach, np.uint8), data, np.zeros(reach, np.uint8)])
-    around = window_hashes(padded, 2 * match - TRIGGER)[at] if len(at) else np.zeros(0, np.uint64)
+    around, sides = window_hashes(padded, 2 * match - TRIGGER)[at], window_hashes(padded, half)
     # Near an end of the text fewer windows hold the trigger; the entry says how many.
     left = np.minimum(position, reach)
     right = np.minimum(np.diff(starts)[owner] - position - TRIGGER, reach)
-    cut = np.flatnonzero((left < reach) | (right < reach))
-    around = around.copy()
-    for i in cut:
+    for i in np.flatnonzero((left < reach) | (right < reach)):
         piece = data[at[i] - left[i] : at[i] + TRIGGER + right[i]].tobytes()
         around[i] = int.from_bytes(hashlib.blake2b(piece + bytes([left[i]]), digest_size=8).digest(), "little")
-    return owner, position, window_hashes(data, TRIGGER)[at] if len(at) else around, around
+    before, after = (sides[x] >> np.uint64(49) for x in (at + reach - half, at + reach + TRIGGER))
+    place = position | (before << np.uint64(47)).astype(np.int64) | (after << np.uint64(32)).astype(np.int64)
+    trigger = window_hashes(data, TRIGGER)[at] >> np.uint64(16)
+    return np.stack([owner, place, trigger.astype(np.int64), (around >> np.uint64(24)).astype(np.int64)])
 
 
-def parse(match: int, parts: int):
-    """A task function that gives each batch's entries, packed by part of the dictionary."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, texts, rows = batch.column(0).to_numpy(), batch.column(1).to_pylist(), []
-            for begin, end in chunks(texts):
-                owner, position, trigger, around = entries(texts[begin:end], match)
-                rows.append(np.stack([ids[begin:end][owner], position, trigger.view(np.int64), around.view(np.int64)]))
-            table = np.concatenate([*rows, np.zeros((4, 0), np.int64)], 1)
-            # Of equal entries in the batch only the first text's can matter to others; the rest are repeats.
-            order = np.lexsort((table[1], table[0], table[3], table[2]))
-            table = table[:, order]
-            again = np.r_[False, (table[2:, 1:] == table[2:, :-1]).all(0)] if table.shape[1] else np.zeros(0, bool)
-            head = np.maximum.accumulate(np.where(again, 0, np.arange(len(again)))) if len(again) else np.zeros(0, np.int64)
-            later = again & (table[0] > table[0][head])
-            rest = ~later
-            yield packed(table[:2, later], np.full(later.sum(), REPEATS), np.zeros(later.sum(), np.int64))
-            yield packed(table[:, rest], table[2, rest] % parts, table[0, rest])
+def packed(table: np.ndarray, parts: int) -> pa.RecordBatch:
+    """A batch's entries, one row for each part of the dictionary, with its columns one after the other.
 
-    return run
-
-
-def packed(table: np.ndarray, part: np.ndarray, order: np.ndarray) -> pa.RecordBatch:
-    """One row for each part, with the part's columns one after the other."""
-    rows = np.lexsort((order, part))
+    Of equal entries in the batch only those of the first text can matter to
+    other batches. The later ones are known to be repeats and go to parts below
+    zero, so an entry that very many texts have is no burden to its part.
+    """
+    table = table[:, np.lexsort((table[1], table[0], table[3], table[2]))]
+    fresh = np.r_[True, (table[2:, 1:] != table[2:, :-1]).any(0)][: table.shape[1]]
+    head = np.maximum.accumulate(np.where(fresh, np.arange(len(fresh)), 0))
+    later = table[0] > table[0][head]
+    part = np.where(later, -1 - table[0] % parts, table[2] % parts)
+    rows = np.lexsort((table[1] & POSITION, table[0], part))
     table, part = table[:, rows], part[rows]
     edges = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True]) if len(part) else np.zeros(1, np.int64)
-    bodies = [pa.compress(np.ascontiguousarray(table[:, a:b]).tobytes(), "zstd", asbytes=True) for a, b in zip(edges, edges[1:], strict=False)]
+    bodies = []
+    for a, b in zip(edges, edges[1:], strict=False):
+        body = np.ascontiguousarray(table[: 2 if part[a] < 0 else 4, a:b])
+        body[0, 1:] = np.diff(body[0])  # texts are in order: small steps take little room
+        planes = body.view(np.uint8).reshape(-1, 8).T
+        bodies.append(pa.compress(np.ascontiguousarray(planes).tobytes(), "zstd", asbytes=True))
     return pa.RecordBatch.from_arrays(
         [pa.array(part[edges[:-1]], pa.int64()), pa.array(np.diff(edges), pa.int64()), pa.array(bodies, pa.binary())], names=["part", "n", "body"])
 
 
 def unpacked(n: int, body: bytes, columns: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(body, 8 * n * columns, "zstd", asbytes=True), np.int64).reshape(columns, n)
+    planes = np.frombuffer(pa.decompress(body, 8 * n * columns, "zstd", asbytes=True), np.uint8).reshape(8, -1)
+    table = np.ascontiguousarray(planes.T).view(np.int64).reshape(columns, n)
+    table[0] = table[0].cumsum()
+    return table
 
 
-def match_entries(rows: pa.Table) -> pa.Table:
-    """The entries of one part of the dictionary that are repeats (``open`` false) or share their trigger with different ones."""
-    table = np.concatenate([unpacked(n, body, 4) for n, body in zip(rows["n"].to_pylist(), rows["body"].to_pylist(), strict=True)], 1)
-    table = table[:, np.lexsort((table[1], table[0], table[3], table[2]))]
-    new_trigger = np.r_[True, table[2, 1:] != table[2, :-1]]
-    new_entry = new_trigger | np.r_[True, table[3, 1:] != table[3, :-1]]
-    head = np.maximum.accumulate(np.where(new_entry, np.arange(len(new_entry)), 0))
-    repeat = table[0] > table[0][head]
-    group = np.cumsum(new_trigger) - 1
-    varied = np.bincount(group, new_entry)[group] > 1
-    kept = repeat | varied
-    return pa.table({"id": table[0, kept], "position": table[1, kept].astype(np.int32), "open": ~repeat[kept]})
-
-
-def known_repeats(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in rows:
-        for n, body in zip(batch.column("n").to_pylist(), batch.column("body").to_pylist(), strict=True):
-            table = unpacked(n, body, 2)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(table[0]), pa.array(table[1].astype(np.int32)), pa.array(np.zeros(n, bool))], names=["id", "position", "open"])
+def parse(match: int, parts: int):
+    """A task function that gives each batch's entries, packed by part of the dictionary."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, texts, found = batch.column(0).to_numpy(), batch.column(1).to_pylist(), [np.zeros((4, 0), np.int64)]
+            for begin, end in chunks(texts):
+                found.append(entries(texts[begin:end], match))
+                found[-1][0] = ids[begin:end][found[-1][0]]
+            yield packed(np.concatenate(found, 1), parts)
+
+    return run
 
 
-def covered(length: int, positions: np.ndarray, match: int) -> np.ndarray:
-    """Which windows of a text of ``length`` bytes hold one of the triggers at ``positions``."""
-    steps = np.zeros(max(0, length - match + 1) + 1, np.int64)
-    np.add.at(steps, np.maximum(positions - (match - TRIGGER), 0), 1)
-    np.add.at(steps, np.minimum(positions + 1, len(steps) - 1), -1)
+def match_entries(rows: pa.Table) -> pa.Table:
+    """The entries of one part that are repeats, and those that may share some windows with a different entry.
+
+    ``state`` is 0 for a repeat; else 1 if the bytes before the trigger are
+    also those of another entry, 2 for the bytes after it, 3 for both.
+    """
+    known = rows["part"][0].as_py() < 0
+    table = np.concatenate([unpacked(n, body, 2 if known else 4) for n, body in zip(rows["n"].to_pylist(), rows["body"].to_pylist(), strict=True)], 1)
+    if known:
+        state, kept = np.zeros(table.shape[1], np.int8), np.ones(table.shape[1], bool)
+    else:
+        table = table[:, np.lexsort((table[1], table[0], table[3], table[2]))]
+        fresh = np.r_[True, (table[2:, 1:] != table[2:, :-1]).any(0)]
+        repeat = table[0] > table[0][np.maximum.accumulate(np.where(fresh, np.arange(len(fresh)), 0))]
+        state, heads = np.zeros(table.shape[1], np.int8), np.flatnonzero(fresh)
+        for bit, shift in ((1, 47), (2, 32)):
+            side = table[1, heads] >> shift & 0x7FFF
+            order = np.lexsort((side, table[2, heads]))
+            same = (np.diff(table[2, heads][order]) == 0) & (np.diff(side[order]) == 0)
+            state[heads[order[np.r_[False, same] | np.r_[same, False]]]] |= bit
+        # An entry's own text can hold it again: all its places are as open as the first.
+        state = np.where(repeat, 0, state[heads[np.cumsum(fresh) - 1]])
+        kept = repeat | (state > 0)
+    return pa.table({"id": table[0, kept], "position": (table[1, kept] & POSITION).astype(np.int32), "state": state[kept].astype(np.int32)})
+
+
+def covered(length: int, positions: list[int] | None, match: int, least: int = 0, most: int | None = None) -> np.ndarray:
+    """Which windows of a text of ``length`` bytes start ``least`` to ``most`` bytes before one of ``positions``."""
+    steps, at = np.zeros(max(0, length - match + 1) + 1, np.int64), np.array(positions or [], np.int64)
+    np.add.at(steps, np.clip(at - (match - TRIGGER if most is None else most), 0, len(steps) - 1), 1)
+    np.add.at(steps, np.clip(at - least + 1, 0, len(steps) - 1), -1)
     return steps.cumsum()[:-1] > 0
 
 
-def open_suffixes(match: int):
-    """A task function that gives the suffixes, by the hash of their first bytes, that entries alone don't decide."""
+def open_suffixes(match: int, parts: int):
+    """A task function that gives the suffixes that entries alone don't decide, by the hash of their first bytes."""
+    half = (match - TRIGGER) // 2
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text, done, left in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "repeats", "opened")), strict=True):
+            found = [np.zeros((4, 0), np.int64)]
+            for key, text, done, before, after in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "repeats", "before", "after")), strict=True):
                 data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
-                rest = covered(len(data), np.array(left or [], np.int64), match) & ~covered(len(data), np.array(done or [], np.int64), match)
-                if len(at := np.flatnonzero(rest)):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(at), key)), pa.array(at.astype(np.int32)), pa.array(window_hashes(data, match)[at].view(np.int64))],
-                        names=["id", "position", "suffix"])
+                rest = covered(len(data), before, match, half) | covered(len(data), after, match, 0, match - TRIGGER - half)
+                at = np.flatnonzero(rest & ~covered(len(data), done, match))
+                if len(at):
+                    suffix = window_hashes(data, match)[at]
+                    found.append(np.stack([np.full(len(at), key), at, (suffix >> np.uint64(16)).astype(np.int64), (suffix & np.uint64(0xFFFF)).astype(np.int64)]))
+            yield packed(np.concatenate(found, 1), parts)
 
     return run
 
@@ -161,7 +187,7 @@ def cut(match: int):
             kept, removed, runs = [], [], []
             for text, done, single in zip(*(batch.column(c).to_pylist() for c in ("text", "repeats", "single")), strict=True):
                 body = (text or "").encode("utf-8", "replace")
-                windows = covered(len(body), np.array(done or [], np.int64), match)
+                windows = covered(len(body), done, match)
                 windows[np.array(single or [], np.int64)] = True
                 steps = np.zeros(len(body) + 1, np.int64)
                 np.add.at(steps, np.flatnonzero(windows), 1)
@@ -190,19 +216,21 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", match
     share_code(df)
     ids = F.col(f"`{key}`").cast("long").alias("id")
     total = df.agg(F.sum(F.octet_length(F.col(f"`{text}`")))).first()[0] or 0
-    rows = materialize(df.select(ids, F.col(f"`{text}`").alias("text")).where(F.length("text") * 4 >= match).mapInArrow(
-        parse(match, max(64, total // PART_BYTES)), "part long, n long, body binary"), "parse")
-    matched = rows.where(F.col("part") != REPEATS).groupBy("part").applyInArrow(match_entries, "id long, position int, open boolean")
-    repeats = rows.where(F.col("part") == REPEATS).mapInArrow(known_repeats, "id long, position int, open boolean")
-    found = materialize(matched.unionAll(repeats).groupBy("id").agg(
-        F.collect_list(F.when(~F.col("open"), F.col("position"))).alias("repeats"),
-        F.collect_list(F.when(F.col("open"), F.col("position"))).alias("opened")), "entries")
-    unsure = df.select(ids, F.col(f"`{text}`").alias("text")).join(found.where(F.size("opened") > 0), "id")
-    suffixes = materialize(unsure.mapInArrow(open_suffixes(match), "id long, position int, suffix long"), "suffixes")
-    earliest = suffixes.groupBy("suffix").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("suffix", "first")
-    single = suffixes.join(earliest, "suffix").where("id > first").groupBy("id").agg(F.collect_list("position").alias("single"))
+    parts, fields = max(64, total // PART_BYTES), "part long, n long, body binary"
+    bodies = df.select(ids, F.col(f"`{text}`").alias("text"))
+
+    def matched(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("part").applyInArrow(match_entries, "id long, position int, state int")
+
+    def places(*states: int) -> Column:
+        return F.collect_list(F.when(F.col("state").isin(*states), F.col("position")))
+
+    found = materialize(matched(bodies.where(F.octet_length("text") >= match).mapInArrow(parse(match, parts), fields)).groupBy("id").agg(
+        places(0).alias("repeats"), places(1, 3).alias("before"), places(2, 3).alias("after")), "entries")
+    unsure = bodies.join(found.where(F.size("before") + F.size("after") > 0), "id")
+    single = matched(unsure.mapInArrow(open_suffixes(match, parts), fields)).where("state = 0").groupBy("id").agg(F.collect_list("position").alias("single"))
     others = [c for c in df.columns if c != text]
     marks = found.select("id", "repeats").join(single, "id", "left").withColumnRenamed("id", "_id")
     whole = df.join(marks, F.col(f"`{key}`") == F.col("_id"), "left").select(*[F.col(f"`{c}`") for c in others], F.col(f"`{text}`").alias("text"), "repeats", "single")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in whole.schema.fields[:-2])
-    return whole.mapInArrow(cut(match), f"{fields}, kept binary, n_removed long, n_spans long")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in whole.schema.fields[:-2])
+    return whole.mapInArrow(cut(match), f"{columns}, kept binary, n_removed long, n_spans long")
