@@ -8,11 +8,14 @@ with a few array operations and no loop over characters.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 SHINGLE_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
+KEPT_POWERS = 1 << 22
 WHITESPACE = np.zeros(256, bool)
 WHITESPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -22,7 +25,7 @@ LOWER[65:91] += 32
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of unsigned 64-bit values (a bijection)."""
     x = x ^ (x >> np.uint64(30))
-    x = x * np.uint64(0xBF58476D1CE4E5B9)
+    x *= np.uint64(0xBF58476D1CE4E5B9)
     x ^= x >> np.uint64(27)
     x *= np.uint64(0x94D049BB133111EB)
     x ^= x >> np.uint64(31)
@@ -32,13 +35,19 @@ def mix(x: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-def powers(base: np.uint64, n: int) -> np.ndarray:
-    """``base**0 .. base**(n-1)`` modulo 2**64."""
+@lru_cache(maxsize=4)
+def power_table(base: np.uint64, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[:1] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    """``base**0 .. base**(n-1)`` modulo 2**64; tables of common sizes are kept for the next batch."""
+    size = 1 << max(10, (n - 1).bit_length())
+    return (power_table if size <= KEPT_POWERS else power_table.__wrapped__)(base, size)[:n]
+
+
 def joined(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in one array, and where each text starts (one more entry than texts)."""
     parts = [(t or "").encode("utf-8", "replace") for t in texts]
@@ -47,13 +56,26 @@ def joined(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(parts), np.uint8), starts
 
 
+class RangeHashes:
+    """Hashes of byte ranges of one array, by start positions and a common width."""
+
+    def __init__(self, data: np.ndarray):
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(BYTE_VALUES[data] * powers(BASE, len(data)), dtype=np.uint64, out=self.sums[1:])
+        self.back = powers(INVERSE, len(self.sums))
+
+    def at(self, starts: np.ndarray, width: int) -> np.ndarray:
+        return mix((self.sums[starts + width] - self.sums[starts]) * self.back[starts])
+
+    def every(self, width: int) -> np.ndarray:
+        """The hash at each start position where ``width`` bytes follow."""
+        n = max(0, len(self.sums) - width)
+        return mix((self.sums[width:] - self.sums[:n]) * self.back[:n]) if n else np.zeros(0, np.uint64)
+
+
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """Hash of each ``width`` bytes, by start position; empty if the data is shorter."""
-    if len(data) < width:
-        return np.zeros(0, np.uint64)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * powers(BASE, len(data)), dtype=np.uint64, out=sums[1:])
-    return mix((sums[width:] - sums[:-width]) * powers(INVERSE, len(data) - width + 1))
+    return RangeHashes(data).every(width)
 
 
 def shingle_sets(texts: list[str | None], words: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -79,9 +101,8 @@ def shingle_sets(texts: list[str | None], words: int = 5) -> tuple[np.ndarray, n
     last = starts[1:][starts[1:] > 0] - 1
     closes[last] = inside[last]
     begin, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * powers(BASE, len(data)), dtype=np.uint64, out=sums[1:])
-    word = mix((sums[end] - sums[begin]) * powers(INVERSE, len(data) + 1)[begin] + (end - begin).astype(np.uint64))
+    ranges = RangeHashes(data)
+    word = mix((ranges.sums[end] - ranges.sums[begin]) * ranges.back[begin] + (end - begin).astype(np.uint64))
     bounds = np.searchsorted(begin, starts)
     count = np.diff(bounds)
     total = np.zeros(len(word), np.uint64)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderledger.llm.hashing import joined, window_hashes
+from orderledger.llm.hashing import RangeHashes, joined, mix
 from orderledger.llm.texts import chunks, share_code
 from orderledger.sources.storage import materialize
 
@@ -41,9 +41,9 @@ def smallest(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def triggers(data: np.ndarray, match: int) -> np.ndarray:
-    """Positions of the trigger strings of one text; every ``match`` bytes hold one whole."""
-    hashes, span = window_hashes(data, TRIGGER), match - TRIGGER + 1
+def triggers(hashes: np.ndarray, match: int) -> np.ndarray:
+    """Positions of one text's triggers, by the hashes of its short strings; every ``match`` bytes hold one whole."""
+    span = match - TRIGGER + 1
     if len(hashes) < span:
         return np.zeros(0, np.int64)
     least = smallest(hashes, span)
@@ -63,22 +63,24 @@ def entries(texts: list[str | None], match: int) -> np.ndarray:
     reach = match - TRIGGER
     half = reach // 2
     data, starts = joined(texts)
-    found = [triggers(data[a:b], match) for a, b in zip(starts, starts[1:], strict=False)]
+    padded = RangeHashes(np.concatenate([np.zeros(reach, np.uint8), data, np.zeros(reach, np.uint8)]))
+    hashes = padded.every(TRIGGER)[reach:]
+    found = [triggers(hashes[a : max(a, b - TRIGGER + 1)], match) for a, b in zip(starts, starts[1:], strict=False)]
     owner = np.repeat(np.arange(len(texts)), [len(x) for x in found])
     if not len(owner):
         return np.zeros((4, 0), np.int64)
     position = np.concatenate(found)
-    at, padded = position + starts[owner], np.concatenate([np.zeros(reach, np.uint8), data, np.zeros(reach, np.uint8)])
-    around, sides = window_hashes(padded, 2 * match - TRIGGER)[at], window_hashes(padded, half)
+    at = position + starts[owner]
+    around = padded.at(at, 2 * match - TRIGGER)
     # Near an end of the text fewer windows hold the trigger; the entry says how many.
     left = np.minimum(position, reach)
     right = np.minimum(np.diff(starts)[owner] - position - TRIGGER, reach)
     for i in np.flatnonzero((left < reach) | (right < reach)):
         piece = data[at[i] - left[i] : at[i] + TRIGGER + right[i]].tobytes()
         around[i] = int.from_bytes(hashlib.blake2b(piece + bytes([left[i]]), digest_size=8).digest(), "little")
-    before, after = (sides[x] >> np.uint64(49) for x in (at + reach - half, at + reach + TRIGGER))
+    before, after = (padded.at(x, half) >> np.uint64(49) for x in (at + reach - half, at + reach + TRIGGER))
     place = position | (before << np.uint64(47)).astype(np.int64) | (after << np.uint64(32)).astype(np.int64)
-    trigger = window_hashes(data, TRIGGER)[at] >> np.uint64(16)
+    trigger = hashes[at] >> np.uint64(16)
     return np.stack([owner, place, trigger.astype(np.int64), (around >> np.uint64(24)).astype(np.int64)])
 
 
@@ -89,12 +91,16 @@ def packed(table: np.ndarray, parts: int) -> pa.RecordBatch:
     other batches. The later ones are known to be repeats and go to parts below
     zero, so an entry that very many texts have is no burden to its part.
     """
-    table = table[:, np.lexsort((table[1], table[0], table[3], table[2]))]
-    fresh = np.r_[True, (table[2:, 1:] != table[2:, :-1]).any(0)][: table.shape[1]]
-    head = np.maximum.accumulate(np.where(fresh, np.arange(len(fresh)), 0))
-    later = table[0] > table[0][head]
-    part = np.where(later, -1 - table[0] % parts, table[2] % parts)
-    rows = np.lexsort((table[1] & POSITION, table[0], part))
+    if (np.diff(table[0]) < 0).any():
+        table = table[:, np.argsort(table[0], kind="stable")]
+    entry = mix(table[2].view(np.uint64) << np.uint64(16) ^ mix(table[3].view(np.uint64)))
+    order = np.argsort(entry, kind="stable")
+    fresh = np.r_[True, np.diff(entry[order]) != 0][: len(order)]
+    first = table[0, order[np.maximum.accumulate(np.where(fresh, np.arange(len(fresh)), 0))]]
+    part = table[2] % parts
+    later = order[table[0, order] > first]
+    part[later] = -1 - table[0, later] % parts
+    rows = np.argsort(part.astype(np.int16) if parts < 1 << 15 else part, kind="stable")
     table, part = table[:, rows], part[rows]
     edges = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True]) if len(part) else np.zeros(1, np.int64)
     bodies = []
@@ -173,7 +179,7 @@ def open_suffixes(match: int, parts: int):
                 rest = covered(len(data), before, match, half) | covered(len(data), after, match, 0, match - TRIGGER - half)
                 at = np.flatnonzero(rest & ~covered(len(data), done, match))
                 if len(at):
-                    suffix = window_hashes(data, match)[at]
+                    suffix = RangeHashes(data).at(at, match)
                     found.append(np.stack([np.full(len(at), key), at, (suffix >> np.uint64(16)).astype(np.int64), (suffix & np.uint64(0xFFFF)).astype(np.int64)]))
             yield packed(np.concatenate(found, 1), parts)
 

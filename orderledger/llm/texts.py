@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 18  # small enough for a processor's cache
 
 
 def share_code(df: DataFrame) -> DataFrame:
