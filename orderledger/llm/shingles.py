@@ -26,6 +26,8 @@ from orderledger.llm.texts import chunks, map_texts, share_code
 from orderledger.sources.storage import materialize
 
 MOST_COMMON = 100_000
+FEW = 50
+BLOCK = 512
 SET_BASE = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -135,6 +137,25 @@ def alike(percent: int):
     return run
 
 
+def meet(percent: int):
+    """A task function that looks for one link from each asking set to the sets of a block."""
+    def run(asking: pa.Table, held: pa.Table) -> pa.Table:
+        found: list[tuple[int, int]] = []
+        if len(asking) and len(held):
+            sets = [np.frombuffer(x.as_buffer(), np.int64) for x in held["hashes"]]
+            sizes, hashes, members = np.array([len(x) for x in sets]), np.concatenate(sets), held["id"].to_numpy()
+            owner = np.repeat(np.arange(len(sets)), sizes)
+            for key, packed in zip(asking["id"].to_pylist(), asking["hashes"], strict=True):
+                own = np.sort(np.frombuffer(packed.as_buffer(), np.int64))
+                hit = own[np.minimum(np.searchsorted(own, hashes), len(own) - 1)] == hashes
+                shared = np.bincount(owner[hit], minlength=len(sets))
+                linked = np.flatnonzero(100 * shared >= percent * (len(own) + sizes - shared))
+                found += [(key, int(members[i])) for i in linked[:1]]
+        return pa.table({name: pa.array([x[i] for x in found], pa.int64()) for i, name in enumerate("ab")})
+
+    return run
+
+
 def join_similar_texts(df: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """Link texts whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -173,12 +194,22 @@ def join_similar_texts(df: DataFrame, key: str = "doc_id", text: str = "text", p
         x, y = (whole_sets.select(F.col("id").alias(i), F.col("hashes").alias(h)) for i, h in (("a", "x"), ("b", "y")))
         return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(alike(percent), "a long, b long")
 
-    # Groups: each text is tried with the one that most often stands before it among those with the same shingle.
-    before = F.lag("id").over(Window.partitionBy("shingle").orderBy("id"))
-    neighbours = rows.select("id", "n", before.alias("b")).where("b is not null").groupBy("id", "n", "b").agg(F.count("*").alias("times"))
-    tried = neighbours.where(F.col("times") >= least_shared(F.col("n"))).groupBy("id").agg(F.max_by("b", F.struct("times", "b")).alias("b"))
-    first = materialize(linked(tried.withColumnRenamed("id", "a")), "links")
-    grouped = materialize(rows.join(connected_components(first), "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component"), "groups")
+    # Groups: each text is tried with the one of another group that most often stands before it among those with
+    # the same shingle, in a new order each time, until this joins few more.
+    first, grouped, tries = None, rows.withColumn("group", F.col("id")), 0
+    while True:
+        order = Window.partitionBy("shingle").orderBy(F.xxhash64("id", F.lit(tries)))
+        near = grouped.select("id", "n", "group", F.lag("id").over(order).alias("b"), F.lag("group").over(order).alias("other"))
+        counts = near.where("group != other").groupBy("id", "n", "b").agg(F.count("*").alias("times"))
+        tried = counts.where(F.col("times") >= least_shared(F.col("n"))).groupBy("id").agg(F.max_by("b", F.struct("times", "b")).alias("b"))
+        new = materialize(linked(tried.withColumnRenamed("id", "a")), "links")
+        first = new if first is None else first.unionAll(new)
+        joined, tries = new.count(), tries + 1
+        if joined:
+            groups = connected_components(first)
+            grouped = materialize(rows.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component"), "groups")
+        if joined * FEW <= first.count():
+            break
 
     # The matrix, and the bound of each text with each other group that shares a shingle.
     matrix = grouped.groupBy("shingle", "group").agg(F.lit(1).alias("one")).select("shingle", F.col("group").alias("other"))
@@ -194,10 +225,14 @@ def join_similar_texts(df: DataFrame, key: str = "doc_id", text: str = "text", p
         return union - F.greatest(whole(n, percent) - spare(n), whole(other, percent) - spare(other)) - 1
 
     open_groups = bounds.where((low <= high) & (F.col("bound") >= F.least(needed(low), needed(high)))).select("id", "n", "other")
-    pairs = (open_groups.join(members.select(F.col("group").alias("other"), F.col("id").alias("b"), F.col("n").alias("m")), "other")
-             .where((F.col("m") >= whole(n, percent)) & (n >= whole(F.col("m"), percent)))
-             .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
-    links = first.unionAll(linked(pairs))
+    # A link to any member joins a whole group, so a text meets the members block by block, and one link is enough.
+    blocks = members.groupBy(F.col("group").alias("other")).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    opened = materialize(open_groups.join(blocks, "other"), "open")
+    asking = opened.select("other", "id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")).join(whole_sets, "id").toDF("id", "other", "block", "hashes")
+    held = members.select(F.col("group").alias("other"), "id").join(opened.select("other", "blocks").distinct(), "other")
+    held = held.select("other", "id", F.pmod(F.xxhash64("id"), "blocks").alias("block")).join(whole_sets, "id")
+    met = asking.groupBy("other", "block").cogroup(held.groupBy("other", "block")).applyInArrow(meet(percent), "a long, b long")
+    links = first.unionAll(met)
     found = connected_components(links).select("id", "component")
     of_set = sets.join(found, "id", "left").select("set", F.coalesce("component", "id").alias("component_id"))
     return size.join(of_set, "set", "left").select(
