@@ -15,7 +15,7 @@ import numpy as np
 BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 SHINGLE_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
-KEPT_POWERS = 1 << 22
+KEPT_POWERS = 1 << 19
 WHITESPACE = np.zeros(256, bool)
 WHITESPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)

@@ -63,7 +63,7 @@ class LanguageModel:
         return out.tobytes()
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
-        self.memo = self.memo or Memo(self.token_scores, 500_000)
+        self.memo = self.memo or Memo(self.token_scores, 200_000)
         names, scores = [], []
         for text in texts:
             rows = np.frombuffer(b"".join(map(self.memo.__getitem__, (text or "").split())), np.float32)

@@ -40,8 +40,8 @@ class PieceModel:
         self.byte_values = {i: b for b, i in self.bytes.items()}
         self.hidden = {i for i in ids if source.is_control(i)}
         self.longest = max(map(len, self.ids), default=1)
-        self.neighbours = Memo(lambda pair: self.merged("".join(pair)) == [p for p in pair if p], 1_000_000)
-        self.chunks = Memo(lambda chunk: np.fromiter(self.stream(chunk), "<u4").tobytes(), 400_000)
+        self.neighbours = Memo(lambda pair: self.merged("".join(pair)) == [p for p in pair if p], 300_000)
+        self.chunks = Memo(lambda chunk: np.fromiter(self.stream(chunk), "<u4").tobytes(), 150_000)
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbouring pieces, the best score first, until no merge is left."""

@@ -28,7 +28,7 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.parts = Memo(self.encode_part, 400_000)
+        self.parts = Memo(self.encode_part, 150_000)
 
     def encode_part(self, part: str) -> bytes:
         return np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
