@@ -29,7 +29,8 @@ def feed_decimal(col, dtype: str = MONEY) -> Column:
 def stock_to_base(amount, currency, rate, base: str = BASE_CURRENCY) -> Column:
     """Stock-report rule: a NULL or zero rate counts as 1; NULL or base currency is not converted."""
     a, cur = _c(amount), _c(currency)
-    r = F.coalesce(F.nullif(_c(rate), F.lit(0)), F.lit(1))
+    one = F.lit(1).cast("decimal(16,8)")  # a wider type would cost the product its last decimal
+    r = F.coalesce(F.nullif(_c(rate), F.lit(0)), one)
     return F.when(cur.isNull() | (cur == base), a).otherwise(a * r).cast(BASE_MONEY)
 
 

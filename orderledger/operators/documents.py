@@ -157,6 +157,13 @@ def cancelled_orders(transitions: DataFrame) -> DataFrame:
     )
 
 
+def lowest_order(rows: DataFrame) -> DataFrame:
+    """One row per ``id``: that of the lowest sale order, where several orders share a name."""
+    others = [c for c in rows.columns if c not in ("id", "sale_order_id")]
+    lowest = rows.groupBy("id").agg(F.min(F.struct("sale_order_id", *others)).alias("_row"))
+    return lowest.select("id", "_row.*")
+
+
 def return_moves(cancelled: DataFrame, sale_order: DataFrame, stock_move: DataFrame,
                  purchase_order: DataFrame) -> DataFrame:
     """A done reverse move for each done forward move of each cancelled order.
@@ -183,7 +190,7 @@ def return_moves(cancelled: DataFrame, sale_order: DataFrame, stock_move: DataFr
     )
     cols = ["id", "picking_id", "picking_code", "sale_line_id", "purchase_line_id", "quantity",
             "sale_order_id", "cancel_date"]
-    forward = deliveries.select(*cols).unionByName(receipts.select(*cols)).dropDuplicates(["id"])
+    forward = lowest_order(deliveries.select(*cols).unionByName(receipts.select(*cols)))
     returned_sales = done.where(F.col("picking_code") == "incoming").select("sale_line_id").where(
         F.col("sale_line_id").isNotNull()).distinct()
     returned_purchases = done.where(F.col("picking_code") == "outgoing").select("purchase_line_id").where(
@@ -230,7 +237,7 @@ def credit_notes(cancelled: DataFrame, sale_order: DataFrame, invoice: DataFrame
         "origin",
     )
     cols = ["id", "type", "number", "amount_total", "sale_order_id", "cancel_date"]
-    both = customer.select(*cols).unionByName(vendor.select(*cols)).dropDuplicates(["id"])
+    both = lowest_order(customer.select(*cols).unionByName(vendor.select(*cols)))
     return both.select(
         F.col("id").alias("invoice_id"), "sale_order_id",
         F.when(F.col("type") == "out_invoice", F.lit("out_refund")).otherwise(F.lit("in_refund")).alias("refund_type"),

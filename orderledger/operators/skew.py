@@ -30,7 +30,7 @@ def heavy_keys(df: DataFrame, key: str | list[str], max_hot: int = HOT_KEYS, min
     """Up to ``max_hot`` non-NULL keys of ``df`` holding at least ``min_rows`` rows each.
 
     The ``limit`` bounds how many keys take the broadcast path; it drops no
-    result rows.
+    result rows. Ties are broken by key, so every evaluation picks the same keys.
     """
     if min_rows is None:
         min_rows = int(df.sparkSession.conf.get(MIN_ROWS_SETTING, str(HOT_MIN_ROWS)))
@@ -39,7 +39,7 @@ def heavy_keys(df: DataFrame, key: str | list[str], max_hot: int = HOT_KEYS, min
     for k in keys:
         present = present & F.col(k).isNotNull()
     counts = df.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") >= min_rows).orderBy(F.col("_rows").desc()).limit(max_hot).select(*keys)
+    return counts.where(F.col("_rows") >= min_rows).orderBy(F.col("_rows").desc(), *keys).limit(max_hot).select(*keys)
 
 
 def skew_split_join(large: DataFrame, dim: DataFrame, key: str | list[str], how: str = "inner",

@@ -43,6 +43,5 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, memory: str = "8g
     spark.sparkContext.setLogLevel("ERROR")
     if not spark.conf.get("spark.checkpoint.dir", None):
         folder = os.environ.get("ORDERLEDGER_CHECKPOINT_DIR") or tempfile.mkdtemp(prefix="orderledger-")
-        spark.conf.set("spark.checkpoint.dir", folder)
         spark.sparkContext.setCheckpointDir(folder)
     return spark

@@ -20,9 +20,9 @@ def data_dir(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=4, memory="4g")
-    if session.conf.get("spark.checkpoint.dir", None) is None:
+    if session.conf.get("spark.checkpoint.dir", None) is None and not session.sparkContext.getCheckpointDir():
         folder = tempfile.mkdtemp(prefix="orderledger-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
+        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
