@@ -43,12 +43,11 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """
     ends = share_code(links).select(F.col(a).cast("long").alias("high"), F.col(b).cast("long").alias("low"))
     edges = materialize(ends.where("high != low").mapInArrow(local_forests, "high long, low long").distinct(), "links")
-    before = None
     while True:
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()
-        if state == before or not state[0]:
+        # Done when every node points at one other only, and none at a node that points further.
+        uses = edges.select("high", F.lit(1).alias("points"), F.lit(0).alias("held")).unionAll(edges.select("low", F.lit(0), F.lit(1)))
+        if not uses.groupBy("high").agg(F.sum("points").alias("points"), F.max("held").alias("held")).where("points + held > 1 and points > 0").count():
             return edges.select(F.col("high").alias("id"), F.col("low").alias("component"))
-        before = state
         both = edges.unionAll(edges.select("low", "high"))
         nearest = both.groupBy("high").agg(F.min("low").alias("least")).select("high", F.least("high", "least").alias("least"))
         larger = both.where("low > high").join(nearest, "high").select(F.col("low").alias("high"), F.col("least").alias("low")).distinct()

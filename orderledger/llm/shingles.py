@@ -5,10 +5,11 @@ Hash order is the same random order for all texts. Two sets that are alike
 enough must share several of their first shingles in that order, so only these
 are compared at first, and texts that share too few with all others drop out.
 
-The rest are put into groups of similar texts. The matrix holds which shingles
-occur in which group. How many of a text's first shingles a group holds bounds
-how many any member can share, so a text is compared with the members of those
-groups only whose bound reaches what the threshold asks for.
+The rest are put into groups of similar texts, by comparing each with a few that
+are typical of those around it. The matrix holds which shingles occur in which
+group. How many of a text's first shingles a group holds bounds how many any
+member can share, so a text is compared with the members of those groups only
+whose bound reaches what the threshold asks for.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderledger.llm.components import connected_components
@@ -26,8 +27,9 @@ from orderledger.llm.texts import chunks, map_texts, share_code
 from orderledger.sources.storage import materialize
 
 MOST_COMMON = 100_000
+SIMILAR = 50  # the least similarity, in percent, with a typical text that puts a text into its group
 FEW = 50
-BLOCK = 512
+BLOCK, ASKING = 512, 4096
 SET_BASE = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -124,33 +126,38 @@ def rarest_shingles(percent: int, common: np.ndarray):
 
 
 def alike(percent: int):
-    """A task function that keeps the pairs whose sets are alike enough."""
+    """A task function that keeps the pairs of similar sets, and tells which of them are linked."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
+            similar, linked = [], []
             for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
                 x, y = np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64)
-                shared = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
-                linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
+                union = len(np.unique(np.concatenate([x, y])))
+                shared = len(x) + len(y) - union
+                linked.append(100 * shared >= percent * union)
+                similar.append(linked[-1] or 100 * shared >= SIMILAR * union)
+            columns = [batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "linked"]).filter(pa.array(similar, pa.bool_()))
 
     return run
 
 
 def meet(percent: int):
-    """A task function that looks for one link from each asking set to the sets of a block."""
+    """A task function that looks for a link from each asking set to each other component in a block of sets."""
     def run(asking: pa.Table, held: pa.Table) -> pa.Table:
         found: list[tuple[int, int]] = []
         if len(asking) and len(held):
             sets = [np.frombuffer(x.as_buffer(), np.int64) for x in held["hashes"]]
-            sizes, hashes, members = np.array([len(x) for x in sets]), np.concatenate(sets), held["id"].to_numpy()
-            owner = np.repeat(np.arange(len(sets)), sizes)
-            for key, packed in zip(asking["id"].to_pylist(), asking["hashes"], strict=True):
-                own = np.sort(np.frombuffer(packed.as_buffer(), np.int64))
-                hit = own[np.minimum(np.searchsorted(own, hashes), len(own) - 1)] == hashes
-                shared = np.bincount(owner[hit], minlength=len(sets))
-                linked = np.flatnonzero(100 * shared >= percent * (len(own) + sizes - shared))
-                found += [(key, int(members[i])) for i in linked[:1]]
+            sizes, hashes, members, components = np.array([len(x) for x in sets]), np.concatenate(sets), held["id"].to_numpy(), held["component"].to_numpy()
+            order = np.argsort(hashes, kind="stable")
+            hashes, owner = hashes[order], np.repeat(np.arange(len(sets)), sizes)[order]
+            for key, component, packed in zip(asking["id"].to_pylist(), asking["component"].to_pylist(), asking["hashes"], strict=True):
+                own = np.frombuffer(packed.as_buffer(), np.int64)
+                begin, end = np.searchsorted(hashes, own), np.searchsorted(hashes, own, "right")
+                at = np.arange((end - begin).sum()) + np.repeat(end - np.cumsum(end - begin), end - begin)
+                shared = np.bincount(owner[at], minlength=len(sets))
+                linked = np.flatnonzero((100 * shared >= percent * (len(own) + sizes - shared)) & (components != component))
+                found += [(key, int(members[linked[i]])) for i in np.unique(components[linked], return_index=True)[1]]
         return pa.table({name: pa.array([x[i] for x in found], pa.int64()) for i, name in enumerate("ab")})
 
     return run
@@ -188,50 +195,69 @@ def join_similar_texts(df: DataFrame, key: str = "doc_id", text: str = "text", p
     rare = whole_sets.mapInArrow(rarest_shingles(percent, common), "shingle long, set long").repartition("shingle").sortWithinPartitions("shingle", "set")
     again = materialize(rare.mapInArrow(repeated, "shingle long, set long").withColumnRenamed("set", "id"), "shingles")
     able = again.groupBy("id").agg(F.count("*").alias("found")).join(sets, "id").where(F.col("found") >= least_shared(F.col("n")))
-    rows = materialize(again.join(able.select("id", "n"), "id"), "shingles")
+    compared = F.col("n") - whole(F.col("n"), percent) + spare(F.col("n"))
+    rows = materialize(again.join(able.select("id", "n", (F.col("found") / compared).alias("typical")), "id"), "shingles")
 
-    def linked(pairs: DataFrame) -> DataFrame:
+    def compare(pairs: DataFrame) -> DataFrame:
         x, y = (whole_sets.select(F.col("id").alias(i), F.col("hashes").alias(h)) for i, h in (("a", "x"), ("b", "y")))
-        return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(alike(percent), "a long, b long")
+        return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(alike(percent), "a long, b long, linked boolean")
 
-    # Groups: each text is tried with the one of another group that most often stands before it among those with
-    # the same shingle, in a new order each time, until this joins few more.
-    first, grouped, tries = None, rows.withColumn("group", F.col("id")), 0
+    # Each text is tried with the one that most often leads the texts with the same shingle: the one that shares most of
+    # its shingles with others, with ties in a new order each time, until this links few more.
+    first, similar, placed, total, tries = None, None, rows.withColumn("component", F.col("id")), 0, 0
     while True:
-        order = Window.partitionBy("shingle").orderBy(F.xxhash64("id", F.lit(tries)))
-        near = grouped.select("id", "n", "group", F.lag("id").over(order).alias("b"), F.lag("group").over(order).alias("other"))
-        counts = near.where("group != other").groupBy("id", "n", "b").agg(F.count("*").alias("times"))
+        leader = F.max_by(F.struct("id", "component"), F.struct("typical" if tries % 2 == 0 else F.lit(0.0), F.xxhash64("id", F.lit(tries)))).alias("leader")
+        near = placed.join(placed.groupBy("shingle").agg(leader), "shingle").where(F.col("component") != F.col("leader.component"))
+        counts = near.groupBy("id", "n", F.col("leader.id").alias("b")).agg(F.count("*").alias("times"))
         tried = counts.where(F.col("times") >= least_shared(F.col("n"))).groupBy("id").agg(F.max_by("b", F.struct("times", "b")).alias("b"))
-        new = materialize(linked(tried.withColumnRenamed("id", "a")), "links")
-        first = new if first is None else first.unionAll(new)
-        joined, tries = new.count(), tries + 1
-        if joined:
-            groups = connected_components(first)
-            grouped = materialize(rows.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component"), "groups")
-        if joined * FEW <= first.count():
+        new = materialize(compare(tried.withColumnRenamed("id", "a")), "links")
+        similar = new.select("a", "b") if similar is None else similar.unionAll(new.select("a", "b"))
+        links = new.where("linked").select("a", "b")
+        joined, tries = links.count(), tries + 1
+        total += joined
+        if joined or first is None:
+            components = connected_components(links if first is None else first.unionAll(links))
+            first = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
+            placed = materialize(rows.join(components, "id", "left").withColumn("component", F.coalesce("component", "id")), "components")
+        if joined * FEW <= total:
             break
 
+    # Groups hold whole components, and texts that are similar but not linked.
+    groups = connected_components(first.unionAll(similar)).withColumnRenamed("component", "group")
+    grouped = materialize(placed.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id")), "groups")
+
     # The matrix, and the bound of each text with each other group that shares a shingle.
     matrix = grouped.groupBy("shingle", "group").agg(F.lit(1).alias("one")).select("shingle", F.col("group").alias("other"))
-    members = grouped.select("group", "id", "n").distinct()
+    members = materialize(grouped.select("group", "id", "n", "component").distinct(), "members")
     sizes = members.groupBy(F.col("group").alias("other")).agg(F.min("n").alias("low"), F.max("n").alias("high"))
     several = matrix.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1").select("shingle")
     bounds = (grouped.join(several, "shingle").join(matrix, "shingle").where(F.col("group") != F.col("other"))
-              .groupBy("id", "n", "other").agg(F.count("*").alias("bound")).join(sizes, "other"))
+              .groupBy("id", "n", "component", "other").agg(F.count("*").alias("bound")).join(sizes, "other"))
     n, low, high = F.col("n"), F.greatest("low", whole(F.col("n"), percent)), F.least("high", F.floor(F.col("n") * 100 / percent))
 
     def needed(other: Column) -> Column:
         union = F.ceil((n + other) * percent / (100 + percent))
         return union - F.greatest(whole(n, percent) - spare(n), whole(other, percent) - spare(other)) - 1
 
-    open_groups = bounds.where((low <= high) & (F.col("bound") >= F.least(needed(low), needed(high)))).select("id", "n", "other")
-    # A link to any member joins a whole group, so a text meets the members block by block, and one link is enough.
-    blocks = members.groupBy(F.col("group").alias("other")).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    opened = materialize(open_groups.join(blocks, "other"), "open")
-    asking = opened.select("other", "id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")).join(whole_sets, "id").toDF("id", "other", "block", "hashes")
-    held = members.select(F.col("group").alias("other"), "id").join(opened.select("other", "blocks").distinct(), "other")
-    held = held.select("other", "id", F.pmod(F.xxhash64("id"), "blocks").alias("block")).join(whole_sets, "id")
-    met = asking.groupBy("other", "block").cogroup(held.groupBy("other", "block")).applyInArrow(meet(percent), "a long, b long")
+    open_groups = bounds.where((low <= high) & (F.col("bound") >= F.least(needed(low), needed(high)))).select("id", "component", "other")
+    # In its own group a text need not ask if it is in the largest component: the other end of such a link asks.
+    parts = members.groupBy("group", "component").agg(F.count("*").alias("texts"))
+    largest = parts.groupBy("group").agg(F.max_by("component", F.struct("texts", "component")).alias("largest"), F.sum("texts").alias("texts"))
+    inside = members.join(largest, "group").where("component != largest").select("id", "component", F.col("group").alias("other"))
+    opened = materialize(open_groups.unionAll(inside), "open")
+    # Texts meet the members block by block, in parts of bounded size on both sides.
+    tables = opened.groupBy("other").agg(F.ceil(F.count("*") / ASKING).alias("parts")).join(
+        largest.select(F.col("group").alias("other"), F.ceil(F.col("texts") / BLOCK).alias("blocks")), "other")
+
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+    meeting = ["other", "block", "part"]
+    asking = opened.join(tables, "other").select("other", "id", "component", F.pmod(F.xxhash64("id"), "parts").alias("part"), every("blocks").alias("block"))
+    held = members.withColumnRenamed("group", "other").join(tables, "other").select(
+        "other", "id", "component", F.pmod(F.xxhash64("id"), "blocks").alias("block"), every("parts").alias("part"))
+    asking, held = (x.join(whole_sets, "id").select(*meeting, "id", "component", "hashes").toDF(*meeting, "id", "component", "hashes") for x in (asking, held))
+    met = asking.groupBy(*meeting).cogroup(held.groupBy(*meeting)).applyInArrow(meet(percent), "a long, b long")
     links = first.unionAll(met)
     found = connected_components(links).select("id", "component")
     of_set = sets.join(found, "id", "left").select("set", F.coalesce("component", "id").alias("component_id"))
