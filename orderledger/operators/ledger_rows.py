@@ -5,10 +5,9 @@ The sync's decisions become new ``sale_order``, ``purchase_order``,
 lines nested as the ledger stores them, so the reports read imported orders
 like any other. Every id is derived from the shop keys (see ``ids``):
 
-* sub-key 0 of an order is its coupon line, 1..499 its lines (receipts use
-  the line position), 500 + position its delivery moves, 999 the customer
-  invoice and the delivery picking, and the supplier rank its purchase,
-  receipt picking and bill;
+* sub-key 0 of an order is its coupon line, 1 and up are its lines; purchases
+  use the supplier's rank. Moves, pickings and invoices keep those of selling
+  and those of buying apart;
 * reversals use their own kinds with the sub-key of what they reverse.
 
 Generated documents follow fixed rules: everything is booked in the base
@@ -28,8 +27,6 @@ from orderledger.operators.documents import COUPON_LINE, product_tax
 from orderledger.sources.tables import SCHEMAS
 
 GROUP, RETURN_MOVE, REFUND, REFUND_LINE, MOVE_LINE, RETURN_PICKING = 13, 14, 15, 16, 17, 18
-INVOICE_SUB = 999
-DELIVERY_OFFSET = 500
 COMPANY = 1
 
 
@@ -115,11 +112,11 @@ def delivery_move_rows(lines: DataFrame, sale_orders: DataFrame) -> DataFrame:
         F.col("partner_id").alias("picking_partner_id"), F.col("send_date").alias("scheduled_date"),
     )
     moves = lines.join(so, ["backend_id", "order_no"]).withColumn(
-        "id", ids.derived_id(ids.MOVE, "backend_id", _key(F.col("pos") + DELIVERY_OFFSET))
+        "id", ids.derived_id(ids.MOVE, "backend_id", _key(ids.selling("pos")))
     )
     return _shape(moves.select(
         "id", F.lit(COMPANY).alias("company_id"),
-        ids.derived_id(ids.PICKING, "backend_id", _key(INVOICE_SUB)).alias("picking_id"),
+        ids.derived_id(ids.PICKING, "backend_id", _key(ids.selling(0))).alias("picking_id"),
         F.lit("outgoing").alias("picking_code"), "picking_partner_id", F.lit("done").alias("picking_state"),
         "scheduled_date", ids.derived_id(GROUP, "backend_id", _key(0)).alias("group_id"),
         F.col("sale_order_id").alias("group_sale_id"), "product_id",
@@ -130,10 +127,10 @@ def delivery_move_rows(lines: DataFrame, sale_orders: DataFrame) -> DataFrame:
 
 def receipt_move_rows(purchases: DataFrame) -> DataFrame:
     """One done receipt move per purchase line, one picking per purchase, on the planned date."""
-    moves = purchases.withColumn("id", ids.derived_id(ids.MOVE, "backend_id", _key("pos")))
+    moves = purchases.withColumn("id", ids.derived_id(ids.MOVE, "backend_id", _key(ids.buying("pos"))))
     return _shape(moves.select(
         "id", F.lit(COMPANY).alias("company_id"),
-        ids.derived_id(ids.PICKING, "backend_id", _key("supplier_rank")).alias("picking_id"),
+        ids.derived_id(ids.PICKING, "backend_id", _key(ids.buying("supplier_rank"))).alias("picking_id"),
         F.lit("incoming").alias("picking_code"), F.col("supplier_id").alias("picking_partner_id"),
         F.lit("done").alias("picking_state"), F.col("date_planned").alias("scheduled_date"),
         ids.derived_id(GROUP, "backend_id", _key("supplier_rank")).alias("group_id"), "product_id",
@@ -171,7 +168,7 @@ def customer_invoice_rows(lines: DataFrame, coupons: DataFrame, sale_orders: Dat
     structs = taxed.select(
         "backend_id", "order_no", "origin", "partner_id", "date_invoice", "pos", "price_total",
         F.struct(
-            ids.derived_id(ids.INVOICE_LINE, "backend_id", _key(F.col("pos") + DELIVERY_OFFSET)).alias("id"),
+            ids.derived_id(ids.INVOICE_LINE, "backend_id", _key(ids.selling("pos"))).alias("id"),
             "product_id", F.lit(None).cast("long").alias("purchase_line_id"),
             F.array(ids.derived_id(ids.SALE_LINE, "backend_id", _key("pos"))).alias("sale_line_ids"),
             F.lit("JPY").alias("currency"), "price_unit", "price_subtotal", "price_total",
@@ -179,7 +176,7 @@ def customer_invoice_rows(lines: DataFrame, coupons: DataFrame, sale_orders: Dat
     )
     inv = _invoices(structs, ["backend_id", "order_no", "origin", "partner_id", "date_invoice"])
     return _shape(inv.select(
-        ids.derived_id(ids.INVOICE, "backend_id", _key(INVOICE_SUB)).alias("id"), F.lit(COMPANY).alias("company_id"),
+        ids.derived_id(ids.INVOICE, "backend_id", _key(ids.selling(0))).alias("id"), F.lit(COMPANY).alias("company_id"),
         "partner_id", F.lit("out_invoice").alias("type"), F.lit("open").alias("state"),
         F.concat(F.lit("SINV/"), F.col("backend_id").cast("string"), F.lit("/"), F.col("order_no").cast("string"))
         .alias("number"),
@@ -195,7 +192,7 @@ def bill_rows(purchases: DataFrame, product: DataFrame) -> DataFrame:
         "backend_id", "order_no", "supplier_rank", "supplier_id", "purchase_name",
         F.to_date("date_planned").alias("date_invoice"), "pos", "price_total",
         F.struct(
-            ids.derived_id(ids.INVOICE_LINE, "backend_id", _key("pos")).alias("id"), "product_id",
+            ids.derived_id(ids.INVOICE_LINE, "backend_id", _key(ids.buying("pos"))).alias("id"), "product_id",
             ids.derived_id(ids.PURCHASE_LINE, "backend_id", _key("pos")).alias("purchase_line_id"),
             F.array().cast("array<bigint>").alias("sale_line_ids"), F.lit("JPY").alias("currency"),
             "price_unit", "price_subtotal", "price_total",
@@ -203,7 +200,7 @@ def bill_rows(purchases: DataFrame, product: DataFrame) -> DataFrame:
     )
     inv = _invoices(structs, ["backend_id", "order_no", "supplier_rank", "supplier_id", "purchase_name", "date_invoice"])
     return _shape(inv.select(
-        ids.derived_id(ids.INVOICE, "backend_id", _key("supplier_rank")).alias("id"), F.lit(COMPANY).alias("company_id"),
+        ids.derived_id(ids.INVOICE, "backend_id", _key(ids.buying("supplier_rank"))).alias("id"), F.lit(COMPANY).alias("company_id"),
         F.col("supplier_id").alias("partner_id"), F.lit("in_invoice").alias("type"), F.lit("open").alias("state"),
         F.concat(F.lit("SBILL/"), F.col("backend_id").cast("string"), F.lit("/"), F.col("order_no").cast("string"),
                  F.lit("-"), F.col("supplier_rank").cast("string")).alias("number"),

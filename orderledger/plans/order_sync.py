@@ -27,7 +27,6 @@ from orderledger.operators.imports import ledger_orders, missing_dependencies, o
 from orderledger.operators.ledger import done_qty_of_move, purchase_lines
 from orderledger.operators.mapping import flatten_order_lines, map_orders, rejected_orders
 from orderledger.operators.ledger_rows import (
-    DELIVERY_OFFSET, INVOICE_SUB,
     bill_rows, customer_invoice_rows, delivery_move_rows, purchase_order_rows, receipt_move_rows, refund_rows,
     return_move_rows, sale_order_rows, with_cancellations,
 )
@@ -121,13 +120,13 @@ def cancel_cascade(batch: OrderBatch, t: Tables) -> DataFrame:
                                ["backend_id", "order_no"])
     deliveries = shipped.select(
         "backend_id", "order_no", "sale_order_id", F.lit("delivery").alias("document"),
-        ids.derived_id(ids.MOVE, "backend_id", ids.sub_key("order_no", F.col("pos") + DELIVERY_OFFSET)).alias(
+        ids.derived_id(ids.MOVE, "backend_id", ids.sub_key("order_no", ids.selling("pos"))).alias(
             "source_id"),
         F.lit("return").alias("reversal"), F.col("quantity").cast(SUM_MONEY).alias("quantity"),
         F.lit(None).cast(SUM_MONEY).alias("amount"), F.col("cancel_date").alias("reversal_date"),
     ).unionByName(delivered.select(
         "backend_id", "order_no", "sale_order_id", F.lit("invoice").alias("document"),
-        ids.derived_id(ids.INVOICE, "backend_id", ids.sub_key("order_no", INVOICE_SUB)).alias("source_id"),
+        ids.derived_id(ids.INVOICE, "backend_id", ids.sub_key("order_no", ids.selling(0))).alias("source_id"),
         F.lit("out_refund").alias("reversal"), F.lit(None).cast(SUM_MONEY).alias("quantity"),
         F.col("invoice_subtotal").alias("amount"), F.col("cancel_date").alias("reversal_date"),
     ))
@@ -138,12 +137,12 @@ def cancel_cascade(batch: OrderBatch, t: Tables) -> DataFrame:
     )
     receipts = bought.select(
         "backend_id", "order_no", "sale_order_id", F.lit("receipt").alias("document"),
-        ids.derived_id(ids.MOVE, "backend_id", ids.sub_key("order_no", "pos")).alias("source_id"),
+        ids.derived_id(ids.MOVE, "backend_id", ids.sub_key("order_no", ids.buying("pos"))).alias("source_id"),
         F.lit("return").alias("reversal"), F.col("quantity").cast(SUM_MONEY).alias("quantity"),
         F.lit(None).cast(SUM_MONEY).alias("amount"), F.col("cancel_date").alias("reversal_date"),
     ).unionByName(per_purchase.select(
         "backend_id", "order_no", "sale_order_id", F.lit("bill").alias("document"),
-        ids.derived_id(ids.INVOICE, "backend_id", ids.sub_key("order_no", "supplier_rank")).alias("source_id"),
+        ids.derived_id(ids.INVOICE, "backend_id", ids.sub_key("order_no", ids.buying("supplier_rank"))).alias("source_id"),
         F.lit("in_refund").alias("reversal"), F.lit(None).cast(SUM_MONEY).alias("quantity"), "amount",
         F.col("cancel_date").alias("reversal_date"),
     ))
