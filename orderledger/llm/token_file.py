@@ -7,8 +7,9 @@ last followed the same two ids, the one that last followed the same single id,
 and the frequencies of all ids so far. How often the first two were right, at
 their present confidence, sets the weight of each in the coder's range.
 
-The blocks of a segment advance side by side, one id at a time, so every step
-is a few array operations over all blocks.
+A block is cut into runs of consecutive ids, which share the block's model and
+have a range coder each. All runs of a segment advance side by side, one id at
+a time, so every step is a few array operations over all runs.
 """
 
 from __future__ import annotations
@@ -28,37 +29,45 @@ from orderledger.llm.tokens import text_encoder
 from orderledger.sources.storage import materialize
 
 BLOCK = 8192
+RUN = 256
+PREFIXES = 1 + 16 + 16**2 + 16**3
 SEGMENT_CHARS = 12 << 20
 CONTEXTS = 1 << 12
 TOP, BOTTOM, FULL = 1 << 24, 1 << 16, (1 << 32) - 1
+STEP = 24
+MOST = BOTTOM - 2 * STEP * BLOCK // RUN  # larger frequencies are halved; all runs of a block may add to them in one step
 HEAD = struct.Struct("<4sII")
 MAGIC = b"IDS1"
 
 
 class RangeCoder:
-    """One range coder for each block, all advanced together; decodes if it is given the blocks' bytes."""
+    """One range coder for each run, all advanced together; decodes if it is given the runs' bytes and their sizes."""
 
-    def __init__(self, blocks: int, source: list[bytes] | None = None):
-        self.low, self.range = np.zeros(blocks, np.int64), np.full(blocks, FULL, np.int64)
+    def __init__(self, runs: int, source: bytes | None = None, sizes: np.ndarray | None = None):
+        self.low, self.range = np.zeros(runs, np.int64), np.full(runs, FULL, np.int64)
         self.lanes: list[np.ndarray] = []
         self.out: list[np.ndarray] = []
         self.source = None
         if source is not None:
-            sizes = np.array([len(b) for b in source])
-            self.at = np.cumsum(sizes) - sizes
-            self.source = np.frombuffer(b"".join(source) + bytes(8), np.uint8).astype(np.int64)
+            self.at = np.cumsum(sizes, dtype=np.int64) - sizes
+            self.source = np.frombuffer(source + bytes(8), np.uint8).astype(np.int64)
             self.code = sum(self.source[self.at + i] << (24 - 8 * i) for i in range(4))
             self.at += 4
 
-    def symbol(self, lanes: np.ndarray, counts: np.ndarray, value: np.ndarray | None) -> np.ndarray:
-        """Write ``value``, or read it, for some lanes, each with its own frequencies."""
-        upto, rows = counts.cumsum(1, dtype=np.int64), np.arange(len(lanes))
+    def symbol(self, lanes: np.ndarray, table: np.ndarray, at: tuple[np.ndarray, ...], value: np.ndarray | None) -> np.ndarray:
+        """Write ``value``, or read it, for some runs by the frequencies ``table[at]``, and count it there."""
+        counts = table[at]
+        upto, rows = counts.cumsum(1, dtype=np.int32), np.arange(len(lanes))
         low, width = self.low[lanes], self.range[lanes] // upto[:, -1]
         if value is None:
             target = np.minimum((self.code[lanes] - low & FULL) // width, upto[:, -1] - 1)
             value = (upto <= target[:, None]).sum(1)
         own = counts[rows, value].astype(np.int64)
         low, width = low + (upto[rows, value] - own) * width, width * own
+        table[(*at, value)] += STEP
+        if (large := upto[:, -1] > MOST).any():
+            places = tuple(x[large] for x in at)
+            table[places] = (table[places] + 1) // 2
         low &= FULL
         while True:
             settled = (low ^ (low + width)) < TOP
@@ -79,51 +88,42 @@ class RangeCoder:
         self.low[lanes], self.range[lanes] = low, width
         return value
 
-    def finish(self) -> list[bytes]:
+    def finish(self) -> tuple[bytes, np.ndarray]:
+        """The bytes of all runs, one run after another, and how many each has."""
         every = np.arange(len(self.low))
         for shift in (24, 16, 8, 0):
             self.lanes.append(every)
             self.out.append((self.low >> shift & 255).astype(np.uint8))
         lanes, out = np.concatenate(self.lanes), np.concatenate(self.out)
-        out, edges = out[np.argsort(lanes, kind="stable")], np.cumsum(np.bincount(lanes, minlength=len(every)))
-        return [part.tobytes() for part in np.split(out, edges[:-1])]
-
-
-def learn(counts: np.ndarray, at: tuple[np.ndarray, ...], value: np.ndarray, step: int) -> None:
-    """Count ``value``; a row that grows too large for the coder is halved."""
-    counts[(*at, value)] += step
-    rows = counts[at]
-    if (large := rows.sum(1, dtype=np.int64) > BOTTOM - 2 * step).any():
-        counts[tuple(x[large] for x in at)] = (rows[large] + 1) // 2
+        return out[np.argsort(lanes, kind="stable")].tobytes(), np.bincount(lanes, minlength=len(every))
 
 
 def run_model(coder: RangeCoder, n: int, ids: np.ndarray | None) -> np.ndarray:
-    """Code ``n`` ids dealt into blocks: those of ``ids``, or those the coder reads."""
-    blocks = -(-n // BLOCK)
-    out = np.zeros((blocks, BLOCK), np.int64)
+    """Code ``n`` ids dealt into runs: those of ``ids``, or those the coder reads."""
+    runs, blocks = -(-n // RUN), -(-n // BLOCK)
+    out = np.zeros((runs, RUN), np.int64)
     if ids is not None:
         out.ravel()[:n] = ids
     kinds = np.ones((blocks, 16, 3), np.uint16)
-    high, low = np.ones((blocks, 256), np.uint16), np.ones((blocks, 256, 256), np.uint16)
-    guesses, trust = np.zeros((2, blocks, CONTEXTS), np.int64), np.zeros((2, blocks, CONTEXTS), np.int64)
-    one = two = np.zeros(blocks, np.int64)
-    for t in range(min(n, BLOCK)):
-        active = np.arange(blocks - (n - (blocks - 1) * BLOCK <= t))  # only the last block can be shorter
-        one, two = one[: len(active)], two[: len(active)]
-        places = [(0, active, (one * 40503 >> 3) % CONTEXTS), (1, active, ((one * 40503 ^ two * 60493) >> 2) % CONTEXTS)]
+    digits = np.ones((blocks, PREFIXES, 16), np.uint16)  # of ids in base 16, by the digits before
+    guesses, trust = np.zeros((2, blocks, CONTEXTS), np.uint16), np.zeros((2, blocks, CONTEXTS), np.uint8)
+    one = two = np.zeros(runs, np.int64)
+    for t in range(min(n, RUN)):
+        active = np.arange(runs - (n - (runs - 1) * RUN <= t))  # only the last run can be shorter
+        one, two, block = one[: len(active)], two[: len(active)], active // (BLOCK // RUN)
+        places = [(0, block, (one * 40503 >> 3) % CONTEXTS), (1, block, ((one * 40503 ^ two * 60493) >> 2) % CONTEXTS)]
         single, double = guesses[places[0]], guesses[places[1]]
         context = trust[places[1]] * 4 + trust[places[0]]
         known = None if ids is None else out[active, t]
         kind = None if known is None else np.where(known == double, 0, np.where(known == single, 1, 2))
-        kind = coder.symbol(active, kinds[active, context], kind)
-        learn(kinds, (active, context), kind, 24)
+        kind = coder.symbol(active, kinds, (block, context), kind)
         value = np.where(kind == 0, double, single)
         if len(new := np.flatnonzero(kind == 2)):
-            first = coder.symbol(new, high[new], None if known is None else known[new] >> 8)
-            last = coder.symbol(new, low[new, first], None if known is None else known[new] & 255)
-            learn(high, (new,), first, 24)
-            learn(low, (new, first), last, 24)
-            value[new] = first << 8 | last
+            prefix = np.zeros(len(new), np.int64)
+            for shift in (12, 8, 4, 0):
+                digit = coder.symbol(new, digits, (block[new], prefix), None if known is None else known[new] >> shift & 15)
+                prefix = prefix * 16 + digit + 1
+            value[new] = prefix - PREFIXES
         out[active, t] = value
         for place, guess in zip(places, (single, double), strict=True):
             trust[place] = np.where(guess == value, np.minimum(trust[place] + 1, 3), 0)
@@ -133,16 +133,16 @@ def run_model(coder: RangeCoder, n: int, ids: np.ndarray | None) -> np.ndarray:
 
 
 def write_segment(ids: np.ndarray) -> bytes:
-    """Ids below 65,536 as a header, the length and checksum of each block, and the blocks."""
+    """Ids below 65,536 as a header, the checksum of each block, the length of each run, and the runs."""
     if len(ids) and ids.max() > 0xFFFF:
         raise ValueError("ids must be below 65,536")
-    coder = RangeCoder(-(-len(ids) // BLOCK))
-    if len(ids):
-        run_model(coder, len(ids), ids)
-    bodies = coder.finish() if len(ids) else []
+    if not len(ids):
+        return HEAD.pack(MAGIC, 0, BLOCK)
+    coder = RangeCoder(-(-len(ids) // RUN))
+    run_model(coder, len(ids), ids)
+    body, sizes = coder.finish()
     sums = [crc32(ids[i : i + BLOCK].astype("<u4").tobytes()) for i in range(0, len(ids), BLOCK)]
-    index = np.array([[len(b) for b in bodies], sums], "<u4").tobytes()
-    return HEAD.pack(MAGIC, len(ids), BLOCK) + index + b"".join(bodies)
+    return HEAD.pack(MAGIC, len(ids), BLOCK) + np.array(sums, "<u4").tobytes() + sizes.astype("<u2").tobytes() + body
 
 
 def read_segment(segment: bytes) -> np.ndarray:
@@ -150,12 +150,12 @@ def read_segment(segment: bytes) -> np.ndarray:
     magic, n, block = HEAD.unpack_from(segment)
     if magic != MAGIC or block != BLOCK:
         raise ValueError("not a segment of token ids")
-    blocks = -(-n // BLOCK)
-    if not blocks:
+    if not n:
         return np.zeros(0, "<u4")
-    sizes, sums = np.frombuffer(segment, "<u4", 2 * blocks, HEAD.size).reshape(2, blocks)
-    ends = HEAD.size + 8 * blocks + np.cumsum(sizes, dtype=np.int64)
-    ids = run_model(RangeCoder(blocks, [segment[e - s : e] for e, s in zip(ends.tolist(), sizes.tolist(), strict=True)]), n, None).astype("<u4")
+    blocks, runs = -(-n // BLOCK), -(-n // RUN)
+    sums = np.frombuffer(segment, "<u4", blocks, HEAD.size)
+    sizes = np.frombuffer(segment, "<u2", runs, HEAD.size + sums.nbytes)
+    ids = run_model(RangeCoder(runs, segment[HEAD.size + sums.nbytes + sizes.nbytes :], sizes), n, None).astype("<u4")
     for i, expected in enumerate(sums.tolist()):
         if crc32(ids[i * BLOCK : (i + 1) * BLOCK].tobytes()) != expected:
             raise ValueError(f"block {i} is damaged")
