@@ -31,6 +31,7 @@ from orderledger.operators.ledger_rows import (
     return_move_rows, sale_order_rows, with_cancellations,
 )
 from orderledger.operators.moves import supplier_prices
+from orderledger.plans.shop_sync import apply_product_sync, apply_supplier_sync, sync_products, sync_suppliers
 from orderledger.sources.storage import new_folder, write_parquet
 from orderledger.sources.tables import Tables
 
@@ -77,15 +78,15 @@ def new_supplier_prices(lines: DataFrame, product: DataFrame, partner: DataFrame
     )
 
 
-def cancel_cascade(batch: OrderBatch, t: Tables) -> DataFrame:
+def cancel_cascade(batch: OrderBatch, t: Tables, invoices: DataFrame) -> DataFrame:
     """Reversals of cancelled orders: returns of done moves and refunds of opened documents.
 
     Orders cancelled since the snapshot reverse their ledger documents.
     Orders that arrive already cancelled are first fulfilled (delivery,
     receipts, invoice and bills as for any new order) and each of those new
-    documents is reversed in full. Columns: ``backend_id, order_no,
-    sale_order_id, document, source_id, reversal, quantity, amount,
-    reversal_date``.
+    documents is reversed in full, refunds by the total of the new invoice or
+    bill in ``invoices``. Columns: ``backend_id, order_no, sale_order_id,
+    document, source_id, reversal, quantity, amount, reversal_date``.
     """
     cancelled = cancelled_orders(batch.transitions)
     keys = cancelled.select("backend_id", "order_no", "sale_order_id")
@@ -124,29 +125,28 @@ def cancel_cascade(batch: OrderBatch, t: Tables) -> DataFrame:
             "source_id"),
         F.lit("return").alias("reversal"), F.col("quantity").cast(SUM_MONEY).alias("quantity"),
         F.lit(None).cast(SUM_MONEY).alias("amount"), F.col("cancel_date").alias("reversal_date"),
-    ).unionByName(delivered.select(
-        "backend_id", "order_no", "sale_order_id", F.lit("invoice").alias("document"),
-        ids.derived_id(ids.INVOICE, "backend_id", ids.sub_key("order_no", ids.selling(0))).alias("source_id"),
-        F.lit("out_refund").alias("reversal"), F.lit(None).cast(SUM_MONEY).alias("quantity"),
-        F.col("invoice_subtotal").alias("amount"), F.col("cancel_date").alias("reversal_date"),
-    ))
+    )
     bought = batch.purchases.join(delivered.select("backend_id", "order_no", "sale_order_id", "cancel_date"),
                                   ["backend_id", "order_no"])
-    per_purchase = bought.groupBy("backend_id", "order_no", "sale_order_id", "supplier_rank", "cancel_date").agg(
-        F.sum(F.col("quantity") * F.col("price_unit")).cast(SUM_MONEY).alias("amount"),
-    )
     receipts = bought.select(
         "backend_id", "order_no", "sale_order_id", F.lit("receipt").alias("document"),
         ids.derived_id(ids.MOVE, "backend_id", ids.sub_key("order_no", ids.buying("pos"))).alias("source_id"),
         F.lit("return").alias("reversal"), F.col("quantity").cast(SUM_MONEY).alias("quantity"),
         F.lit(None).cast(SUM_MONEY).alias("amount"), F.col("cancel_date").alias("reversal_date"),
-    ).unionByName(per_purchase.select(
+    )
+    refunded = delivered.select(
+        "backend_id", "order_no", "sale_order_id", F.lit("invoice").alias("document"),
+        ids.derived_id(ids.INVOICE, "backend_id", ids.sub_key("order_no", ids.selling(0))).alias("source_id"),
+        F.lit("out_refund").alias("reversal"), F.col("cancel_date").alias("reversal_date"),
+    ).unionByName(bought.select(
         "backend_id", "order_no", "sale_order_id", F.lit("bill").alias("document"),
         ids.derived_id(ids.INVOICE, "backend_id", ids.sub_key("order_no", ids.buying("supplier_rank"))).alias("source_id"),
-        F.lit("in_refund").alias("reversal"), F.lit(None).cast(SUM_MONEY).alias("quantity"), "amount",
-        F.col("cancel_date").alias("reversal_date"),
-    ))
-    return ledger.select(*out_cols).unionByName(deliveries.select(*out_cols)).unionByName(receipts.select(*out_cols))
+        F.lit("in_refund").alias("reversal"), F.col("cancel_date").alias("reversal_date"),
+    ).distinct()).join(
+        invoices.select(F.col("id").alias("source_id"), F.col("amount_total").cast(SUM_MONEY).alias("amount")), "source_id",
+    ).withColumn("quantity", F.lit(None).cast(SUM_MONEY))
+    return (ledger.select(*out_cols).unionByName(deliveries.select(*out_cols)).unionByName(receipts.select(*out_cols))
+            .unionByName(refunded.select(*out_cols)))
 
 
 @dataclass
@@ -197,35 +197,65 @@ def reversal_dates(reversals: DataFrame, kind: str) -> DataFrame:
     return rows.select(F.col("source_id").alias("invoice_id"), F.to_date("reversal_date").alias("refund_date"))
 
 
-def sync_orders(t: Tables, tz: str = SHOP_TZ, base: str | None = None) -> tuple[str, DataFrame]:
+def load_dependencies(dependencies: DataFrame, t: Tables, tz: str = SHOP_TZ) -> tuple[DataFrame, DataFrame]:
+    """The partners and products of the ledger with the missing suppliers and items that have landed.
+
+    ``dependencies`` is the result of ``missing_dependencies``. Cursors do not
+    hold these records back: an item may have landed long before its first order.
+    """
+    def landed(feed: DataFrame, entity: str, key: str) -> DataFrame:
+        wanted = dependencies.where(F.col("entity") == entity).select("backend_id", F.col("external_id").alias(key))
+        return feed.join(wanted, ["backend_id", key], "left_semi")
+
+    suppliers = sync_suppliers(landed(t.shop_supplier_feed, "supplier", "torihikisaki_id"), t.partner)
+    partner = apply_supplier_sync(suppliers, t.partner)[0]
+    from_start = t.shop_backend.withColumn("products_fetched_at", F.lit(None).cast("timestamp_ntz"))
+    items = sync_products(landed(t.shop_item_feed, "product", "item_id"), t.product, from_start, partner, tz)
+    return partner, apply_product_sync(items, t.product, partner, tz)[0]
+
+
+def sync_orders(t: Tables, tz: str = SHOP_TZ, base: str | None = None,
+                retry: DataFrame | None = None) -> tuple[str, DataFrame]:
     """Import orders changed since each shop's order cursor and write every resulting table.
 
-    Writes, in order: dependencies to load, new sale orders and lines, coupon
-    lines, purchases, receipts and bills, deliveries and invoices, reversals,
-    rejects, and last the order cursor. Returns the folder and a per-order
-    summary read back from it.
+    Missing suppliers and items of these orders are loaded first, so that their
+    lines find a product. An order that cannot be imported all the same is
+    listed in the table ``rejects``; given as ``retry`` to the next run, it is
+    tried again whatever the cursor says.
+
+    Writes, in order: dependencies, partners and products with them, new sale
+    orders and lines, coupon lines, purchases, receipts and bills, deliveries
+    and invoices, reversals, rejects, a per-order summary, and last the order
+    cursor. Returns the folder and the summary read back from it, where orders
+    not imported are ``rejected`` and have no id.
     """
     spark = t.spark
     feed = changed_since(t.shop_order_feed, t.shop_backend, tz, cursor_col="orders_fetched_at")
+    if retry is not None:
+        again = retry.where(F.col("entity") == "order").select(
+            "backend_id", F.col("external_id").cast("long").alias("order_no")).distinct()
+        key = ["backend_id", "order_no"]
+        feed = feed.join(again, key, "left_anti").unionByName(t.shop_order_feed.join(again, key, "left_semi"))
     folder = new_folder(spark, "sync_orders", base)
 
     def out(name: str, df: DataFrame) -> DataFrame:
         return write_parquet(df, f"{folder}/{name}")
 
+    dependencies = out("dependencies", missing_dependencies(feed, t.shop_item_feed, t.product, t.partner))
+    partner, product = load_dependencies(dependencies, t, tz)
+    t = t.replaced(partner=out("ledger/partner", partner), product=out("ledger/product", product))
     batch = plan_orders(feed, t, tz, store=out)
-
-    out("dependencies", missing_dependencies(feed, t.shop_item_feed, t.product, t.partner))
     batch.coupons = out("coupon_line", batch.coupons)
     batch.purchases = out("purchase_plan", batch.purchases)
     docs = import_documents(feed, batch, t, tz)
     out("delivery", docs.delivered)
-    out("ledger/sale_order", docs.sale_orders)
+    new_orders = out("ledger/sale_order", docs.sale_orders)
     out("ledger/purchase_order", docs.purchase_orders)
     new_moves = out("ledger/stock_move", docs.moves)
     new_invoices = out("ledger/invoice", docs.invoices)
     accepted = batch.lines.where(~F.col("rejected"))
     purchases = docs.purchases
-    reversals = out("reversal", cancel_cascade(batch, t))
+    reversals = out("reversal", cancel_cascade(batch, t, new_invoices))
     out("ledger/stock_move_returns", return_move_rows(
         t.stock_move.unionByName(new_moves), reversal_dates(reversals, "return")))
     out("ledger/invoice_refunds", refund_rows(
@@ -233,16 +263,23 @@ def sync_orders(t: Tables, tz: str = SHOP_TZ, base: str | None = None) -> tuple[
     out("ledger/sale_order_cancellations", with_cancellations(t.sale_order, batch.transitions).join(
         cancelled_orders(batch.transitions).select(F.col("sale_order_id").alias("id")), "id", "left_semi"))
     out("supplier_price", new_supplier_prices(accepted, t.product, t.partner))
-    out("rejects", rejected_orders(batch.lines))
-    out("cursor", advance_cursor(t.shop_backend, t.shop_item_feed.where(F.lit(False)), t.shop_order_feed).where(
-        F.col("entity") == "orders"))
+    unknown = rejected_orders(batch.lines.join(batch.inserted, ["backend_id", "order_no"], "left_semi"))
+    empty = batch.inserted.join(batch.lines, ["backend_id", "order_no"], "left_anti").join(
+        new_orders.select("backend_id", F.col("external_id").cast("long").alias("order_no")), ["backend_id", "order_no"], "left_anti")
+    rejects = out("rejects", unknown.unionByName(empty.select(
+        "backend_id", F.lit("order").alias("entity"), F.col("order_no").cast("string").alias("external_id"),
+        F.lit("no_details").alias("reason"))))
 
     lines_per_order = accepted.groupBy("backend_id", "order_no").agg(F.count(F.lit(1)).alias("lines"))
     purchases_per_order = purchases.groupBy("backend_id", "order_no").agg(
         F.count_distinct("purchase_id").alias("purchases"))
     reversals_per_order = reversals.groupBy("backend_id", "order_no").agg(F.count(F.lit(1)).alias("reversals"))
+    left_out = rejects.select("backend_id", F.col("external_id").cast("long").alias("order_no"), F.lit(True).alias("left_out"))
+    transition = F.when(F.col("left_out"), F.lit("rejected")).otherwise(F.col("transition"))
     summary = (
-        batch.transitions.join(lines_per_order, ["backend_id", "order_no"], "left")
+        batch.transitions.join(left_out, ["backend_id", "order_no"], "left")
+        .withColumn("transition", transition)
+        .join(lines_per_order, ["backend_id", "order_no"], "left")
         .join(purchases_per_order, ["backend_id", "order_no"], "left")
         .join(reversals_per_order, ["backend_id", "order_no"], "left")
         .select(
@@ -255,7 +292,10 @@ def sync_orders(t: Tables, tz: str = SHOP_TZ, base: str | None = None) -> tuple[
             F.coalesce("reversals", F.lit(0)).alias("reversals"),
         )
     )
-    return folder, out("summary", summary)
+    written = out("summary", summary)
+    out("cursor", advance_cursor(t.shop_backend, t.shop_item_feed.where(F.lit(False)), t.shop_order_feed).where(
+        F.col("entity") == "orders"))
+    return folder, written
 
 
 # Jobs over the tables under one folder -------------------------------------------------
@@ -328,7 +368,7 @@ def run_credit_notes(spark: SparkSession, root: str) -> DataFrame:
 
 def run_cancel_cascade(spark: SparkSession, root: str) -> DataFrame:
     t, b = _batch(spark, root)
-    return cancel_cascade(b, t)
+    return cancel_cascade(b, t, import_documents(t.shop_order_feed, b, t).invoices)
 
 
 def run_new_supplier_prices(spark: SparkSession, root: str) -> DataFrame:

@@ -143,6 +143,14 @@ class Tables:
         self._cache[name] = df
         return self
 
+    def replaced(self, **tables: DataFrame) -> "Tables":
+        """A copy that uses the given tables; this object stays as it is."""
+        copy = Tables(self.spark, self.root, self.suffix)
+        copy._cache.update(self._cache)
+        for name, df in tables.items():
+            copy.override(name, df)
+        return copy
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)

@@ -87,6 +87,9 @@ def test_feed_to_reports_round_trip(spark, tmp_path):
 
     first = folder_with("v0", polls, {})
     out1, _ = sync_orders(first, base=str(tmp_path / "work"))
+    totals = {r.id: r.amount_total for r in spark.read.parquet(f"{out1}/ledger/invoice").collect()}
+    refunds = [r for r in spark.read.parquet(f"{out1}/reversal").collect() if r.amount is not None]
+    assert sorted(r.document for r in refunds) == ["bill", "invoice"] and all(r.amount == totals[r.source_id] for r in refunds)
     second = folder_with("v1", polls + later, apply(first, out1))
     out2, summary = sync_orders(second, base=str(tmp_path / "work"))
     assert {r.order_no: r.transition for r in summary.collect()} == {
@@ -134,6 +137,36 @@ def test_feed_to_reports_round_trip(spark, tmp_path):
     assert (check[100].feed_qty, check[100].shipped_qty, check[100].received_qty) == (d(3), d(3), d(3))
 
 
+def test_order_waits_for_its_item(spark, tmp_path):
+    fixed = base_tables(spark)
+    fixed["shop_backend"][0]["orders_fetched_at"] = dt.datetime(2024, 3, 1)
+    t = Tables(spark, "")
+    for name, rows in fixed.items():
+        t.override(name, table(spark, name, rows))
+    for name in LEDGER:
+        t.override(name, spark.createDataFrame([], SCHEMAS[name]))
+    landed = [order(400, "2024-03-02 00:00:00", [(9, 1, 300, 100)]), order(500, "2024-03-02 00:00:00", [])]
+    for row in landed:
+        row["regist_date"] = "2024-03-01 12:00:00"
+    landed[1]["order_details"] = None
+    t.override("shop_order_feed", table(spark, "shop_order_feed", landed))
+    out, summary = sync_orders(t, base=str(tmp_path))
+    assert {(r.order_no, r.transition, r.sale_order_id) for r in summary.collect()} == {
+        (400, "rejected", None), (500, "rejected", None)}
+    rejects = spark.read.parquet(f"{out}/rejects")
+
+    item = dict(item_id=9, item_cd="N9", item_name="New", teika="300", shire_price="100", torihikisaki_id=8, backend_id=1,
+                regist_date="2024-01-01 09:00:00", fetched_at=utc("2024-03-20 00:00:00"))
+    supplier = dict(torihikisaki_id=8, torihikisaki_cd="S8", torihikisaki_name="Mill", backend_id=1, fetched_at=utc("2024-03-20 00:00:00"))
+    fixed["shop_backend"][0]["orders_fetched_at"] = dt.datetime(2024, 3, 19)
+    later = t.replaced(
+        shop_item_feed=table(spark, "shop_item_feed", [item]), shop_supplier_feed=table(spark, "shop_supplier_feed", [supplier]),
+        shop_backend=table(spark, "shop_backend", fixed["shop_backend"]))
+    found = {r.order_no: r for r in sync_orders(later, base=str(tmp_path), retry=rejects)[1].collect()}
+    assert (found[400].transition, found[400].lines, found[400].purchases) == ("insert", 1, 1)
+    assert found[500].transition == "rejected"
+
+
 def test_sync_from_landed_pages(spark, tmp_path):
     import json
 
