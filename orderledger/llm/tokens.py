@@ -3,6 +3,8 @@
 Byte-level tokenizers cut a text before every space that a visible character
 follows, and never merge across such a cut. So a text's ids are those of its
 words joined, and each distinct word needs the tokenizer only once per worker.
+Tokens that the file adds to its vocabulary, such as an end-of-text mark, are
+found before any such cut, so a text is cut at them first.
 """
 
 from __future__ import annotations
@@ -20,15 +22,19 @@ CUTS = re.compile(r"(?= \S)")
 
 
 class TextEncoder:
-    """Ids of texts by a ``tokenizers`` file, without special tokens."""
+    """Ids of texts by a ``tokenizers`` file, with no special tokens but those that a text itself holds."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.parts = Memo(self.encode_part, 150_000)
+        added = list(self.tokenizer.get_added_tokens_decoder().values())
+        names = sorted((re.escape(t.content) for t in added), key=len, reverse=True)
+        self.added = re.compile(f"({'|'.join(names)})") if names else None
+        # Some tokens depend on the characters beside them, so texts with one can't be cut there.
+        self.whole = any(t.lstrip or t.rstrip or t.single_word or t.normalized for t in added)
 
     def encode_part(self, part: str) -> bytes:
         return np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
@@ -37,6 +43,13 @@ class TextEncoder:
         """The ids of a text as little-endian unsigned 32-bit integers; none for a null or empty text."""
         if not text:
             return b""
+        if not self.added or not self.added.search(text):
+            return self.encode_words(text)
+        if self.whole:
+            return self.encode_part(text)
+        return b"".join(self.parts[p] if i % 2 else self.encode_words(p) for i, p in enumerate(self.added.split(text)) if p)
+
+    def encode_words(self, text: str) -> bytes:
         if SPACE_RUN.search(text):
             return b"".join(map(self.parts.__getitem__, CUTS.split(text)))
         first, *rest = text.split(" ")
