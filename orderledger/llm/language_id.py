@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderledger.llm.texts import Memo, bounded_sample, map_texts, share_code
+from orderledger.llm.texts import Memo, map_texts, share_code
 
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 LONGEST_GRAM = 5
@@ -99,22 +99,30 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fit_language_model(
     labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
-    most_documents: int = 8_000, most_terms: int = 200_000, least_count: int = 3,
+    most_documents: int = 8_000, most_terms: int = 200_000, least_count: int = 3, least_documents: int = 2_000,
 ) -> LanguageModel:
     """Learn from labelled texts; rows without a text or a language are left out.
 
-    At most about ``most_documents`` rows are read, and the ``most_terms`` most
-    frequent words and n-grams kept, so the model has a fixed size bound. With
+    About ``most_documents`` rows are read, and more of a language that would
+    have fewer than ``least_documents`` among them: as many, or all it has. The
+    ``most_terms`` words and n-grams kept are those that make up most of their
+    languages' texts, so a rare language has its terms like a common one. With
     no labelled row the model knows no language and predicts ``und``.
     """
-    usable = labelled.where(F.col(f"`{text}`").isNotNull() & F.col(f"`{lang}`").isNotNull())
-    sample = bounded_sample(share_code(usable), key, most_documents).select(
-        F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").cast("string").alias("lang"))
+    usable = share_code(labelled).select(
+        F.xxhash64(F.col(f"`{key}`")).alias("key"), F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").cast("string").alias("lang")).dropna(subset=["text", "lang"])
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("n"), F.sum(F.length("text")).alias("chars")).collect()
+    total, shares = sum(r["n"] for r in sizes), []
+    for r in sizes:
+        share = min(1.0, max(most_documents / total, least_documents / r["n"]))
+        shares.append((r["lang"], share, 10**14 // max(1, int(r["chars"] * share))))
+    known = F.broadcast(labelled.sparkSession.createDataFrame(shares, "lang string, share double, weight bigint"))
+    sample = usable.join(known, "lang").where(F.pmod("key", F.lit(1_000_003)) < F.col("share") * 1_000_003).select("text", "lang")
     counts = sample.mapInArrow(count_terms, "lang string, is_word boolean, term string, n bigint")
-    by_lang = counts.groupBy("is_word", "term", "lang").agg(F.sum("n").alias("n"))
+    by_lang = counts.groupBy("is_word", "term", "lang").agg(F.sum("n").alias("n")).join(known, "lang")
     terms = by_lang.groupBy("is_word", "term").agg(
-        F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
-    rows = terms.where(F.col("total") >= least_count).orderBy(F.desc("total"), "term", "is_word").limit(most_terms).collect()
+        F.sum("n").alias("total"), F.sum(F.col("n") * F.col("weight")).alias("part"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
+    rows = terms.where(F.col("total") >= least_count).orderBy(F.desc("part"), "term", "is_word").limit(most_terms).collect()
     languages = sorted({name for row in rows for name in row["by_lang"]})
     tables: dict[bool, dict[str, np.ndarray]] = {True: {}, False: {}}
     for kind, table in tables.items():
