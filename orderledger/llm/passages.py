@@ -216,14 +216,14 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", match
     end inside a character), ``n_removed`` and ``n_spans`` (maximal removed
     runs). Texts are taken as UTF-8; matches never cross texts and are judged
     on the input, so what is removed does not depend on any order of work. Null
-    and short texts lose nothing; rows with the same key are one another's equals and do not
-    count as earlier.
+    and short texts lose nothing, nor do rows with a null key, which count as earlier than none;
+    rows with the same key are one another's equals and do not count as earlier.
     """
     share_code(df)
     ids = F.col(f"`{key}`").cast("long").alias("id")
     total = df.agg(F.sum(F.octet_length(F.col(f"`{text}`")))).first()[0] or 0
     parts, fields = max(64, total // PART_BYTES), "part long, n long, body binary"
-    bodies = df.select(ids, F.col(f"`{text}`").alias("text"))
+    bodies = df.select(ids, F.col(f"`{text}`").alias("text")).where("id is not null")
 
     def matched(rows: DataFrame) -> DataFrame:
         return rows.groupBy("part").applyInArrow(match_entries, "id long, position int, state int")
