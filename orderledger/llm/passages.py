@@ -186,8 +186,14 @@ def open_suffixes(match: int, parts: int):
     return run
 
 
-def cut(match: int):
-    """A task function that removes the repeated bytes of each text."""
+def whole_characters(body: bytes, gone: np.ndarray) -> np.ndarray:
+    """``gone``, and the other bytes of each character that lost one."""
+    starts = np.flatnonzero(np.frombuffer(body, np.uint8) & 0xC0 != 0x80)
+    return np.repeat(np.logical_or.reduceat(gone, starts), np.diff(starts, append=len(body)))
+
+
+def cut(match: int, characters: bool = False):
+    """A task function that removes the repeated bytes of each text, or the characters that hold any."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed, runs = [], [], []
@@ -199,6 +205,8 @@ def cut(match: int):
                 np.add.at(steps, np.flatnonzero(windows), 1)
                 np.add.at(steps, np.flatnonzero(windows) + match, -1)
                 gone = steps.cumsum()[:-1] > 0
+                if characters and gone.any():
+                    gone = whole_characters(body, gone)
                 kept.append(np.frombuffer(body, np.uint8)[~gone].tobytes())
                 removed.append(int(gone.sum()))
                 runs.append(int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()))
@@ -209,11 +217,11 @@ def cut(match: int):
     return run
 
 
-def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", match: int = 50) -> DataFrame:
+def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", match: int = 50, characters: bool = False) -> DataFrame:
     """Find the bytes of each text covered by ``match`` bytes that also start in a text with a smaller key.
 
     Returns the columns of ``df`` with ``kept`` (the remaining bytes, which may
-    end inside a character), ``n_removed`` and ``n_spans`` (maximal removed
+    end inside a character, unless ``characters`` asks to remove whole ones), ``n_removed`` and ``n_spans`` (maximal removed
     runs). Texts are taken as UTF-8; matches never cross texts and are judged
     on the input, so what is removed does not depend on any order of work. Null
     and short texts lose nothing, nor do rows with a null key, which count as earlier than none;
@@ -239,4 +247,4 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", match
     marks = found.select("id", "repeats").join(single, "id", "left").withColumnRenamed("id", "_id")
     whole = df.join(marks, F.col(f"`{key}`") == F.col("_id"), "left").select(*[F.col(f"`{c}`") for c in others], F.col(f"`{text}`").alias("text"), "repeats", "single")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in whole.schema.fields[:-2])
-    return whole.mapInArrow(cut(match), f"{columns}, kept binary, n_removed long, n_spans long")
+    return whole.mapInArrow(cut(match, characters), f"{columns}, kept binary, n_removed long, n_spans long")
