@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderledger.llm.alignment import compare_tokenizers
 from orderledger.llm.language_id import fit_language_model, identify_language
 from orderledger.llm.packing import count_tokens, pack
 from orderledger.llm.passages import remove_repeats
 from orderledger.llm.pieces import decode_pieces, encode_pieces
 from orderledger.llm.quality import fit_quality_model, score_quality
+from orderledger.llm.repeated_words import remove_repeated_words
 from orderledger.llm.shingles import join_similar_texts
 from orderledger.llm.texts import fold
 from orderledger.llm.token_file import read_token_file, write_token_file
@@ -97,3 +99,14 @@ def run_token_file(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's ids written to a compressed token file, and their place and CRC-32 read back from it."""
     segments = write_token_file(read(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return read_token_file(segments).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def run_tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in every document."""
+    return compare_tokenizers(read(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def run_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 35-word sequences that occur anywhere else."""
+    return remove_repeated_words(read(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
