@@ -244,17 +244,18 @@ def test_g8_order_life_cycle(spark):
 
 
 def test_skew_split_join_equals_plain_join(spark):
-    from orderledger.operators.skew import skew_split_join
+    from orderledger.operators.skew import heavy_keys, skew_split_join
 
     # One key holds most rows, some keys have no dimension row, some rows have a NULL key.
-    large = spark.createDataFrame(
-        [(i, 1 if i % 3 else (i % 7 or None)) for i in range(600)], "row long, k long"
-    )
-    dim = spark.createDataFrame([(k, f"name{k}") for k in (1, 2, 3, 5)], "k long, name string")
-    for how in ("inner", "left"):
-        split = skew_split_join(large, dim, "k", how, max_hot=2, min_rows=10)
-        plain = large.join(dim, "k", how)
-        assert sorted(map(str, split.collect())) == sorted(map(str, plain.collect()))
+    uneven = [(i, 1 if i % 3 else (i % 7 or None)) for i in range(600)]
+    tied = [(i, i % 50 if i % 9 else None) for i in range(4500)]
+    dim = spark.createDataFrame([(k, f"name{k}") for k in range(60) if k % 4], "k long, name string")
+    for rows, n_heavy in ((uneven, 7 - 1), (tied, 50)):
+        large = spark.createDataFrame(rows, "row long, k long")
+        assert heavy_keys(large, "k", 10).count() == n_heavy
+        for how in ("inner", "left"):
+            split = skew_split_join(large, dim, "k", how, min_rows=10)
+            assert sorted(map(str, split.collect())) == sorted(map(str, large.join(dim, "k", how).collect()))
 
 
 def test_display_numbers_round_half_up(spark):
