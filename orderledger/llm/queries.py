@@ -66,7 +66,7 @@ def run_top_k_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in padded batches of up to 65,536 tokens."""
-    return pack(count_tokens(read(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), ["doc_id"]))
+    return pack(materialize(count_tokens(read(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), ["doc_id"]), "token-counts"))
 
 
 def run_piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,7 @@ from orderledger.llm.texts import chunks, share_code
 from orderledger.sources.storage import materialize
 
 PREFIXES = (3, 6, 12)
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
 BLOCK_BYTES = 4 << 20
 KNOWN_PIECES = 1_000_000
 PIECES = "part long, n long, size long, body binary"

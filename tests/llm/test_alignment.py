@@ -9,7 +9,8 @@ from collections import Counter, defaultdict
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from orderledger.llm.alignment import byte_letters, compare_tokenizers
+from orderledger.llm.alignment import compare_tokenizers
+from orderledger.llm.tokens import byte_letters
 
 LEFT, RIGHT = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
 # Made-up texts with odd blanks, marks and characters.
