@@ -67,15 +67,18 @@ def changed_since(item_feed: DataFrame, backend: DataFrame, tz: str = SHOP_TZ,
     return rows.where(F.col("cutoff").isNull() | (latest >= F.col("cutoff"))).drop("cutoff")
 
 
-def bound_products(product: DataFrame) -> DataFrame:
-    """Products bound to shop items: lowest product id per ``(backend_id, item_id)``."""
-    firsts = (
-        product.where(F.col("feed_item_id").isNotNull() & F.col("backend_id").isNotNull())
-        .groupBy("backend_id", F.col("feed_item_id").alias("item_id"))
-        .agg(F.min("id").alias("product_id"))
-    )
-    return firsts.join(
-        product.select(F.col("id").alias("product_id"), "synced_at"), "product_id"
+def bound_products(product: DataFrame, bindings: DataFrame | None = None) -> DataFrame:
+    """Products bound to shop items: lowest product id per ``(backend_id, item_id)``, and when it was synced.
+
+    A product names one item itself; ``bindings`` adds items that share a product.
+    """
+    rows = product.select("backend_id", F.col("feed_item_id").alias("item_id"), F.col("id").alias("product_id"), "synced_at")
+    if bindings is not None:
+        rows = rows.unionByName(bindings)
+    return (
+        rows.where(F.col("item_id").isNotNull() & F.col("backend_id").isNotNull())
+        .groupBy("backend_id", "item_id")
+        .agg(F.min("product_id").alias("product_id"), F.min_by("synced_at", F.struct("product_id", -F.unix_micros(F.col("synced_at").cast("timestamp")))).alias("synced_at"))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderledger.functions.feedtime import SHOP_TZ, feed_time_to_utc, instant_to_ntz, is_absent, utc_instant
-from orderledger.operators.feed import eligible_orders
+from orderledger.operators.feed import bound_products, eligible_orders
 
 
 def _valid_id(c: str) -> F.Column:
@@ -14,7 +14,7 @@ def _valid_id(c: str) -> F.Column:
 
 
 def missing_dependencies(order_feed: DataFrame, item_feed: DataFrame, product: DataFrame,
-                         partner: DataFrame) -> DataFrame:
+                         partner: DataFrame, bindings: DataFrame | None = None) -> DataFrame:
     """Unbound items of eligible orders (level 1), then unbound suppliers of those items (level 2).
 
     Columns: ``level, entity, backend_id, external_id``.
@@ -25,8 +25,7 @@ def missing_dependencies(order_feed: DataFrame, item_feed: DataFrame, product: D
         .where(_valid_id("item_id"))
         .distinct()
         .join(
-            product.select("backend_id", F.col("feed_item_id").alias("item_id")),
-            ["backend_id", "item_id"], "left_anti",
+            bound_products(product, bindings), ["backend_id", "item_id"], "left_anti",
         )
     )
     suppliers = (

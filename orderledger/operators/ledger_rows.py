@@ -26,7 +26,7 @@ from orderledger.operators import ids
 from orderledger.operators.documents import COUPON_LINE, product_tax
 from orderledger.sources.tables import SCHEMAS
 
-GROUP, RETURN_MOVE, REFUND, REFUND_LINE, MOVE_LINE, RETURN_PICKING = 13, 14, 15, 16, 17, 18
+GROUP, RETURN_MOVE, REFUND, REFUND_LINE, MOVE_LINE, RETURN_PICKING, RETURN_LINE = 13, 14, 15, 16, 17, 18, 19
 COMPANY = 1
 
 
@@ -99,9 +99,9 @@ def purchase_order_rows(purchases: DataFrame, sale_orders: DataFrame) -> DataFra
     return _shape(orders, "purchase_order")
 
 
-def _done_lines(move_id: Column, qty: str = "quantity") -> Column:
+def _done_lines(move_id: Column, kind: int = MOVE_LINE) -> Column:
     return F.array(F.struct(
-        ids.child_id(MOVE_LINE, move_id).alias("id"), F.col(qty).alias("qty_done"), F.lit("done").alias("state"),
+        ids.child_id(kind, move_id).alias("id"), F.col("quantity").alias("qty_done"), F.lit("done").alias("state"),
     ))
 
 
@@ -222,7 +222,7 @@ def return_move_rows(moves: DataFrame, cancel_dates: DataFrame) -> DataFrame:
         "picking_partner_id", F.lit("done").alias("picking_state"), F.col("return_date").alias("scheduled_date"),
         "group_id", "group_sale_id", "product_id", "sale_line_id", "purchase_line_id", "quantity",
         F.lit("done").alias("state"),
-        _done_lines(ids.child_id(RETURN_MOVE, "id")).alias("move_lines"),
+        _done_lines(F.col("id"), RETURN_LINE).alias("move_lines"),
     ), "stock_move")
 
 

@@ -87,7 +87,7 @@ def latest_details(order_feed: DataFrame) -> DataFrame:
     )
 
 
-def flatten_order_lines(order_feed: DataFrame, product: DataFrame) -> DataFrame:
+def flatten_order_lines(order_feed: DataFrame, product: DataFrame, bindings: DataFrame | None = None) -> DataFrame:
     """One sale line per detail of each order's latest version, with its product.
 
     An order with any detail whose item has no product is rejected whole: all
@@ -98,7 +98,7 @@ def flatten_order_lines(order_feed: DataFrame, product: DataFrame) -> DataFrame:
     lines = latest_details(order_feed).select(
         "backend_id", "order_no", F.posexplode("order_details").alias("p", "d")
     ).withColumn("item_id", F.col("d.item_id"))
-    prods = bound_products(product).select("backend_id", "item_id", "product_id")
+    prods = bound_products(product, bindings).select("backend_id", "item_id", "product_id")
     # One item sells far more than the rest: split its rows off to a broadcast join.
     resolved = skew_split_join(lines, prods, ["backend_id", "item_id"], "left",
                                key_source=order_feed.select("backend_id", F.explode("order_details.item_id").alias("item_id")))

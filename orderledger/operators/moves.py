@@ -72,17 +72,17 @@ def related_moves(stock_move: DataFrame, seed: DataFrame) -> DataFrame:
     return stock_move.where(F.col("state") == "done").join(groups, "group_id", "left_semi")
 
 
-def done_quantity(stock_move: DataFrame) -> DataFrame:
+def done_quantity(stock_move: DataFrame, *cols: str) -> DataFrame:
     """Done quantity per move with a sale or purchase line and at least one done move line.
 
     Summed inside each move row from its nested move lines: no shuffle.
-    Columns: ``move_id, qty_done``.
+    Columns: ``move_id``, the chosen columns of the move, ``qty_done``.
     """
     return stock_move.where(
         (F.col("state") == "done")
         & (F.col("sale_line_id").isNotNull() | F.col("purchase_line_id").isNotNull())
         & has_done_line()
-    ).select(F.col("id").alias("move_id"), done_qty_of_move().alias("qty_done"))
+    ).select(F.col("id").alias("move_id"), *cols, done_qty_of_move().alias("qty_done"))
 
 
 def supplier_prices(product: DataFrame) -> DataFrame:

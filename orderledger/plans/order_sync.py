@@ -31,7 +31,7 @@ from orderledger.operators.ledger_rows import (
     return_move_rows, sale_order_rows, with_cancellations,
 )
 from orderledger.operators.moves import supplier_prices
-from orderledger.plans.shop_sync import apply_product_sync, apply_supplier_sync, sync_products, sync_suppliers
+from orderledger.plans.shop_sync import further_items, product_changes, replace_rows, supplier_changes, sync_products, sync_suppliers
 from orderledger.sources.storage import new_folder, write_parquet
 from orderledger.sources.tables import Tables
 
@@ -53,7 +53,7 @@ def plan_orders(order_feed: DataFrame, t: Tables, tz: str = SHOP_TZ,
     """Decisions for the landed order rows; ``store`` writes the shared inputs once and reads them back."""
     transitions = order_transitions(order_feed, t.sale_order, tz)
     headers = order_headers(order_feed, tz)
-    lines = flatten_order_lines(order_feed, t.product)
+    lines = flatten_order_lines(order_feed, t.product, t.bindings)
     if store is not None:
         transitions, headers, lines = (
             store("transitions", transitions), store("headers", headers), store("lines", lines)
@@ -197,8 +197,8 @@ def reversal_dates(reversals: DataFrame, kind: str) -> DataFrame:
     return rows.select(F.col("source_id").alias("invoice_id"), F.to_date("reversal_date").alias("refund_date"))
 
 
-def load_dependencies(dependencies: DataFrame, t: Tables, tz: str = SHOP_TZ) -> tuple[DataFrame, DataFrame]:
-    """The partners and products of the ledger with the missing suppliers and items that have landed.
+def load_dependencies(dependencies: DataFrame, t: Tables, store: Callable[[str, DataFrame], DataFrame], tz: str = SHOP_TZ) -> Tables:
+    """The ledger with the missing suppliers and items that have landed; only changed rows are written.
 
     ``dependencies`` is the result of ``missing_dependencies``. Cursors do not
     hold these records back: an item may have landed long before its first order.
@@ -208,10 +208,13 @@ def load_dependencies(dependencies: DataFrame, t: Tables, tz: str = SHOP_TZ) ->
         return feed.join(wanted, ["backend_id", key], "left_semi")
 
     suppliers = sync_suppliers(landed(t.shop_supplier_feed, "supplier", "torihikisaki_id"), t.partner)
-    partner = apply_supplier_sync(suppliers, t.partner)[0]
+    partner = replace_rows(t.partner, store("ledger/partner", supplier_changes(suppliers, t.partner)[0]))
     from_start = t.shop_backend.withColumn("products_fetched_at", F.lit(None).cast("timestamp_ntz"))
-    items = sync_products(landed(t.shop_item_feed, "product", "item_id"), t.product, from_start, partner, tz)
-    return partner, apply_product_sync(items, t.product, partner, tz)[0]
+    items = store("item_actions", sync_products(
+        landed(t.shop_item_feed, "product", "item_id"), t.product, from_start, partner, tz, t.bindings))
+    changed, bindings, _ = product_changes(items, t.product, partner, tz, t.route)
+    return t.replaced(partner=partner, product=replace_rows(t.product, store("ledger/product", changed)),
+                      bindings=t.bindings.unionByName(store("ledger/bindings", further_items(bindings))))
 
 
 def sync_orders(t: Tables, tz: str = SHOP_TZ, base: str | None = None,
@@ -223,7 +226,7 @@ def sync_orders(t: Tables, tz: str = SHOP_TZ, base: str | None = None,
     listed in the table ``rejects``; given as ``retry`` to the next run, it is
     tried again whatever the cursor says.
 
-    Writes, in order: dependencies, partners and products with them, new sale
+    Writes, in order: dependencies, the partners and products they change, new sale
     orders and lines, coupon lines, purchases, receipts and bills, deliveries
     and invoices, reversals, rejects, a per-order summary, and last the order
     cursor. Returns the folder and the summary read back from it, where orders
@@ -241,9 +244,8 @@ def sync_orders(t: Tables, tz: str = SHOP_TZ, base: str | None = None,
     def out(name: str, df: DataFrame) -> DataFrame:
         return write_parquet(df, f"{folder}/{name}")
 
-    dependencies = out("dependencies", missing_dependencies(feed, t.shop_item_feed, t.product, t.partner))
-    partner, product = load_dependencies(dependencies, t, tz)
-    t = t.replaced(partner=out("ledger/partner", partner), product=out("ledger/product", product))
+    dependencies = out("dependencies", missing_dependencies(feed, t.shop_item_feed, t.product, t.partner, t.bindings))
+    t = load_dependencies(dependencies, t, out, tz)
     batch = plan_orders(feed, t, tz, store=out)
     batch.coupons = out("coupon_line", batch.coupons)
     batch.purchases = out("purchase_plan", batch.purchases)

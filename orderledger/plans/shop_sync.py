@@ -76,8 +76,19 @@ def sync_suppliers(supplier_feed: DataFrame, partner: DataFrame) -> DataFrame:
     )
 
 
+def replace_rows(table: DataFrame, changed: DataFrame) -> DataFrame:
+    """``table`` with the rows of ``changed`` in place of those with the same id, and its new ones."""
+    return table.join(changed.select("id"), "id", "left_anti").select(*table.columns).unionByName(changed)
+
+
 def apply_supplier_sync(actions: DataFrame, partner: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """New partner snapshot, bindings of inserted partners, and rejects.
+    """New partner snapshot, bindings of inserted partners, and rejects."""
+    changed, bindings, rejects = supplier_changes(actions, partner)
+    return replace_rows(partner, changed), bindings, rejects
+
+
+def supplier_changes(actions: DataFrame, partner: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Changed and new partners, bindings of inserted partners, and rejects.
 
     Bound partners take the incoming ref and name and become suppliers that
     are not customers; new suppliers get ids derived from their shop key.
@@ -88,14 +99,9 @@ def apply_supplier_sync(actions: DataFrame, partner: DataFrame) -> tuple[DataFra
         F.col("partner_id").alias("id"), F.col("ref").alias("u_ref"), F.col("name").alias("u_name"),
         synced.alias("u_synced_at"),
     )
-    kept = partner.join(updates, "id", "left").select(
-        "id",
-        F.when(F.col("u_synced_at").isNotNull(), F.col("u_ref")).otherwise(F.col("ref")).alias("ref"),
-        F.when(F.col("u_synced_at").isNotNull(), F.col("u_name")).otherwise(F.col("name")).alias("name"),
-        (F.col("u_synced_at").isNotNull() | F.col("is_supplier")).alias("is_supplier"),
-        (F.col("u_synced_at").isNull() & F.col("is_customer")).alias("is_customer"),
-        "feed_supplier_id", "backend_id",
-        F.coalesce("u_synced_at", "synced_at").alias("synced_at"),
+    kept = partner.join(updates, "id").select(
+        "id", F.col("u_ref").alias("ref"), F.col("u_name").alias("name"), F.lit(True).alias("is_supplier"),
+        F.lit(False).alias("is_customer"), "feed_supplier_id", "backend_id", F.col("u_synced_at").alias("synced_at"),
     )
     inserts = actions.where(F.col("action") == "insert").select(
         ids.derived_id(ids.PARTNER, "backend_id", "torihikisaki_id").alias("id"), "ref", "name",
@@ -116,7 +122,7 @@ def apply_supplier_sync(actions: DataFrame, partner: DataFrame) -> tuple[DataFra
 # Products --------------------------------------------------------------------------------
 
 def sync_products(item_feed: DataFrame, product: DataFrame, backend: DataFrame, partner: DataFrame,
-                  tz: str = SHOP_TZ) -> DataFrame:
+                  tz: str = SHOP_TZ, bindings: DataFrame | None = None) -> DataFrame:
     """Incremental product decisions since each shop's cursor.
 
     ``reject`` when a price is not a number; ``skip`` when the bound product
@@ -132,7 +138,7 @@ def sync_products(item_feed: DataFrame, product: DataFrame, backend: DataFrame,
             "torihikisaki_id",
         )).alias("m")
     ).select("backend_id", "item_id", "m.*")
-    bound = bound_products(product)
+    bound = bound_products(product, bindings)
     suppliers = bound_partners(partner).select("backend_id", "torihikisaki_id", F.lit(True).alias("_has_supplier"))
     rows = (
         latest.join(bound, ["backend_id", "item_id"], "left")
@@ -186,8 +192,17 @@ def new_product_routes(routes: DataFrame | None) -> DataFrame | None:
 
 def apply_product_sync(actions: DataFrame, product: DataFrame, partner: DataFrame,
                        tz: str = SHOP_TZ, routes: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """New product snapshot, bindings of inserted or adopted products, and rejects.
+    """New product snapshot, bindings of items to products, and rejects."""
+    changed, bindings, rejects = product_changes(actions, product, partner, tz, routes)
+    return replace_rows(product, changed), bindings, rejects
 
+
+def product_changes(actions: DataFrame, product: DataFrame, partner: DataFrame,
+                    tz: str = SHOP_TZ, routes: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Changed and new products, bindings of items to products, and rejects.
+
+    A product that already names an item keeps it when another item adopts it;
+    the other item is found through its binding, so both resolve to the product.
     ``routes`` (``id, name``) gives new products the Buy and Make To Order
     routes when both exist; without it new products get no route.
     """
@@ -202,27 +217,22 @@ def apply_product_sync(actions: DataFrame, product: DataFrame, partner: DataFram
         F.to_date(feed_time_to_utc("update_date", tz)).alias("u_updated_on"),
         synced.alias("u_synced_at"), F.col("item_id").alias("u_item_id"), F.col("backend_id").alias("u_backend_id"),
     ]
-    # One change per product: the update by its bound item wins; among items adopting the same
-    # product by code, the latest landed (then the highest item id) binds it.
-    rank = F.struct((F.col("action") == "update").alias("u"), "fetched_at", "item_id")
+    # One change per product: of the items that share it, the latest landed (then the highest item id) sets its fields.
+    rank = F.struct("fetched_at", "item_id")
     changes = (
         acts.where(F.col("action").isin("update", "adopt"))
         .groupBy(F.col("product_id").alias("id"))
         .agg(F.max_by(F.struct(*fields), rank).alias("c"))
         .select("id", "c.*")
     )
-    hit = F.col("u_synced_at").isNotNull()
-
-    def pick(new: str, old: str):
-        return F.when(hit, F.col(new)).otherwise(F.col(old)).alias(old)
-
-    kept = product.join(changes, "id", "left").select(
-        "id", "template_id", pick("u_name", "name"), pick("u_code", "default_code"),
-        pick("u_item_id", "feed_item_id"), pick("u_feed_supplier_id", "feed_supplier_id"), "uom_id",
-        pick("u_list_price", "list_price"), pick("u_cost", "cost"),
-        F.when(hit, F.lit("delivery")).otherwise(F.col("invoice_policy")).alias("invoice_policy"),
-        "route_ids", "tax_percents", "seller_ids", pick("u_backend_id", "backend_id"),
-        pick("u_synced_at", "synced_at"), pick("u_created_on", "created_on"), pick("u_updated_on", "updated_on"),
+    named = F.col("feed_item_id").isNotNull() & F.col("backend_id").isNotNull()
+    new = {c: F.col(f"u_{c}").alias(c) for c in ("name", "feed_supplier_id", "list_price", "cost", "synced_at", "created_on", "updated_on")}
+    kept = product.join(changes, "id").select(
+        "id", "template_id", new["name"], F.col("u_code").alias("default_code"),
+        F.when(named, F.col("feed_item_id")).otherwise(F.col("u_item_id")).alias("feed_item_id"), new["feed_supplier_id"],
+        "uom_id", new["list_price"], new["cost"], F.lit("delivery").alias("invoice_policy"), "route_ids", "tax_percents", "seller_ids",
+        F.when(named, F.col("backend_id")).otherwise(F.col("u_backend_id")).alias("backend_id"),
+        new["synced_at"], new["created_on"], new["updated_on"],
     )
     inserted = acts.where(F.col("action") == "insert").select(
         ids.derived_id(ids.PRODUCT, "backend_id", "item_id").alias("id"),
@@ -253,7 +263,6 @@ def apply_product_sync(actions: DataFrame, product: DataFrame, partner: DataFram
         ).drop("_routes").withColumn(
             "route_ids", F.coalesce("route_ids", F.array().cast("array<bigint>"))
         ).select(*kept.columns)
-    snapshot = kept.unionByName(inserted)
     bindings = acts.where(F.col("action").isin("insert", "adopt")).select(
         "backend_id", F.lit("product").alias("entity"), F.col("item_id").cast("string").alias("external_id"),
         F.coalesce("product_id", ids.derived_id(ids.PRODUCT, "backend_id", "item_id")).alias("internal_id"),
@@ -263,7 +272,13 @@ def apply_product_sync(actions: DataFrame, product: DataFrame, partner: DataFram
         "backend_id", F.lit("product").alias("entity"), F.col("item_id").cast("string").alias("external_id"),
         F.lit("bad_price").alias("reason"), "fetched_at",
     )
-    return snapshot, bindings, rejects
+    return kept.unionByName(inserted), bindings, rejects
+
+
+def further_items(bindings: DataFrame) -> DataFrame:
+    """The product bindings of a sync as the table ``bindings`` that later syncs look items up in."""
+    return bindings.where(F.col("entity") == "product").select(
+        "backend_id", F.col("external_id").cast("long").alias("item_id"), F.col("internal_id").alias("product_id"), "synced_at")
 
 
 @dataclass
@@ -274,36 +289,33 @@ class SyncOutput:
     decisions: DataFrame
 
 
-def _write_all(spark: SparkSession, name: str, tables: dict[str, DataFrame], base: str | None = None) -> str:
-    """Write each table to ``<folder>/<table>``, the cursor (if any) last."""
-    folder = new_folder(spark, name, base)
-    for key in [k for k in tables if k != "cursor"] + [k for k in tables if k == "cursor"]:
-        write_parquet(tables[key], f"{folder}/{key}")
-    return folder
+def _write_all(tables: dict[str, DataFrame], folder: str) -> None:
+    """Write each table to ``<folder>/<table>``, in order; a cursor comes last."""
+    for key, df in tables.items():
+        write_parquet(df, f"{folder}/{key}")
 
 
 def write_supplier_sync(t: Tables, base: str | None = None) -> SyncOutput:
-    actions = sync_suppliers(t.shop_supplier_feed, t.partner)
+    """Decisions first, then everything that follows from them, read back from there."""
+    folder = new_folder(t.spark, "sync_suppliers", base)
+    actions = write_parquet(sync_suppliers(t.shop_supplier_feed, t.partner), f"{folder}/actions")
     snapshot, bindings, rejects = apply_supplier_sync(actions, t.partner)
-    folder = _write_all(t.spark, "sync_suppliers", {
-        "actions": actions, "partner": snapshot, "bindings": bindings, "rejects": rejects,
-    }, base)
-    return SyncOutput(folder, t.spark.read.parquet(f"{folder}/actions"))
+    _write_all({"partner": snapshot, "bindings": bindings, "rejects": rejects}, folder)
+    return SyncOutput(folder, actions)
 
 
 def write_product_sync(t: Tables, base: str | None = None) -> SyncOutput:
     """Suppliers first (so new products find them), then products, then the product cursor."""
     suppliers = write_supplier_sync(t, base)
     partner_now = t.spark.read.parquet(f"{suppliers.folder}/partner")
-    actions = sync_products(t.shop_item_feed, t.product, t.shop_backend, t.partner)
-    snapshot, bindings, rejects = apply_product_sync(actions, t.product, partner_now)
+    folder = new_folder(t.spark, "sync_products", base)
+    actions = write_parquet(sync_products(t.shop_item_feed, t.product, t.shop_backend, t.partner, bindings=t.bindings), f"{folder}/actions")
+    snapshot, bindings, rejects = apply_product_sync(actions, t.product, partner_now, routes=t.route)
     cursor = advance_cursor(t.shop_backend, t.shop_item_feed, t.shop_order_feed.where(F.lit(False))).where(
         F.col("entity") == "products"
     )
-    folder = _write_all(t.spark, "sync_products", {
-        "actions": actions, "product": snapshot, "bindings": bindings, "rejects": rejects, "cursor": cursor,
-    }, base)
-    return SyncOutput(folder, t.spark.read.parquet(f"{folder}/actions"))
+    _write_all({"product": snapshot, "bindings": bindings, "rejects": rejects, "cursor": cursor}, folder)
+    return SyncOutput(folder, actions)
 
 
 # Jobs over the tables under one folder -------------------------------------------------

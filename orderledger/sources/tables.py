@@ -33,6 +33,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id", _long), ("name", _str), ("code", _str), ("company_id", _long),
         ("company_name", _str), ("feed_payment_type", _str),
     ),
+    "route": _s(("id", _long), ("name", _str)),
     "partner": _s(
         ("id", _long), ("ref", _str), ("name", _str), ("is_supplier", T.BooleanType()),
         ("is_customer", T.BooleanType()), ("feed_supplier_id", _long),
@@ -116,6 +117,9 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Shop items bound to a product besides the one item that the product itself names.
+BINDINGS = _s(("backend_id", _long), ("item_id", _long), ("product_id", _long), ("synced_at", _ntz))
+
 
 def read_table(spark: SparkSession, root: str, name: str, suffix: str = ".parquet") -> DataFrame:
     """Read one table from ``root`` with its declared schema.
@@ -135,22 +139,34 @@ class Tables:
         self.root = root
         self.suffix = suffix
         self._cache: dict[str, DataFrame] = {}
+        self._given: set[str] = set()
 
     def override(self, name: str, df: DataFrame) -> "Tables":
         """Use ``df`` as table ``name`` (for example a feed read from landed pages)."""
-        if name not in SCHEMAS:
+        if name not in SCHEMAS and name != "bindings":
             raise KeyError(name)
         self._cache[name] = df
+        self._given.add(name)
         return self
 
     def replaced(self, **tables: DataFrame) -> "Tables":
         """A copy that uses the given tables; this object stays as it is."""
         copy = Tables(self.spark, self.root, self.suffix)
         copy._cache.update(self._cache)
+        copy._given.update(self._given)
         for name, df in tables.items():
             copy.override(name, df)
         return copy
 
+    def path_of(self, name: str) -> str | None:
+        """Where table ``name`` is read from; ``None`` for a given DataFrame."""
+        return None if name in self._given else f"{self.root.rstrip('/')}/{name}{self.suffix}"
+
+    @property
+    def bindings(self) -> DataFrame:
+        """Further items of products; none unless given."""
+        return self._cache.get("bindings", self.spark.createDataFrame([], BINDINGS))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)

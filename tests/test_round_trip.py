@@ -25,6 +25,7 @@ def base_tables(spark):
     return {
         "shop_backend": [dict(id=1, name="Main", tz="Asia/Tokyo", sale_partner_id=1, coupon_product_id=1,
                               workflow_name="Automatic")],
+        "route": [dict(id=4, name="Buy"), dict(id=5, name="Make To Order")],
         "journal": [dict(id=1, name="Card", code="C", company_id=1, feed_payment_type="credit_card"),
                     dict(id=2, name="Slip", code="S", company_id=1, feed_payment_type="payment_slip")],
         "partner": [dict(id=1, ref="SHOP1", name="Web Store", is_supplier=False, is_customer=True),

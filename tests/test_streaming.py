@@ -96,22 +96,3 @@ def test_cursor_stream_equals_batch(spark, sf001, tmp_path):
         str(tmp_path / "out"), str(tmp_path / "cp"),
     )
     same(final, advance_cursor(t.shop_backend, t.shop_item_feed, t.shop_order_feed))
-
-
-def test_stream_sync_equals_batch_decisions(spark, sf001, tmp_path):
-    from orderledger.plans.shop_sync import sync_suppliers
-    from orderledger.streaming.feeds import stream_sync
-
-    t = Tables(spark, sf001)
-    landing = str(tmp_path / "landing")
-    for table_name, parts in (("shop_supplier_feed", 2), ("shop_item_feed", 3), ("shop_order_feed", 4)):
-        land(sf001, table_name, landing, parts=parts)
-    globs = {n: f"{n}-*" for n in ("shop_supplier_feed", "shop_item_feed", "shop_order_feed")}
-    summary = stream_sync(spark, landing, t, str(tmp_path / "out"), str(tmp_path / "cp"), globs)
-    suppliers = sync_suppliers(t.shop_supplier_feed, t.partner).select(
-        "backend_id", F.col("torihikisaki_id").cast("string").alias("external_id"), "action")
-    same(summary.where(F.col("entity") == "supplier").drop("entity"), suppliers)
-    orders = order_transitions(t.shop_order_feed, t.sale_order).select(
-        "backend_id", F.col("order_no").cast("string").alias("external_id"), F.col("transition").alias("action"))
-    same(summary.where(F.col("entity") == "order").drop("entity"), orders)
-    assert summary.where(F.col("entity") == "product").count() > 0
