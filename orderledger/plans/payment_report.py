@@ -19,8 +19,8 @@ from orderledger.operators.payments import (
 from orderledger.operators.positions import with_global_position
 from orderledger.operators.skew import skew_split_join
 from orderledger.plans.ledger_checks import filter_summary
-from orderledger.sources.export import export_report, read_export
-from orderledger.sources.storage import materialize, new_folder
+from orderledger.sources.export import export_report, read_export, replace_export
+from orderledger.sources.storage import materialize
 from orderledger.sources.tables import Tables
 
 # Report columns in layout order, after the two key columns.
@@ -202,9 +202,8 @@ def payment_export(
 
 
 def run_export_report(spark: SparkSession, root: str) -> DataFrame:
-    """Export the default payment report to a new folder and read it back."""
-    t = Tables(spark, root)
-    folder = new_folder(spark, "payment_report_export")
-    return payment_export(
-        t.payment, t.invoice, t.journal, t.partner, t.sale_order, stored_invoice_order_link(t), folder
-    )
+    """Export the default payment report in place of its earlier export, and read it back."""
+    t, rows = Tables(spark, root), []
+    replace_export(spark, "payment_report", (root, PaymentRequest()), lambda folder: rows.append(payment_export(
+        t.payment, t.invoice, t.journal, t.partner, t.sale_order, stored_invoice_order_link(t), folder)))
+    return rows[0]

@@ -3,16 +3,27 @@
 A report is written as CSV part files, in report order, with a header row
 naming the layout columns, to a new folder; the request's filter captions
 go beside it. Numbers are written as plain decimal text, missing text as
-``''`` and missing numbers as 0. Nothing is overwritten: every export goes
-to a folder of its own, so a reader of an earlier export is never disturbed.
+``''`` and missing numbers as 0. Every export goes to a folder of its own; for
+a request that was exported before, a small list then points to the new one.
+So a repeated request replaces its earlier export, and whoever still reads
+that one is not disturbed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import hashlib
+from collections.abc import Callable
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderledger.sources.storage import new_folder, shared_dir
+from orderledger.sources.versions import VersionedTables
+
+# Every value is quoted, and quotes are doubled, so any text reads back as it was.
+CSV = {"header": True, "quoteAll": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _NUMERIC = (T.DecimalType, T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType)
 
 
@@ -41,23 +52,42 @@ def export_report(rows: DataFrame, layout: tuple[str, ...], folder: str, caption
     names = headers or layout
     cells = [c.alias(n) for c, n in zip(report_cells(rows, layout), names)]
     out = rows.orderBy(order_col).select(F.col(order_col).cast("string").alias(order_col), *cells)
-    (out.write.mode("errorifexists").option("header", True)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(f"{folder}/rows"))
+    out.write.mode("errorifexists").options(**CSV).csv(f"{folder}/rows")
     if captions is not None:
-        captions.orderBy("pos").write.mode("errorifexists").option("header", True).csv(f"{folder}/captions")
+        captions.orderBy("pos").coalesce(1).write.mode("errorifexists").options(**CSV).csv(f"{folder}/captions")
     return folder
 
 
 def read_export(spark, folder: str, schema: T.StructType, order_col: str = "row_no") -> DataFrame:
     """Read an exported report back with its types, in written order."""
     text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = (spark.read.schema(text).option("header", True).option("multiLine", True)
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .csv(f"{folder}/rows"))
+    raw = spark.read.schema(text).options(**CSV, multiLine=True).csv(f"{folder}/rows")
     typed = raw.select(*[
         F.coalesce(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType)
         else F.col(f.name).cast(f.dataType).alias(f.name)
         for f in schema.fields
     ])
     return typed.orderBy(order_col)
+
+
+def exports_of(spark: SparkSession, report: str, request: Any, base: str | None = None) -> VersionedTables:
+    """The exports of one request of a report; ``request`` is anything whose ``repr`` tells requests apart."""
+    digest = hashlib.sha256(repr(request).encode()).hexdigest()[:32]
+    return VersionedTables(spark, f"{base or shared_dir(spark)}/orderledger/exports/{report}-{digest}")
+
+
+def current_export(spark: SparkSession, report: str, request: Any, base: str | None = None) -> str | None:
+    """The folder of the newest export of a request, if it was ever exported."""
+    version = exports_of(spark, report, request, base).current()
+    return version.parts["export"]["start"] if version else None
+
+
+def replace_export(spark: SparkSession, report: str, request: Any, write: Callable[[str], Any], base: str | None = None) -> str:
+    """Let ``write`` fill a new folder, then make it the current export of the request; returns the folder."""
+    exports = exports_of(spark, report, request, base)
+    folder = new_folder(spark, report, exports.folder)
+    write(folder)
+    change = exports.change()
+    change.use("export", folder)
+    exports.publish(change)
+    return folder
