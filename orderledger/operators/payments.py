@@ -73,7 +73,7 @@ class PaymentRequest:
 
 def seed_payments(
     payment: DataFrame, invoice: DataFrame, journal: DataFrame, partner: DataFrame,
-    request: PaymentRequest, link: DataFrame | None = None, require_dimensions: bool = True,
+    request: PaymentRequest, link: DataFrame | None = None,
 ) -> DataFrame:
     """(payment, invoice) pairs that open a payment report.
 
@@ -91,9 +91,8 @@ def seed_payments(
     inv = invoice.where(
         F.col("type").isin(*CUSTOMER_TYPES) & (F.col("company_id") == request.company_id)
     )
-    if require_dimensions:
-        pay = pay.join(journal.select(F.col("id").alias("journal_id")), "journal_id", "left_semi")
-        inv = inv.join(partner.select(F.col("id").alias("partner_id")), "partner_id", "left_semi")
+    pay = pay.join(journal.select(F.col("id").alias("journal_id")), "journal_id", "left_semi")
+    inv = inv.join(partner.select(F.col("id").alias("partner_id")), "partner_id", "left_semi")
     pairs = payment_invoices(pay)
     inv = inv.select(F.col("id").alias("invoice_id"), F.col("refund_invoice_id"))
     if request.order_ids:
@@ -109,19 +108,16 @@ def seed_payments(
 def related_payments(seed: DataFrame, payment: DataFrame, invoice: DataFrame, kind: str = "inbound") -> DataFrame:
     """Posted payments brought in through refunds of the seed, one hop only.
 
-    ``seed`` holds ``payment_id`` (and, for outbound, ``refund_invoice_id``).
-    Inbound: payments on invoices whose ``refund_invoice_id`` is an invoice
-    linked to a seed payment. Outbound: payments on the invoices that the seed
+    ``seed`` holds ``payment_id, invoice_id, refund_invoice_id``. Inbound:
+    payments on invoices whose ``refund_invoice_id`` is an invoice of the seed;
+    what else a seed payment pays brings in nothing. Outbound: payments on the invoices that the seed
     refunds reverse. Returns distinct ``payment_id`` not in the seed.
     """
     posted = payment.where(F.col("state") == "posted")
     seed_ids = seed.select("payment_id").distinct()
     if kind == "inbound":
-        seed_invoices = payment_invoices(payment.join(
-            seed_ids.withColumnRenamed("payment_id", "id"), "id", "left_semi"
-        )).select("invoice_id")
         targets = invoice.select(F.col("id").alias("invoice_id"), F.col("refund_invoice_id")).join(
-            seed_invoices.withColumnRenamed("invoice_id", "refund_invoice_id"), "refund_invoice_id", "left_semi"
+            seed.select(F.col("invoice_id").alias("refund_invoice_id")), "refund_invoice_id", "left_semi"
         ).select("invoice_id")
     else:
         targets = seed.where(F.col("refund_invoice_id").isNotNull()).select(

@@ -79,9 +79,11 @@ def payment_report_rows(
     inv = invoice.select(
         F.col("id").alias("invoice_id"), F.col("partner_id").alias("invoice_partner_id"), "type",
         F.col("state").alias("invoice_state"), F.col("number").alias("invoice_number_raw"),
-        "date_invoice", "amount_total", "mid",
+        "date_invoice", "amount_total", "mid", "origin", "refund_invoice_id",
         payment_to_base("amount_total", "currency", "exchange_rate").alias("invoice_amount_base"),
     ).join(pairs.select("invoice_id").distinct(), "invoice_id", "left_semi")
+    reversed_origin = invoice.select(F.col("id").alias("refund_invoice_id"), F.col("origin").alias("reversed_origin")).join(
+        inv.where("type = 'out_refund'").select("refund_invoice_id"), "refund_invoice_id", "left_semi")
     pt = partner.select(
         F.col("id").alias("invoice_partner_id"), F.col("ref").alias("partner_ref"),
         F.col("name").alias("partner_name"),
@@ -90,13 +92,16 @@ def payment_report_rows(
     invoices = (
         skew_split_join(inv, pt, "invoice_partner_id",
                         key_source=invoice.select(F.col("partner_id").alias("invoice_partner_id")))
-        .join(link.select("invoice_id", "sale_order_id", "order_label"), "invoice_id", "left")
+        .join(link.select("invoice_id", "sale_order_id"), "invoice_id", "left")
         .join(orders, "sale_order_id", "left")
+        .join(reversed_origin, "refund_invoice_id", "left")
     )
+    # An invoice without a known order shows its origin, a refund that of the very invoice it reverses.
+    origin = F.when(F.col("type") == "out_invoice", F.col("origin")).when(F.col("type") == "out_refund", F.col("reversed_origin"))
     rows = with_running_residual(pairs.join(invoices, "invoice_id"))
     return rows.select(
         "payment_id", "invoice_id",
-        F.coalesce(F.col("order_label"), F.lit("")).alias("order_number"),
+        F.coalesce("sale_order_name", origin, F.lit("")).alias("order_number"),
         text_or_blank("partner_ref").alias("shop_code"),
         text_or_blank("partner_name").alias("shop_name"),
         text_or_blank("journal_name").alias("payment_method"),
@@ -166,7 +171,7 @@ def run_invoice_order_link(spark: SparkSession, root: str) -> DataFrame:
 
 def run_related_payments(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    seed = seed_payments(t.payment, t.invoice, t.journal, t.partner, PaymentRequest(), require_dimensions=False)
+    seed = seed_payments(t.payment, t.invoice, t.journal, t.partner, PaymentRequest())
     return related_payments(seed, t.payment, t.invoice, "inbound")
 
 

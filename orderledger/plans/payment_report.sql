@@ -1,13 +1,13 @@
 -- Inbound customer payments of company 1 against each invoice they pay, with running balances.
 WITH links AS (SELECT DISTINCT id AS payment_id, unnest(invoice_ids) AS invoice_id FROM payment),
 seed AS (
-    SELECT DISTINCT l.payment_id
+    SELECT l.payment_id, l.invoice_id
     FROM links l JOIN payment p ON p.id = l.payment_id JOIN journal j ON j.id = p.journal_id
     JOIN invoice i ON i.id = l.invoice_id JOIN partner r ON r.id = i.partner_id
     WHERE p.state = 'posted' AND p.payment_type = 'inbound'
       AND i.type IN ('out_invoice', 'out_refund') AND i.company_id = 1
 ),
-seed_invoices AS (SELECT DISTINCT invoice_id FROM links WHERE payment_id IN (SELECT payment_id FROM seed)),
+seed_invoices AS (SELECT DISTINCT invoice_id FROM seed),
 related AS (
     SELECT DISTINCT l.payment_id FROM links l JOIN payment p ON p.id = l.payment_id
     WHERE p.state = 'posted'
@@ -18,10 +18,11 @@ by_name AS (SELECT name, min(id) AS so_id FROM sale_order WHERE name IS NOT NULL
 by_number AS (SELECT number, min(id) AS rev_id FROM invoice WHERE number IS NOT NULL GROUP BY number),
 link AS (
     SELECT i.id AS invoice_id, b.so_id AS sale_order_id,
-           CASE WHEN i.type IN ('out_refund', 'in_refund') AND n.rev_id IS NOT NULL THEN r.origin ELSE i.origin END AS label
+           coalesce(b.name, CASE i.type WHEN 'out_invoice' THEN i.origin WHEN 'out_refund' THEN v.origin END) AS label
     FROM invoice i
     LEFT JOIN by_number n ON i.type IN ('out_refund', 'in_refund') AND n.number = i.origin
     LEFT JOIN invoice r ON r.id = n.rev_id
+    LEFT JOIN invoice v ON v.id = i.refund_invoice_id
     LEFT JOIN by_name b ON b.name = CASE WHEN i.type IN ('out_refund', 'in_refund') THEN r.origin ELSE i.origin END
 ),
 rows AS (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
-from decimal import Decimal
+from decimal import Context, Decimal
 
 import duckdb
 
@@ -24,7 +24,7 @@ def _norm(v):
         return v
     if isinstance(v, (Decimal, float, int)):
         d = Decimal(str(v))
-        return d.quantize(Decimal("0.000001")) if d == d else "nan"
+        return d.quantize(Decimal("0.000000000001"), context=Context(prec=60)) if d == d else "nan"
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

@@ -81,3 +81,25 @@ def test_outbound_report_brings_in_payments_of_reversed_invoices(spark):
                           PaymentRequest(kind="outbound")).collect()
     got = sorted((r.payment_id, r.payment_flag, r.residual) for r in rows)
     assert got == [(11, "P", d(40)), (12, "P", d(0)), (13, "R", d(0))]
+
+
+def test_payment_scope_and_refund_origin(spark):
+    """Made-up rows: a refund whose number and id lead to different invoices, and a payment that also pays a vendor bill."""
+    def document(no, kind, origin, partner_id=1, **more):
+        return dict(id=no, company_id=1, partner_id=partner_id, type=kind, state="open", number=f"N{no}", origin=origin, amount_total=d(10), currency="JPY",
+                    invoice_line=[], **more)
+
+    invoice = table(spark, "invoice", [
+        document(1, "out_invoice", "by id"), document(2, "out_invoice", "by number"), document(3, "out_refund", "N2", refund_invoice_id=1),
+        document(4, "in_invoice", "bill"), document(5, "in_refund", "N4", refund_invoice_id=4), document(6, "out_invoice", "other", partner_id=99),
+        document(7, "out_refund", "N6", refund_invoice_id=6)])
+    payment = table(spark, "payment", [
+        dict(id=i, journal_id=1, partner_id=1, state="posted", payment_type=kind, payment_date=dt.date(2024, 1, i), amount=d(5), currency="JPY",
+             created_at=dt.datetime(2024, 1, i), invoice_ids=paid)
+        for i, kind, paid in ((1, "inbound", [1, 4, 6]), (2, "outbound", [3]), (3, "outbound", [5]), (4, "outbound", [7]))])
+    journal = table(spark, "journal", [dict(id=1, name="Card", company_id=1)])
+    partner = table(spark, "partner", [dict(id=1, name="Store")])
+    orders = table(spark, "sale_order", [])
+    report = payment_report(payment, invoice, journal, partner, orders, invoice_order_link(invoice, orders))
+    # The refund of the bill (5) and of an invoice without partner (7) bring in no payment.
+    assert {(r.payment_id, r.invoice_id): r.order_number for r in report.collect()} == {(1, 1): "by id", (1, 4): "", (2, 3): "by id"}
