@@ -28,11 +28,11 @@ class Version:
     def __init__(self, spark: SparkSession, number: int, parts: dict[str, dict[str, str]]):
         self.spark, self.number, self.parts = spark, number, parts
 
-    def read(self, table: str, schema: StructType) -> DataFrame:
+    def read(self, table: str, schema: StructType | str) -> DataFrame:
         """The rows of ``table``; no rows if nothing was written to it yet."""
         return self._load(list(self.parts.get(table, {}).values()), schema)
 
-    def _load(self, paths: list[str], schema: StructType) -> DataFrame:
+    def _load(self, paths: list[str], schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
 

@@ -10,9 +10,10 @@ with every later batch.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from orderledger.functions.feedtime import SHOP_TZ
 from orderledger.plans.order_sync import sync_orders
@@ -36,8 +37,13 @@ def landed_polls(spark: SparkSession, landing: dict[str, str], files_per_trigger
     streams = [
         landed_stream(spark, landing[table], table, files_per_trigger=files_per_trigger).select(
             F.lit(entity).alias("entity"), F.struct(*SCHEMAS[table].names).alias(entity))
-        for entity, table in FEEDS.items()]
-    return streams[0].unionByName(streams[1], allowMissingColumns=True).unionByName(streams[2], allowMissingColumns=True)
+        for entity, table in FEEDS.items() if table in landing]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+
+
+def landed_under(root: str) -> dict[str, str]:
+    """Where the feeds lie in a folder of tables; the pattern takes a single file as well as a folder of part files."""
+    return {table: f"{root}/{table}.parquet*" for table in FEEDS.values()}
 
 
 def start_ledger(store: VersionedTables, ledger: Tables) -> Version:
@@ -113,7 +119,7 @@ class PollBatch:
         if feed.isEmpty():
             return
         spark = self.change.spark
-        waiting = self.change.read("rejects", StructType.fromDDL(REJECTS))
+        waiting = self.change.read("rejects", REJECTS)
         folder, summary = sync_orders(t.replaced(shop_order_feed=feed), self.tz, self.folder, waiting)
 
         def written(name: str, table: str) -> DataFrame:
@@ -161,5 +167,5 @@ def stream_sync(spark: SparkSession, landing: dict[str, str], ledger: Tables, fo
 
 def run_stream_sync(spark: SparkSession, root: str) -> DataFrame:
     """What a sync of all landed polls decided for every supplier, item and order; the ledger is written beside it."""
-    ledger = stream_sync(spark, {t: f"{root}/{t}.parquet" for t in FEEDS.values()}, Tables(spark, root), new_folder(spark, "stream_sync"))
-    return ledger.read("decisions", StructType.fromDDL(DECISIONS))
+    ledger = stream_sync(spark, landed_under(root), Tables(spark, root), new_folder(spark, "stream_sync"))
+    return ledger.read("decisions", DECISIONS)

@@ -12,6 +12,7 @@ from compare import rows_of_spark
 from orderledger.operators.feed import advance_cursor, quarantine_feed_records
 from orderledger.operators.imports import order_transitions
 from orderledger.sources.tables import Tables
+from orderledger.streaming import late_orders
 from orderledger.streaming.feeds import (
     BatchOutput, landed_stream, stream_cursor, stream_feed_quarantine, stream_item_state, stream_order_transitions,
 )
@@ -96,3 +97,22 @@ def test_cursor_stream_equals_batch(spark, sf001, tmp_path):
         str(tmp_path / "out"), str(tmp_path / "cp"),
     )
     same(final, advance_cursor(t.shop_backend, t.shop_item_feed, t.shop_order_feed))
+
+
+def test_each_late_order_is_released_once(spark, odd, tmp_path):
+    t, feeds = Tables(spark, odd), ("shop_item_feed", "shop_order_feed")
+    landing = {f: str(tmp_path / f) for f in feeds}
+
+    def run(name: str, orders: int, items: int):
+        land(odd, "shop_order_feed", landing["shop_order_feed"], parts=4, first=orders)
+        land(odd, "shop_item_feed", landing["shop_item_feed"], parts=3, first=items)
+        return late_orders.stream_late_orders(spark, landing, t, str(tmp_path / name))
+
+    first = run("out", 2, 1)
+    final = run("out", 4, 3)
+    assert (first.number, final.number) == (0, 1) and run("out", 4, 3).number == 1
+    released = [(r.backend_id, r.order_no) for r in final.read("released", late_orders.RELEASED).collect()]
+    ready = late_orders.run_stream_late_orders(spark, odd)
+    assert len(released) == len(set(released)) and set(released) == {
+        (r.backend_id, r.order_no) for r in ready.where("ready_at IS NOT NULL").collect()}
+    same(late_orders.order_readiness(final.read("orders", late_orders.ORDERS), final.read("items", late_orders.ITEMS), t.product, t.sale_order), ready)
