@@ -31,6 +31,7 @@ from orderledger.sources.storage import materialize
 PREFIXES = (3, 6, 12)
 GROUP_BYTES = 4 << 20
 BLOCK_BYTES = 4 << 20
+COUNTED_BYTES = 64 << 20
 KNOWN_PIECES = 1_000_000
 PIECES = "part long, n long, size long, body binary"
 FOUND = "id long, mark long, start long, n long"
@@ -86,8 +87,22 @@ def part_of(keys: list[np.ndarray], crowded: list[np.ndarray], parts: int) -> tu
 
 
 def count_groups(match: int, parts: int):
-    """A task function that counts the windows of each possible group, by prefix length."""
+    """A task function that counts the windows of possible groups, by prefix length, and of all (level -1).
+
+    A group that holds less than two even shares of what a task counts at a
+    time is left out. So all its missing counts make less than two even shares
+    of the whole, and one that holds four can't be overlooked.
+    """
+    def totals(codes: list[np.ndarray], counts: list[np.ndarray], windows: int) -> pa.RecordBatch:
+        code, at = np.unique(np.concatenate(codes), return_inverse=True)
+        n = np.bincount(at, np.concatenate(counts)).astype(np.int64)
+        large = n * parts >= 2 * windows
+        level, part = np.divmod(code[large], parts)
+        columns = np.r_[-1, level], np.r_[0, part], np.r_[windows, n[large]]
+        return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=["level", "part", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, counts, windows, size = [], [], 0, 0
         for batch in batches:
             texts = batch.column(0).to_pylist()
             for begin, end in chunks(texts):
@@ -98,8 +113,14 @@ def count_groups(match: int, parts: int):
                     continue
                 _, keys = prefix_keys(WordHashes(words), at, match)
                 for k in range(len(PREFIXES)):
-                    part, n = np.unique((keys[k] % np.uint64(parts)).astype(np.int64), return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), k)), pa.array(part), pa.array(n)], names=["level", "part", "n"])
+                    code, n = np.unique((keys[k] % np.uint64(parts)).astype(np.int64) + k * parts, return_counts=True)
+                    codes.append(code), counts.append(n)
+                windows, size = windows + len(at), size + len(data)
+                if size > COUNTED_BYTES:
+                    yield totals(codes, counts, windows)
+                    codes, counts, windows, size = [], [], 0, 0
+        if codes:
+            yield totals(codes, counts, windows)
 
     return run
 
@@ -243,8 +264,9 @@ def remove_repeated_words(df: DataFrame, key: str = "doc_id", text: str = "text"
     parts = max(64, total // GROUP_BYTES)
     long = rows.where(F.octet_length("_text") >= 2 * match - 1)
     sizes = long.select("_text").mapInArrow(count_groups(match, parts), "level long, part long, n long").groupBy("level", "part").agg(F.sum("n").alias("n"))
-    # A crowded group holds more words than several whole groups should, so there are fewer of them than groups.
-    heavy = sizes.where(F.col("n") > 4 * GROUP_BYTES // 6).collect()
+    # A crowded group holds several even shares of all windows, so there are fewer of them than groups.
+    whole = F.broadcast(sizes.where("level = -1").select(F.col("n").alias("windows")))
+    heavy = sizes.where("level >= 0").join(whole, F.col("n") * parts >= 2 * F.col("windows")).collect()
     crowded = [np.array([r["part"] for r in heavy if r["level"] == k], np.int64) for k in range(len(PREFIXES))]
     found = long.select("_id", "_mark", "_text").mapInArrow(pieces(match, parts, crowded), PIECES).groupBy("part").applyInArrow(repeated(match), FOUND)
     ranges = materialize(found.groupBy("id", "mark").agg(F.collect_list("start").alias("_starts"), F.collect_list("n").alias("_sizes")), "repeats")
