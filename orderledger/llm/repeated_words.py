@@ -265,8 +265,9 @@ def remove_repeated_words(df: DataFrame, key: str = "doc_id", text: str = "text"
     long = rows.where(F.octet_length("_text") >= 2 * match - 1)
     sizes = long.select("_text").mapInArrow(count_groups(match, parts), "level long, part long, n long").groupBy("level", "part").agg(F.sum("n").alias("n"))
     # A crowded group holds several even shares of all windows, so there are fewer of them than groups.
-    whole = F.broadcast(sizes.where("level = -1").select(F.col("n").alias("windows")))
-    heavy = sizes.where("level >= 0").join(whole, F.col("n") * parts >= 2 * F.col("windows")).collect()
+    sizes = materialize(sizes, "prefix-counts")
+    windows = sizes.where("level = -1").agg(F.sum("n")).first()[0] or 0
+    heavy = sizes.where((F.col("level") >= 0) & (F.col("n") * parts >= 2 * windows)).collect()
     crowded = [np.array([r["part"] for r in heavy if r["level"] == k], np.int64) for k in range(len(PREFIXES))]
     found = long.select("_id", "_mark", "_text").mapInArrow(pieces(match, parts, crowded), PIECES).groupBy("part").applyInArrow(repeated(match), FOUND)
     ranges = materialize(found.groupBy("id", "mark").agg(F.collect_list("start").alias("_starts"), F.collect_list("n").alias("_sizes")), "repeats")
