@@ -8,7 +8,6 @@ text's language is the one with the highest sum over its words.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -18,15 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderledger.llm.texts import Memo, map_texts, share_code
+from orderledger.llm.texts import map_texts, share_code
 
-NOT_LETTERS = re.compile(r"[\W\d_]+")
 LONGEST_GRAM = 5
 UNDETERMINED = "und"
 
 
 def letters(token: str) -> str:
-    return NOT_LETTERS.sub("", token.lower())
+    """The letters of a token in lower case; digits, signs and number forms such as ``½`` go."""
+    word = token.lower()
+    return word if word.isalpha() else "".join(filter(str.isalpha, word))
 
 
 def grams_at(word: str, i: int) -> Iterator[str]:
@@ -37,37 +37,57 @@ def grams_at(word: str, i: int) -> Iterator[str]:
 
 @dataclass
 class LanguageModel:
-    """Log frequencies by language of words and of character n-grams."""
+    """Log frequencies by language: ``words`` and ``grams`` give the row of ``weights`` for each known term.
+
+    Row 0 is for unknown terms and holds zeros.
+    """
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
-    memo: Memo | None = field(default=None, repr=False)
+    words: dict[str, int]
+    grams: dict[str, int]
+    weights: np.ndarray
+    most_remembered: int = 400_000
+    places: dict[str, int] = field(default_factory=dict, repr=False)
+    scores: np.ndarray | None = field(default=None, repr=False)
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"memo": None}
-
-    def token_scores(self, token: str) -> bytes:
-        """Scores of a token by language, then 1 if it holds letters."""
-        out = np.zeros(len(self.languages) + 1, np.float32)
-        if word := letters(token):
-            out[-1] = 1
-            if word in self.words:
-                out[:-1] = self.words[word]
-            elif self.languages:
-                marked, found = f" {word} ", []
-                for i in range(len(marked)):
-                    found += [self.grams[g] for g in grams_at(marked, i) if g in self.grams][:1]
-                if found:
-                    out[:-1] = np.mean(found, axis=0) * min(3, len(found))
-        return out.tobytes()
+        return self.__dict__ | {"places": {}, "scores": None}
+
+    def score_words(self, words: list[str]) -> np.ndarray:
+        """One row for each word: its scores by language, then 1 if it has letters."""
+        out = np.zeros((len(words), len(self.languages) + 1), np.float32)
+        out[:, -1] = [bool(w) for w in words]
+        rows = np.fromiter((self.words.get(w, 0) for w in words), np.int64, len(words))
+        out[:, :-1] = self.weights[rows]
+        unseen = [i for i, row in enumerate(rows.tolist()) if not row and words[i]]
+        if unseen:
+            # All in one string: no n-gram crosses the two spaces between words.
+            marked, gram = "".join([f" {words[i]} " for i in unseen]), self.grams.get
+            found = np.fromiter(
+                (gram(marked[i : i + 5]) or gram(marked[i : i + 4]) or gram(marked[i : i + 3]) or gram(marked[i : i + 2]) or gram(marked[i], 0)
+                 for i in range(len(marked))), np.int64, len(marked))
+            begins = np.cumsum([0] + [len(words[i]) + 2 for i in unseen[:-1]])
+            n = np.add.reduceat(found > 0, begins, dtype=np.int64)[:, None]
+            out[unseen, :-1] = np.add.reduceat(self.weights[found], begins) / np.maximum(n, 1) * np.minimum(n, 3)
+        return out
+
+    def remember(self, tokens: set[str]) -> None:
+        """Score the tokens not met before, all at once; older ones go when there are too many."""
+        new = [t for t in tokens if t not in self.places]
+        if self.scores is None or len(self.places) + len(new) > self.most_remembered:
+            new, self.places = list(tokens), {}
+            self.scores = np.zeros((max(self.most_remembered, len(new)), len(self.languages) + 1), np.float32)
+        begin = len(self.places)
+        self.scores[begin : begin + len(new)] = self.score_words([letters(t) for t in new])
+        self.places.update(zip(new, range(begin, begin + len(new)), strict=True))
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
-        self.memo = self.memo or Memo(self.token_scores, 200_000)
+        split = [(text or "").split() for text in texts]
+        self.remember(set().union(*split))
         names, scores = [], []
-        for text in texts:
-            rows = np.frombuffer(b"".join(map(self.memo.__getitem__, (text or "").split())), np.float32)
-            total = rows.reshape(-1, len(self.languages) + 1).sum(0, dtype=np.float64)
+        for tokens in split:
+            rows = np.fromiter(map(self.places.__getitem__, tokens), np.int64, len(tokens))
+            total = self.scores[rows].sum(0, dtype=np.float64)
             if not total[-1] or not self.languages:
                 names.append(UNDETERMINED)
                 scores.append(0.0)
@@ -124,13 +144,14 @@ def fit_language_model(
         F.sum("n").alias("total"), F.sum(F.col("n") * F.col("weight")).alias("part"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
     rows = terms.where(F.col("total") >= least_count).orderBy(F.desc("part"), "term", "is_word").limit(most_terms).collect()
     languages = sorted({name for row in rows for name in row["by_lang"]})
-    tables: dict[bool, dict[str, np.ndarray]] = {True: {}, False: {}}
-    for kind, table in tables.items():
-        chosen = [r for r in rows if r["is_word"] == kind]
+    weights, tables = [np.zeros((1, len(languages)), np.float32)], {True: {}, False: {}}
+    for is_word, table in tables.items():
+        chosen = [r for r in rows if r["is_word"] == is_word]
         if chosen:
             n = np.array([[r["by_lang"].get(name, 0) for name in languages] for r in chosen], float) + 0.3
-            table.update(zip([r["term"] for r in chosen], np.log(n / n.sum(0)).astype(np.float32), strict=True))
-    return LanguageModel(languages, tables[True], tables[False])
+            table.update(zip([r["term"] for r in chosen], range(sum(map(len, weights)), len(rows) + 1), strict=False))
+            weights.append(np.log(n / n.sum(0)).astype(np.float32))
+    return LanguageModel(languages, tables[True], tables[False], np.concatenate(weights))
 
 
 def identify_language(df: DataFrame, model: LanguageModel, keep: list[str], text: str = "text") -> DataFrame:

@@ -2,26 +2,39 @@
 
 For a vocabulary of merges exactly one way to cut a text satisfies every pair
 of neighbours, and it is built from the best cuts of its beginnings. So the
-encoder keeps, for each position, the one piece that can end there, and a
-pointer back to where that piece starts. Only positions within the longest
+encoder keeps, for each position, the one piece that can end there, found among
+the known pieces that a search automaton reports, and so a pointer back to
+where that piece starts. Only positions within the longest
 piece's length can still be reached. When the pointers of all of them lead
 through one boundary, everything before it is final and its ids are given out.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+import sys
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import regex
+from ahocorasick import Automaton
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderledger.llm.texts import Memo, map_texts
 
 MARK = "▁"
-CHUNK = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+BEFORE_MARKS = regex.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+BESIDE_LETTERS = regex.compile(rf"{MARK}*+(?:\p{{L}}+|[^\p{{L}}{MARK}]+)?+")
+
+
+def pack_ids(ids: Iterable[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
 
 
 class PieceModel:
@@ -40,58 +53,107 @@ class PieceModel:
         self.byte_values = {i: b for b, i in self.bytes.items()}
         self.hidden = {i for i in ids if source.is_control(i)}
         self.longest = max(map(len, self.ids), default=1)
-        self.neighbours = Memo(lambda pair: self.merged("".join(pair)) == [p for p in pair if p], 300_000)
-        self.chunks = Memo(lambda chunk: np.fromiter(self.stream(chunk), "<u4").tobytes(), 150_000)
-
-    def merged(self, text: str) -> list[str]:
-        """Merge neighbouring pieces, the best score first, until no merge is left."""
-        parts = list(text)
+        # Where no piece crosses from letters to other characters or back, texts can be cut there too.
+        self.cuts = BESIDE_LETTERS if all(BESIDE_LETTERS.fullmatch(piece) for piece in self.ids) else BEFORE_MARKS
+        self.endings = Automaton()
+        for piece in self.ids:
+            self.endings.add_word(piece, piece)
+        self.endings.make_automaton()
+        self.edges = Memo(self.merge_edges, 100_000)
+        self.neighbours = Memo(self.stay_apart, 600_000)
+        self.chunks = Memo(lambda chunk: pack_ids(self.stream(chunk)), 300_000)
+
+    def merge_edges(self, text: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]], bool]:
+        """Merge the characters of ``text``, the best score first, until no merge is left.
+
+        Returns the parts that stood first and those that stood last, each with
+        the score of the merge that ended it, and whether one part is left and
+        scores only fell on the way.
+        """
+        parts, firsts, lasts, before, falling = list(text), [], [], np.inf, True
         while len(parts) > 1:
             score, i = max((self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
             if score == -np.inf:
                 break
+            if i == 0:
+                firsts.append((parts[0], score))
+            if 2 - i == len(parts):
+                lasts.append((parts[-1], score))
             parts[-i : 2 - i] = [parts[-i] + parts[1 - i]]
-        return parts
+            before, falling = score, falling and score <= before
+        return [*firsts, (parts[0], -np.inf)], [*lasts, (parts[-1], -np.inf)], falling and len(parts) == 1
+
+    def stay_apart(self, pair: tuple[str, str]) -> bool:
+        """Whether merging the characters of two neighbouring pieces gives these two again.
+
+        It does unless a merge across their border comes first at some moment,
+        so the parts beside the border are followed from merge to merge.
+        """
+        one, two = pair
+        if not one:
+            return self.edges[two][0][-1][0] == two
+        (_, lasts, one_falls), (firsts, _, two_falls) = self.edges[one], self.edges[two]
+        if not (one_falls and two_falls):
+            firsts, lasts, _ = self.merge_edges(one + two)
+            return (firsts[-1][0], lasts[-1][0]) == pair
+        i = j = 0
+        while True:
+            (left, left_ends), (right, right_ends) = lasts[i], firsts[j]
+            across = self.scores.get(left + right, -np.inf)
+            if across > left_ends and across >= right_ends:
+                return False
+            if left_ends == right_ends == -np.inf:
+                return True
+            if left_ends >= right_ends:  # of equal scores the leftmost merges first
+                i += 1
+            else:
+                j += 1
 
     def stream(self, text: str) -> Iterator[int]:
         """Ids of marked text, each given out once no later character can change it."""
-        last: dict[int, str] = {0: ""}  # by position in the window: the piece that ends there
-        ids, neighbours, longest, done = self.ids, self.neighbours, self.longest, 0
-        for end in range(1, len(text) + 1):
-            for start in range(max(done, end - longest), end):
-                piece = text[start:end]
-                if (piece in ids or end - start == 1) and neighbours[last[start], piece]:
-                    last[end] = piece
-                    break
-            if end < len(text) and end - done < 2 * longest:
+        last = {-1: ""}  # by position of a character in the window: the piece that ends with it, if it is a known one
+        neighbours, window, done = self.neighbours, 2 * self.longest, 0
+        for end, piece in self.endings.iter(text):
+            if end in last:
+                continue
+            before = end - len(piece)
+            if not neighbours[last[before] if before in last else text[before], piece]:
+                continue
+            last[end] = piece
+            if end - done < window:
                 continue  # too few characters wait for their ids to look for a boundary
-            alive = {p for p in range(max(done, end - self.longest + 1), end + 1) if p in last}
+            alive = set(range(end - self.longest + 1, end + 1))
             while len(alive) > 1:
                 latest = max(alive)
                 alive.remove(latest)
-                alive.add(latest - len(last[latest]) if latest > done else done)
-            boundary = alive.pop()
-            if boundary > done or end == len(text):
-                boundary = end if end == len(text) else boundary
-                found, at = [], boundary
-                while at > done:
-                    found.append(last[at])
-                    at -= len(last[at])
-                for piece in reversed(found):
-                    if piece in self.ids:
-                        yield self.ids[piece]
-                    else:
-                        yield from (self.bytes[b] for b in piece.encode("utf-8", "replace"))
-                last = {p: x for p, x in last.items() if p >= boundary}
+                alive.add(latest - len(last.get(latest, " ")))
+            boundary = alive.pop() + 1
+            if boundary > done:
+                yield from self.path(text, last, done, boundary)
+                last = {p: x for p, x in last.items() if p >= boundary - 1}
                 done = boundary
+        yield from self.path(text, last, done, len(text))
+
+    def path(self, text: str, last: dict[int, str], begin: int, end: int) -> list[int]:
+        """Ids of the pieces that lead from ``begin`` to ``end``; a character without a piece gives those of its bytes."""
+        found: list[int] = []
+        while end > begin:
+            if end - 1 in last:
+                piece = last[end - 1]
+                found.append(self.ids[piece])
+                end -= len(piece)
+            else:
+                end -= 1
+                found += [self.bytes[b] for b in reversed(text[end].encode("utf-8", "replace"))]
+        return found[::-1]
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers; a space is put before the text, none for an empty one.
 
         No piece crosses from another character to a space mark, so each
-        stretch up to the next space is encoded once and remembered.
+        stretch up to the next space or cut is encoded once and remembered.
         """
-        return b"".join(map(self.chunks.__getitem__, CHUNK.findall(MARK + text.replace(" ", MARK)))) if text else b""
+        return b"".join(map(self.chunks.__getitem__, self.cuts.findall(MARK + text.replace(" ", MARK)))) if text else b""
 
     def decode(self, ids: bytes) -> str:
         """The text of ``ids``: byte pieces become bytes, marks spaces, and the space put before the text goes."""

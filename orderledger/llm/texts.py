@@ -25,15 +25,19 @@ def share_code(df: DataFrame) -> DataFrame:
 
 
 class Memo(dict):
-    """Results of ``compute`` by argument; emptied when it holds ``limit`` of them, so memory stays bounded."""
+    """Results of ``compute`` by argument, at most ``limit`` of them.
+
+    When half as many are new, those before them go; what is still in use comes back first.
+    """
 
     def __init__(self, compute: Callable[[Any], Any], limit: int = 1_000_000):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.older = compute, limit, {}
 
     def __missing__(self, key: Any) -> Any:
-        value = self.compute(key)
-        if len(self) >= self.limit:
+        value = self.older[key] if key in self.older else self.compute(key)
+        if 2 * len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
         self[key] = value
         return value
