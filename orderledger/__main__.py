@@ -15,10 +15,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from orderledger.plans import finance, ledger_checks, order_sync, payment_report, shop_sync, stock_exports, stock_reports
+from orderledger.plans import finance, ledger_checks, order_edits, order_sync, payment_report, shop_sync, stock_exports, stock_reports
 from orderledger.streaming import feeds, late_orders, sync
 
-MODULES = (payment_report, stock_reports, stock_exports, ledger_checks, finance, shop_sync, order_sync, feeds, late_orders, sync)
+MODULES = (payment_report, stock_reports, stock_exports, ledger_checks, finance, shop_sync, order_sync, order_edits, feeds, late_orders, sync)
 
 
 def jobs() -> dict:
