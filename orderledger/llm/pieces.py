@@ -52,16 +52,18 @@ class PieceModel:
         self.bytes = {int(self.names[i][3:5], 16): i for i in ids if source.is_byte(i)}
         self.byte_values = {i: b for b, i in self.bytes.items()}
         self.hidden = {i for i in ids if source.is_control(i)}
+        self.sizes = [len(name) for name in self.names]
         self.longest = max(map(len, self.ids), default=1)
         # Where no piece crosses from letters to other characters or back, texts can be cut there too.
         self.cuts = BESIDE_LETTERS if all(BESIDE_LETTERS.fullmatch(piece) for piece in self.ids) else BEFORE_MARKS
         self.endings = Automaton()
         for piece in self.ids:
-            self.endings.add_word(piece, piece)
+            self.endings.add_word(piece, self.ids[piece])
         self.endings.make_automaton()
         self.edges = Memo(self.merge_edges, 100_000)
-        self.neighbours = Memo(self.stay_apart, 600_000)
-        self.chunks = Memo(lambda chunk: pack_ids(self.stream(chunk)), 300_000)
+        # By the ids of two neighbours in one number, which takes less room than a pair.
+        self.neighbours = Memo(lambda ids: self.stay_apart((self.names[ids >> 32], self.names[ids & 0xFFFFFFFF])), 600_000)
+        self.chunks = Memo(lambda chunk: pack_ids(self.stream(chunk)), 1_000_000)
 
     def merge_edges(self, text: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]], bool]:
         """Merge the characters of ``text``, the best score first, until no merge is left.
@@ -90,8 +92,6 @@ class PieceModel:
         so the parts beside the border are followed from merge to merge.
         """
         one, two = pair
-        if not one:
-            return self.edges[two][0][-1][0] == two
         (_, lasts, one_falls), (firsts, _, two_falls) = self.edges[one], self.edges[two]
         if not (one_falls and two_falls):
             firsts, lasts, _ = self.merge_edges(one + two)
@@ -111,14 +111,14 @@ class PieceModel:
 
     def stream(self, text: str) -> Iterator[int]:
         """Ids of marked text, each given out once no later character can change it."""
-        last = {-1: ""}  # by position of a character in the window: the piece that ends with it, if it is a known one
-        neighbours, window, done = self.neighbours, 2 * self.longest, 0
+        last: dict[int, int] = {}  # by position of a character in the window: the piece that ends with it, if it is a known one
+        neighbours, sizes, window, done = self.neighbours, self.sizes, 2 * self.longest, 0
         for end, piece in self.endings.iter(text):
             if end in last:
                 continue
-            before = end - len(piece)
-            if not neighbours[last[before] if before in last else text[before], piece]:
-                continue
+            before = end - sizes[piece]
+            if before in last and not neighbours[last[before] << 32 | piece]:
+                continue  # with nothing before it, or a character without a piece, a piece always stands
             last[end] = piece
             if end - done < window:
                 continue  # too few characters wait for their ids to look for a boundary
@@ -126,7 +126,7 @@ class PieceModel:
             while len(alive) > 1:
                 latest = max(alive)
                 alive.remove(latest)
-                alive.add(latest - len(last.get(latest, " ")))
+                alive.add(latest - (sizes[last[latest]] if latest in last else 1))
             boundary = alive.pop() + 1
             if boundary > done:
                 yield from self.path(text, last, done, boundary)
@@ -134,14 +134,13 @@ class PieceModel:
                 done = boundary
         yield from self.path(text, last, done, len(text))
 
-    def path(self, text: str, last: dict[int, str], begin: int, end: int) -> list[int]:
+    def path(self, text: str, last: dict[int, int], begin: int, end: int) -> list[int]:
         """Ids of the pieces that lead from ``begin`` to ``end``; a character without a piece gives those of its bytes."""
         found: list[int] = []
         while end > begin:
             if end - 1 in last:
-                piece = last[end - 1]
-                found.append(self.ids[piece])
-                end -= len(piece)
+                found.append(last[end - 1])
+                end -= self.sizes[last[end - 1]]
             else:
                 end -= 1
                 found += [self.bytes[b] for b in reversed(text[end].encode("utf-8", "replace"))]
