@@ -14,15 +14,17 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from math import ceil, log
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderledger.llm.language_id import letters
-from orderledger.llm.texts import Memo, bounded_sample, map_texts, share_code
+from orderledger.llm.texts import Memo, chunks, map_texts, share_code
+from orderledger.sources.storage import materialize
 
 STEMS = range(4, 7)
 END = ""
@@ -31,6 +33,8 @@ NEAR_SHARE = 0.3
 QUOTED_SHARE = 0.35
 WINDOW = 8
 RATE = 1.0
+COUNTED_CHARS = 8 << 20
+CLEAN, TOXIC, PLACE = range(3)
 QUOTES = re.compile(r"[\"“”„«»]")
 REPORTING = frozenset(
     "said says quoted quote called wrote reported dijo llamó citó escribió sagte nannte zitierte schrieb dit appelé cité écrit".split())
@@ -93,7 +97,7 @@ class ToxicityModel:
         self.heads = frozenset(w[: len(w) // 2] for w in fuzzy)
         self.tails = frozenset(w[len(w) // 2 :] for w in fuzzy)
         self.swapped = frozenset(w[: i - 1] + w[i] + w[i - 1] + w[i + 1 :] for w in fuzzy for i in [len(w) // 2])
-        self.head_sizes, self.tail_sizes = sorted({*map(len, self.heads)}), sorted({*map(len, self.tails)})
+        self.sizes = sorted({*map(len, self.heads | self.tails)})
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"memo": None}
@@ -101,14 +105,18 @@ class ToxicityModel:
     def weight(self, token: str) -> float:
         """1 for a term of the lexicon, less for a misspelled one, else 0."""
         word = letters(token)
-        if word in self.exact or any(word[:n] in self.starts for n in STEMS):
+        if word in self.exact:
             return 1.0
+        for n in STEMS:
+            if word[:n] in self.starts:
+                return 1.0
         if len(word) < LEAST_FUZZY - 1 or word in self.harmless:
             return 0.0
         if word in self.swapped:
             return NEAR_SHARE
-        if any(word[:n] in self.heads for n in self.head_sizes) or any(word[-n:] in self.tails for n in self.tail_sizes):
-            return NEAR_SHARE * (within_one_edit(word, self.trie) is not None)
+        for n in self.sizes:
+            if word[:n] in self.heads or word[-n:] in self.tails:
+                return NEAR_SHARE * (within_one_edit(word, self.trie) is not None)
         return 0.0
 
     def score(self, text: str | None) -> float:
@@ -135,76 +143,118 @@ def terms_of(word: str) -> Iterator[str]:
             yield word[:n] + "*"
 
 
-def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each term with its word, a hash of the word before it and the text's key, once per batch."""
+def count_labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of labelled texts, and where toxic texts use each term, counted over some texts at a time.
+
+    The rows of kind ``CLEAN`` and ``TOXIC`` give each word's number of uses in such texts. Those of kind ``PLACE`` have
+    a hash of a word that comes before the term, and in how many texts it does so at the term's first use.
+    """
+    word_of, terms = Memo(letters), Memo(lambda word: [*terms_of(word)])
     for batch in batches:
-        found = set()
-        for text, key in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            words = [w for w in map(letters, text.split()) if len(w) > 2]
-            for before, word in zip(["", *words], words, strict=False):
-                found.update((term, word, crc32(before.encode()), key) for term in terms_of(word))
-        columns = [pa.array([x[i] for x in found], kind) for i, kind in enumerate((pa.string(), pa.string(), pa.int64(), pa.int64()))]
-        yield pa.RecordBatch.from_arrays(columns, names=["term", "word", "place", "source"])
+        texts, kinds, keys = (c.to_pylist() for c in batch.columns)
+        for begin, end in chunks(texts, COUNTED_CHARS):
+            uses: dict[int, Counter] = {CLEAN: Counter(), TOXIC: Counter()}
+            places, firsts, seen = set(), Counter(), set()
+            for text, kind, key in zip(texts[begin:end], kinds[begin:end], keys[begin:end], strict=True):
+                tokens = text.split()
+                uses[kind].update(tokens)
+                if kind == TOXIC:
+                    words = [w for w in map(word_of.__getitem__, tokens) if len(w) > 2]
+                    pairs = dict.fromkeys(zip(words, ["", *words], strict=False))
+                    places.update(pairs)
+                    if key not in seen:  # the same text may come twice
+                        firsts.update({term: before for word, before in reversed(pairs) for term in terms[word]}.items())
+                        seen.add(key)
+            for kind, found in uses.items():
+                words = [*map(letters, found)]
+                yield counted(kind, words, [None] * len(words), [*found.values()])
+            found = {(term, before) for word, before in places for term in terms[word]}
+            yield counted(PLACE, [term for term, _ in found], [crc32(before.encode()) for _, before in found], [firsts[x] for x in found])
+
+
+def counted(kind: int, terms: list[str], places: list[int | None], n: list[int]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([kind] * len(n), pa.int32()), pa.array(terms, pa.string()), pa.array(places, pa.int64()), pa.array(n, pa.int64())],
+        names=["kind", "term", "place", "n"])
+
+
+def count_terms(texts: DataFrame, terms: list[str]) -> dict[str, int]:
+    """How often the texts use each of some terms; ``""`` has the number of all their words."""
+    shared = texts.sparkSession.sparkContext.broadcast((frozenset(terms), frozenset(t[: STEMS[0]].rstrip("*") for t in terms)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted, heads = shared.value
+        for batch in batches:
+            bodies, uses = batch.column(0).to_pylist(), Counter()
+            for begin, end in chunks(bodies, COUNTED_CHARS):
+                tokens: Counter = Counter()
+                for body in bodies[begin:end]:
+                    tokens.update(body.split())
+                uses[""] += tokens.total()
+                for token, n in tokens.items():
+                    word = letters(token)
+                    if word[: STEMS[0]] in heads:
+                        for term in wanted.intersection(terms_of(word)):
+                            uses[term] += n
+            yield pa.RecordBatch.from_arrays([pa.array(uses.keys(), pa.string()), pa.array(uses.values(), pa.int64())], names=["term", "n"])
+
+    return {r["term"]: r["n"] for r in texts.mapInArrow(count, "term string, n bigint").groupBy("term").agg(F.sum("n").alias("n")).collect()}
 
 
 def fit_toxicity_model(
-    documents: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text",
-    most_rows: int = 20_000, most_terms: int = 20_000, least_places: int = 3,
+    documents: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text", least_places: int = 3, most_by_chance: int = 100,
 ) -> ToxicityModel:
-    """Learn the lexicon from at most about ``most_rows`` labelled documents and as many others.
+    """Learn the lexicon from all labelled documents and all others.
 
     A term must follow at least ``least_places`` different words, and be in as
-    many toxic texts, so that neither copies nor one text's repeats teach it. A
-    beginning of words must be shared by three or more words. Texts labelled 0 may hardly
-    use a term, and texts without a label must use it far less than chance
-    would have it.
+    many toxic texts, so that neither copies nor one text's repeats teach it. It
+    must follow more where toxic texts have so many words that over
+    ``most_by_chance`` would get as far by chance, without one use in a text
+    labelled 0. A beginning of words must be shared by three or more words. Texts labelled 0 may hardly use a term, and texts without a
+    label, or with both, must use it far less than chance would have it. Only
+    the terms that labelled texts suggest, and harmless words that look like
+    one of the lexicon, reach the driver.
     """
-    known = labels.where(F.col(f"`{label}`").isNotNull()).select(F.col(f"`{key}`").alias("_key"), F.col(f"`{label}`").cast("int").alias("_label"))
-    sample = F.broadcast(bounded_sample(known, "_key", most_rows))
+    marks = F.col(f"`{label}`").cast("int")
+    known = (labels.where(marks.isNotNull()).groupBy(F.col(f"`{key}`").alias("_key")).agg(F.min(marks).alias("_label"), F.max(marks).alias("_most"))
+             .where((F.col("_label") == F.col("_most")) & F.col("_label").isin(CLEAN, TOXIC)).drop("_most"))
     filled = share_code(documents).where(F.col(f"`{text}`").isNotNull()).select(F.col(f"`{key}`").alias("_key"), F.col(f"`{text}`").alias("body"))
-    toxic = filled.join(sample.where("_label = 1"), "_key", "left_semi").select("body", F.xxhash64("_key")).mapInArrow(
-        places, "term string, word string, place bigint, source bigint")
-    rows = (toxic.groupBy("term").agg(F.count_distinct("place").alias("n"), F.count_distinct("source").alias("texts"), F.count_distinct("word").alias("words"))
-            .where((F.least("n", "texts") >= least_places) & ((F.col("words") >= 3) | ~F.col("term").endswith("*")))
-            .orderBy(F.desc("n"), "term").limit(most_terms).collect())
-    candidates = {r["term"]: r["n"] for r in rows}
-
-    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: dict[int, Counter] = {-1: Counter(), 0: Counter(), 1: Counter()}
-            for body, kind in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                found[kind].update(map(letters, body.split()))
-            for kind, words in found.items():
-                terms: Counter = Counter({"": sum(words.values())})
-                for word, n in words.items():
-                    for term in terms_of(word):
-                        if term in candidates:
-                            terms[term] += n
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([kind] * len(terms), pa.int32()), pa.array(list(terms), pa.string()), pa.array(list(terms.values()), pa.int64())],
-                    names=["kind", "term", "n"])
-
-    others = bounded_sample(filled, "_key", most_rows).join(sample, "_key", "left_anti").select("body", F.lit(-1).alias("kind"))
-    texts = filled.join(sample, "_key").select("body", F.col("_label").alias("kind")).where("kind in (0, 1)").unionAll(others)
-    used: dict[int, dict[str, int]] = {-1: {}, 0: {}, 1: {}}
-    for r in texts.mapInArrow(uses, "kind int, term string, n bigint").groupBy("kind", "term").agg(F.sum("n").alias("n")).collect():
-        used[r["kind"]][r["term"]] = r["n"]
-    toxic_words = max(1, used[1].get("", 0))
-    clean_ratio, other_ratio = (used[k].get("", 0) / toxic_words for k in (0, -1))
-    chosen = [
-        t for t, n in candidates.items()
-        if n * clean_ratio >= 20 * used[0].get(t, 0) and used[-1].get(t, 0) <= 0.35 * used[1].get(t, 0) * other_ratio + 1]
-    model = ToxicityModel(
-        sorted(t for t in chosen if not t.endswith("*")), sorted(t[:-1] for t in chosen if t.endswith("*")),
-        frozenset(t for t in used[0] if not t.endswith("*") and t not in chosen))
-
-    def weigh(batch: list[str | None]) -> list[list[float]]:
-        weight = Memo(model.weight)
-        return [[sum(map(weight.__getitem__, body.split())) for body in batch], [len(body.split()) for body in batch]]
-
-    clean = filled.join(sample.where("_label = 0"), "_key", "left_semi")
-    total = map_texts(clean, [], "body", "weight double, words bigint", lambda: weigh).agg(F.sum("weight"), F.sum("words")).first()
-    model.by_chance = (total[0] or 0.0) / (total[1] or 1)
+    # Labels grow with the documents, so they meet by a shuffle and are not sent whole to every executor.
+    rows = filled.join(known.hint("shuffle_hash"), "_key").select("body", "_label", F.xxhash64("_key")).mapInArrow(count_labelled, "kind int, term string, place bigint, n bigint")
+    uses = materialize(rows.groupBy("kind", "term", "place").agg(F.sum("n").alias("n")), "term-uses")
+
+    words = uses.where(F.col("kind").isin(CLEAN, TOXIC))
+    total = {r["kind"]: (r["n"], r["different"]) for r in words.groupBy("kind").agg(F.sum("n").alias("n"), F.count("n").alias("different")).collect()}
+    (toxic_words, different), (clean_words, _) = total.get(TOXIC, (0, 0)), total.get(CLEAN, (0, 0))
+    clean_ratio = clean_words / max(1, toxic_words)
+    enough = least_places
+    if different > most_by_chance and clean_ratio:
+        enough = max(enough, ceil(log(different / most_by_chance) / log(1 + clean_ratio)))
+    beginnings = [F.when(F.length("term") > n, F.concat(F.substring("term", 1, n), F.lit("*"))) for n in STEMS]
+    terms = words.select("kind", "n", F.explode(F.array_compact(F.array("term", *beginnings))).alias("term"))
+
+    def of(kind: int) -> Column:
+        return F.when(F.col("kind") == kind, F.col("n"))
+
+    candidates = materialize(
+        terms.unionByName(uses.where(F.col("kind") == PLACE).select("kind", "n", "term")).groupBy("term")
+        .agg(*[F.coalesce(F.sum(of(k)), F.lit(0)).alias(name) for k, name in ((CLEAN, "clean"), (TOXIC, "toxic"))],
+             F.count(of(TOXIC)).alias("words"), F.count(of(PLACE)).alias("places"), F.sum(of(PLACE)).alias("texts"))
+        .where((F.col("places") >= enough) & (F.col("texts") >= least_places) & ((F.col("words") >= 3) | ~F.col("term").endswith("*"))), "toxic-terms")
+    suggested = {r["term"]: r for r in candidates.where(F.col("places") * F.lit(clean_ratio) >= 20 * F.col("clean")).collect()}
+    everywhere = count_terms(filled.select("body"), list(suggested))
+    other_ratio = (everywhere.get("", 0) - clean_words - toxic_words) / max(1, toxic_words)
+    chosen = [t for t, r in suggested.items() if everywhere[t] - r["clean"] - r["toxic"] <= 0.35 * r["toxic"] * other_ratio + 1]
+    model = ToxicityModel(sorted(t for t in chosen if not t.endswith("*")), sorted(t[:-1] for t in chosen if t.endswith("*")))
+
+    def weigh(df: DataFrame, keep: str) -> DataFrame:
+        shared = df.sparkSession.sparkContext.broadcast(model)
+        return map_texts(df, [keep], "term", "weight double", lambda: lambda words: [list(map(shared.value.weight, words))])
+
+    similar = weigh(candidates.where((F.col("clean") > 0) & ~F.col("term").endswith("*")).withColumn("word", F.col("term")), "word")
+    model.harmless = frozenset(r["word"] for r in similar.where("weight > 0 and weight < 1").collect())
+    weight = weigh(words.where(F.col("kind") == CLEAN), "n").agg(F.sum(F.col("n") * F.col("weight"))).first()[0]
+    model.by_chance = (weight or 0.0) / max(1, clean_words)
     return model
 
 

@@ -235,6 +235,18 @@ def test_toxic_terms_misspelled_and_quoted():
     assert model.score(None) == model.score("") == model.score("a plain text") == 0
 
 
+def test_rare_toxic_terms_of_a_large_table(spark):
+    # The terms are invented. Each is in three of 40,000 labelled texts, after three different words.
+    terms = ["grobnik", "snarlok", "zwibel", "plumfart", "drekkon", "vorgash", "quilmop", "trunzig"]
+    rare = F.element_at(F.array(*map(F.lit, terms)), (F.col("id") / 5000).cast("int") + 1)
+    place = F.element_at(F.array(*map(F.lit, ["stupid", "you", "dumb"])), (F.col("id") % 5000).cast("int") + 1)
+    toxic = F.col("id") % 5000 < 3
+    docs = spark.range(40_000).select(
+        F.col("id").alias("doc_id"), F.when(toxic, F.concat_ws(" ", place, rare)).otherwise("a plain and kind text").alias("text"), toxic.cast("int").alias("toxic"))
+    model = toxicity.fit_toxicity_model(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert model.words == sorted(terms)
+
+
 @pytest.mark.parametrize("term", ["snarl", "zwibel", "grobnik", "plumfart"])
 def test_every_single_edit_of_a_term_weighs(term):
     # The terms are invented.
