@@ -4,23 +4,33 @@ Each feature, and each of a few pairs of features, has a table with one value
 per bin. The tables are learned by boosting: round after round, every table in
 turn gets a small tree fitted to the current errors. A text's score is the sum
 of its bins' values, so scoring needs no tree and runs on whole batches.
+
+The trees need only sums of the errors by bin. Tasks add those up over all
+texts, with how much each bin's errors change when another bin's value does, so
+that several rounds follow from one pass over the texts.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
-from operator import eq
+from operator import add, eq
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderledger.llm.texts import bounded_sample, map_texts
+from orderledger.llm.texts import map_texts
+from orderledger.sources.storage import materialize
 
 BINS = 32
 COARSE = 8
+CUTS = np.arange(1, BINS) / BINS
+PART_ROWS = 1 << 18
+EXACT = 1 << 20  # errors are multiples of 1 / EXACT, so that their sums do not depend on the order of the texts
 FEATURES = (
     "log_words", "word_length", "distinct_words", "commonest_word", "repeats", "distinct_lines",
     "capitals", "digits", "punctuation", "symbols", "line_breaks", "beyond_ascii",
@@ -84,68 +94,129 @@ class AdditiveModel:
     def bins(self, features: np.ndarray) -> np.ndarray:
         return np.stack([np.searchsorted(e, x, side="right") for e, x in zip(self.edges, features.T, strict=True)], 1)
 
-    def score(self, features: np.ndarray) -> np.ndarray:
-        """The probability of label 1."""
-        bins = self.bins(features)
+    def probability(self, bins: np.ndarray) -> np.ndarray:
         total = self.base + self.tables[np.arange(bins.shape[1]), bins].sum(1)
-        for (a, b), table in zip(self.pairs, self.pair_tables, strict=True):
-            total += table[bins[:, a] * COARSE // BINS, bins[:, b] * COARSE // BINS]
+        for cells, table in zip(pair_cells(bins, self.pairs).T, self.pair_tables, strict=True):
+            total += table.ravel()[cells]
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
+    def score(self, features: np.ndarray) -> np.ndarray:
+        """The probability of label 1."""
+        return self.probability(self.bins(features))
+
+    def errors(self, bins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By how much each label exceeds its probability, and how fast that falls as the text's sum grows."""
+        p = self.probability(bins)
+        return np.round((labels - p) * EXACT) / EXACT, np.round(p * (1 - p) * EXACT) / EXACT
 
-def fit_additive_model(features: np.ndarray, labels: np.ndarray, rounds: int = 150, rate: float = 0.1, most_pairs: int = 6) -> AdditiveModel:
-    """Boost the feature tables in cycles, then the tables of the pairs that explain most of what is left."""
-    width = features.shape[1]
-    mean = (labels.sum() + 0.5) / (len(labels) + 1)
-    base = float(np.log(mean / (1 - mean)))
-    edges = [np.unique(np.quantile(x, np.arange(1, BINS) / BINS)) if len(x) else np.zeros(0) for x in features.T]
-    model = AdditiveModel(base, edges, np.zeros((width, BINS)), [], np.zeros((0, COARSE, COARSE)))
-    if not len(labels):
-        return model
-    bins, total = model.bins(features), np.full(len(labels), base)
-
-    def errors() -> tuple[np.ndarray, np.ndarray]:
-        p = 1 / (1 + np.exp(-total))
-        return labels - p, p * (1 - p)
-
-    for _ in range(rounds):
-        for f in range(width):
-            g, h = errors()
-            step = rate * leaves(np.bincount(bins[:, f], g, BINS), np.bincount(bins[:, f], h, BINS), 2)
-            model.tables[f] += step
-            total += step[bins[:, f]]
-    coarse, size = bins * COARSE // BINS, COARSE * COARSE
-    cells = {(a, b): coarse[:, a] * COARSE + coarse[:, b] for a, b in combinations(range(width), 2)}
-
-    def fitted(pair: tuple[int, int]) -> tuple[np.ndarray, float]:
-        g, h = errors()
-        return quadrants(*(np.bincount(cells[pair], x, size).reshape(COARSE, COARSE) for x in (g, h)))
-
-    model.pairs = sorted(cells, key=lambda pair: -fitted(pair)[1])[:most_pairs]
+
+def pair_cells(bins: np.ndarray, pairs: list[tuple[int, int]]) -> np.ndarray:
+    """The cell of each text in the table of each pair of features."""
+    coarse = bins.astype(np.int64) * COARSE // BINS
+    return np.stack([coarse[:, a] * COARSE + coarse[:, b] for a, b in pairs], 1) if pairs else np.zeros((len(bins), 0), np.int64)
+
+
+def sums_by_bin(bins: np.ndarray, size: int, gradient: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The gradient's sum in each bin of each column, then the weight's sum in each pair of bins, as one array."""
+    columns, width = bins.astype(np.int64).T, bins.shape[1]
+    first, second = np.zeros((width, size)), np.zeros((width, size, width, size))
+    for a, x in enumerate(columns):
+        first[a] = np.bincount(x, gradient, size)
+        for b, y in enumerate(columns[: a + 1]):
+            second[a, :, b] = np.bincount(x * size + y, weight, size * size).reshape(size, size)
+            second[b, :, a] = second[a, :, b].T
+    return np.concatenate([first.ravel(), second.ravel()])
+
+
+def boost(tables: np.ndarray, rounds: int, rate: float, sums: Callable[[], np.ndarray], tree: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> None:
+    """Add a tree to each table in turn, ``rounds`` times.
+
+    ``sums`` gives the sums by bin for the tables as they are. It is asked again
+    after one round, and then whenever their number has doubled, as later rounds change less.
+    """
+    width, size = tables.shape
+    done = 0
+    while done < rounds:
+        found = sums()
+        gradient, weight = found[: width * size].reshape(width, size), found[width * size :].reshape(width, size, width, size)
+        following = min(rounds, max(1, 2 * done))
+        for _ in range(following - done):
+            for f in range(width):
+                step = rate * tree(gradient[f], weight[f, :, f].diagonal())
+                tables[f] += step
+                gradient -= weight[:, :, f] @ step
+        done = following
+
+
+def learn(
+    model: AdditiveModel, over_texts: Callable[[Callable[[np.ndarray, np.ndarray], np.ndarray]], np.ndarray],
+    rounds: int = 150, rate: float = 0.1, most_pairs: int = 6,
+) -> AdditiveModel:
+    """Boost the feature tables in cycles, then the tables of the pairs that explain most of what is left.
+
+    ``over_texts`` adds up what a function gives for the bins and labels of some texts at a time.
+    """
+    size = COARSE * COARSE
+    boost(model.tables, rounds, rate, lambda: over_texts(lambda bins, labels: sums_by_bin(bins, BINS, *model.errors(bins, labels))),
+          lambda g, h: leaves(g, h, 2))
+    pairs = list(combinations(range(len(model.edges)), 2))
+    left = over_texts(lambda bins, labels: np.stack([
+        [np.bincount(cells, x, size) for x in model.errors(bins, labels)] for cells in pair_cells(bins, pairs).T]))
+    gains = {pair: quadrants(*x.reshape(2, COARSE, COARSE))[1] for pair, x in zip(pairs, left, strict=True)}
+    model.pairs = sorted(pairs, key=lambda pair: -gains[pair])[:most_pairs]
     model.pair_tables = np.zeros((len(model.pairs), COARSE, COARSE))
-    for _ in range(rounds // 3):
-        for pair, table in zip(model.pairs, model.pair_tables, strict=True):
-            step = rate * fitted(pair)[0]
-            table += step
-            total += step.ravel()[cells[pair]]
+    boost(model.pair_tables.reshape(-1, size), rounds // 3, rate,
+          lambda: over_texts(lambda bins, labels: sums_by_bin(pair_cells(bins, model.pairs), size, *model.errors(bins, labels))),
+          lambda g, h: quadrants(g.reshape(COARSE, COARSE), h.reshape(COARSE, COARSE))[0].ravel())
     return model
 
 
-def fit_quality_model(
-    documents: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id", text: str = "text", most_rows: int = 20_000,
-) -> AdditiveModel:
-    """Learn from at most about ``most_rows`` labelled documents; null labels are left out.
+def new_model(n: int, positive: float, edges: list[np.ndarray]) -> AdditiveModel:
+    """A model that gives every text the mean of ``n`` labels."""
+    mean = (positive + 0.5) / (n + 1)
+    return AdditiveModel(float(np.log(mean / (1 - mean))), edges, np.zeros((len(edges), BINS)), [], np.zeros((0, COARSE, COARSE)))
+
+
+def fit_additive_model(features: np.ndarray, labels: np.ndarray, rounds: int = 150, rate: float = 0.1, most_pairs: int = 6) -> AdditiveModel:
+    """Learn from features and labels that are at hand."""
+    model = new_model(len(labels), labels.sum(), [np.unique(np.quantile(x, CUTS)) if len(x) else np.zeros(0) for x in features.T])
+    bins = model.bins(features)
+    return learn(model, lambda part: part(bins, labels), rounds, rate, most_pairs) if len(labels) else model
+
 
-    Features are computed by Spark tasks; only the sample's feature rows, whose
-    number is bounded, reach the driver.
+def fit_quality_model(documents: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id", text: str = "text") -> AdditiveModel:
+    """Learn from all labelled documents; null labels are left out.
+
+    Spark tasks compute the features and add up the errors; only sums by bin,
+    whose number is fixed, reach the driver.
     """
     known = labels.where(F.col(f"`{label}`").isNotNull()).select(F.col(f"`{key}`").alias("_key"), F.col(f"`{label}`").cast("double").alias("_label"))
-    sample = F.broadcast(bounded_sample(known, "_key", most_rows))
-    joined = documents.join(sample, documents[key] == sample["_key"]).select("_key", "_label", F.col(f"`{text}`").alias("_body"))
-    rows = map_texts(joined, ["_key", "_label"], "_body", "features array<double>", lambda: lambda texts: [list(text_features(texts))])
-    table = rows.orderBy("_key").toPandas()
-    features = np.stack(table["features"]) if len(table) else np.zeros((0, len(FEATURES)))
-    return fit_additive_model(features, table["_label"].to_numpy(float))
+    described = map_texts(documents, [key], text, "_features array<double>", lambda: lambda texts: [list(text_features(texts))])
+    # Features are much smaller than texts, so they are what meets the labels.
+    rows = materialize(described.join(known, described[key] == known["_key"]).select("_label", "_features"), "text-features")
+    # Edges are exact to four decimals, which bounds the number of different values to keep.
+    cuts = [F.percentile(F.floor(F.col("_features")[i] * 10_000) / 10_000, [float(c) for c in CUTS]) for i in range(len(FEATURES))]
+    n, positive, *edges = rows.agg(F.count("*"), F.coalesce(F.sum("_label"), F.lit(0.0)), *cuts).first()
+    model = new_model(n, positive, [np.unique(np.array(e or [], float)) for e in edges])
+    if not n:
+        return model
+
+    def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                bins = model.bins(batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1)).astype(np.uint8)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([bins.tobytes()], pa.binary()), pa.array([batch.column(0).to_numpy().tobytes()], pa.binary())], names=["bins", "labels"])
+
+    blocks = materialize(rows.coalesce(-(-n // PART_ROWS)).mapInArrow(to_bins, "bins binary, labels binary"), "text-bins").rdd
+
+    def over_texts(part: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        def with_row(total: np.ndarray | float, row) -> np.ndarray:
+            return total + part(np.frombuffer(row.bins, np.uint8).reshape(-1, len(FEATURES)), np.frombuffer(row.labels))
+
+        return blocks.treeAggregate(0.0, with_row, add)
+
+    return learn(model, over_texts)
 
 
 def score_quality(df: DataFrame, model: AdditiveModel, keep: list[str], text: str = "text") -> DataFrame:

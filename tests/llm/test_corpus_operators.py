@@ -221,6 +221,18 @@ def test_quality_learns_an_interaction():
     assert np.isfinite(quality.fit_additive_model(x[:0], y[:0]).score(quality.text_features([None, "", "a b"])[:, :3])).all()
 
 
+def test_quality_learns_from_every_labelled_text(spark):
+    # Made-up texts: few are shouted, and only those are labelled 0.
+    rows = [(i, "KEEP OUT" if i % 1500 == 7 else f"a plain text of {i % 9} words" + " more" * (i % 9), int(i % 1500 != 7)) for i in range(30_000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.fit_quality_model(df.select("doc_id", "text"), df.select("doc_id", "quality"))
+    expected = quality.fit_additive_model(quality.text_features([t for _, t, _ in rows]), np.array([float(q) for *_, q in rows]))
+    assert model.base == expected.base == pytest.approx(np.log(29_980.5 / 20.5))
+    features = quality.text_features([rows[7][1], *(t for _, t, _ in rows[8:17])])
+    assert model.score(features) == pytest.approx(expected.score(features), abs=0.01)
+    assert (model.score(features) > 0.5).tolist() == [False] + [True] * 9
+
+
 def test_toxic_terms_misspelled_and_quoted():
     # The terms are invented.
     model = toxicity.ToxicityModel(["grobnik", "snarlok"], ["zwib"])
