@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderledger.llm.hashing import RangeHashes, joined, mix
-from orderledger.llm.texts import chunks, share_code
+from orderledger.llm.texts import share_code, text_slices
 from orderledger.sources.storage import materialize
 
 TRIGGER = 10
@@ -100,12 +100,13 @@ def packed(table: np.ndarray, parts: int) -> pa.RecordBatch:
     part = table[2] % parts
     later = order[table[0, order] > first]
     part[later] = -1 - table[0, later] % parts
+    del entry, order, fresh, first, later  # a batch has millions of entries
     rows = np.argsort(part.astype(np.int16) if parts < 1 << 15 else part, kind="stable")
-    table, part = table[:, rows], part[rows]
+    part = part[rows]
     edges = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True]) if len(part) else np.zeros(1, np.int64)
     bodies = []
     for a, b in zip(edges, edges[1:], strict=False):
-        body = np.ascontiguousarray(table[: 2 if part[a] < 0 else 4, a:b])
+        body = table[: 2 if part[a] < 0 else 4].take(rows[a:b], 1)
         body[0, 1:] = np.diff(body[0])  # texts are in order: small steps take little room
         planes = body.view(np.uint8).reshape(-1, 8).T
         bodies.append(pa.compress(np.ascontiguousarray(planes).tobytes(), "zstd", asbytes=True))
@@ -124,11 +125,13 @@ def parse(match: int, parts: int):
     """A task function that gives each batch's entries, packed by part of the dictionary."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts, found = batch.column(0).to_numpy(), batch.column(1).to_pylist(), [np.zeros((4, 0), np.int64)]
-            for begin, end in chunks(texts):
-                found.append(entries(texts[begin:end], match))
-                found[-1][0] = ids[begin:end][found[-1][0]]
-            yield packed(np.concatenate(found, 1), parts)
+            found = [np.zeros((4, 0), np.int64)]
+            for rows in text_slices(batch, 1):
+                found.append(entries(rows.column(1).to_pylist(), match))
+                found[-1][0] = rows.column(0).to_numpy()[found[-1][0]]
+            table = np.concatenate(found, 1)
+            del found
+            yield packed(table, parts)
 
     return run
 
@@ -174,14 +177,17 @@ def open_suffixes(match: int, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.zeros((4, 0), np.int64)]
-            for key, text, done, before, after in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "repeats", "before", "after")), strict=True):
-                data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
-                rest = covered(len(data), before, match, half) | covered(len(data), after, match, 0, match - TRIGGER - half)
-                at = np.flatnonzero(rest & ~covered(len(data), done, match))
-                if len(at):
-                    suffix = RangeHashes(data).at(at, match)
-                    found.append(np.stack([np.full(len(at), key), at, (suffix >> np.uint64(16)).astype(np.int64), (suffix & np.uint64(0xFFFF)).astype(np.int64)]))
-            yield packed(np.concatenate(found, 1), parts)
+            for rows in text_slices(batch, "text"):
+                for key, text, done, before, after in zip(*(rows.column(c).to_pylist() for c in ("id", "text", "repeats", "before", "after")), strict=True):
+                    data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
+                    rest = covered(len(data), before, match, half) | covered(len(data), after, match, 0, match - TRIGGER - half)
+                    at = np.flatnonzero(rest & ~covered(len(data), done, match))
+                    if len(at):
+                        suffix = RangeHashes(data).at(at, match)
+                        found.append(np.stack([np.full(len(at), key), at, (suffix >> np.uint64(16)).astype(np.int64), (suffix & np.uint64(0xFFFF)).astype(np.int64)]))
+            table = np.concatenate(found, 1)
+            del found
+            yield packed(table, parts)
 
     return run
 
@@ -195,7 +201,7 @@ def whole_characters(body: bytes, gone: np.ndarray) -> np.ndarray:
 def cut(match: int, characters: bool = False):
     """A task function that removes the repeated bytes of each text, or the characters that hold any."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (rows for whole in batches for rows in text_slices(whole, "text")):
             kept, removed, runs = [], [], []
             for text, done, single in zip(*(batch.column(c).to_pylist() for c in ("text", "repeats", "single")), strict=True):
                 body = (text or "").encode("utf-8", "replace")

@@ -7,7 +7,9 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -56,6 +58,16 @@ def chunks(texts: Sequence[str | None], most: int = CHUNK_BYTES) -> Iterator[tup
         yield begin, len(texts)
 
 
+def text_slices(batch: pa.RecordBatch, text: int | str, most: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch whose texts have about ``most`` bytes each, so that few texts at a time need be Python strings."""
+    ends = np.cumsum(pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    begin = 0
+    while begin < batch.num_rows:
+        end = max(begin + 1, int(np.searchsorted(ends, most + (ends[begin - 1] if begin else 0), side="right")))
+        yield batch.slice(begin, end - begin)
+        begin = end
+
+
 def map_texts(
     df: DataFrame, keep: Sequence[str], text: str, schema: str,
     function: Callable[[], Callable[[list[str | None]], Iterable[Sequence[Any]]]],
@@ -72,11 +84,9 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = function()
         for batch in batches:
-            texts = batch.column(batch.num_columns - 1).to_pylist()
-            for begin, end in chunks(texts):
-                columns = [pa.array(c, f.type) for c, f in zip(apply(texts[begin:end]), fields, strict=True)]
-                ids = [batch.column(i).slice(begin, end - begin) for i in range(len(keep))]
-                yield pa.RecordBatch.from_arrays([*ids, *columns], names=[*keep, *(f.name for f in fields)])
+            for rows in text_slices(batch, batch.num_columns - 1):
+                columns = [pa.array(c, f.type) for c, f in zip(apply(rows.column(len(keep)).to_pylist()), fields, strict=True)]
+                yield pa.RecordBatch.from_arrays([*rows.columns[: len(keep)], *columns], names=[*keep, *(f.name for f in fields)])
 
     fields = list(to_arrow_schema(df.sparkSession.createDataFrame([], schema).schema))
     return kept.mapInArrow(run, whole)
@@ -85,11 +95,3 @@ def map_texts(
 def fold(key: str, folds: int) -> Column:
     """The fold of a row: CRC-32 of its key as text, modulo ``folds``."""
     return F.crc32(F.col(f"`{key}`").cast("string").cast("binary")) % folds
-
-
-def bounded_sample(df: DataFrame, key: str, most: int) -> DataFrame:
-    """About ``most`` rows of ``df`` at most, chosen by a hash of ``key``, so the choice is the same in every run."""
-    n = df.count()
-    if n <= most:
-        return df
-    return df.where(F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(1_000_003)) < int(1_000_003 * most / n))

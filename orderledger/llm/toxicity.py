@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderledger.llm.language_id import letters
-from orderledger.llm.texts import Memo, chunks, map_texts, share_code
+from orderledger.llm.texts import Memo, map_texts, share_code, text_slices
 from orderledger.sources.storage import materialize
 
 STEMS = range(4, 7)
@@ -33,7 +33,7 @@ NEAR_SHARE = 0.3
 QUOTED_SHARE = 0.35
 WINDOW = 8
 RATE = 1.0
-COUNTED_CHARS = 8 << 20
+COUNTED_BYTES = 8 << 20
 CLEAN, TOXIC, PLACE = range(3)
 QUOTES = re.compile(r"[\"“”„«»]")
 REPORTING = frozenset(
@@ -151,11 +151,10 @@ def count_labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """
     word_of, terms = Memo(letters), Memo(lambda word: [*terms_of(word)])
     for batch in batches:
-        texts, kinds, keys = (c.to_pylist() for c in batch.columns)
-        for begin, end in chunks(texts, COUNTED_CHARS):
+        for rows in text_slices(batch, 0, COUNTED_BYTES):
             uses: dict[int, Counter] = {CLEAN: Counter(), TOXIC: Counter()}
             places, firsts, seen = set(), Counter(), set()
-            for text, kind, key in zip(texts[begin:end], kinds[begin:end], keys[begin:end], strict=True):
+            for text, kind, key in zip(*(c.to_pylist() for c in rows.columns), strict=True):
                 tokens = text.split()
                 uses[kind].update(tokens)
                 if kind == TOXIC:
@@ -185,10 +184,10 @@ def count_terms(texts: DataFrame, terms: list[str]) -> dict[str, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, heads = shared.value
         for batch in batches:
-            bodies, uses = batch.column(0).to_pylist(), Counter()
-            for begin, end in chunks(bodies, COUNTED_CHARS):
+            uses: Counter = Counter()
+            for rows in text_slices(batch, 0, COUNTED_BYTES):
                 tokens: Counter = Counter()
-                for body in bodies[begin:end]:
+                for body in rows.column(0).to_pylist():
                     tokens.update(body.split())
                 uses[""] += tokens.total()
                 for token, n in tokens.items():
