@@ -6,8 +6,10 @@ import hashlib
 import itertools
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -91,6 +93,18 @@ def test_repeated_bytes_equal_a_scan(docs):
     assert got == expected
 
 
+def test_entries_of_a_batch_take_little_memory():
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefgh ", k=2000)) for _ in range(4000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], names=["id", "text"])
+    tracemalloc.start()
+    found = sum(sum(rows["n"].to_pylist()) for rows in passages.parse(50, 64)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found > 300_000
+    assert peak < 6 * batch.nbytes
+
+
 def test_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(5)
     points = rng.normal(size=(60, 8))
