@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import tracemalloc
+from time import process_time
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 
 from orderledger.llm import language_id, packing, passages, pieces, quality, shingles, token_file, toxicity, vectors
 from orderledger.llm.components import connected_components
+from orderledger.llm.tokens import text_encoder
 
 WORDS = [a + b for a in ("ba", "ko", "ri", "mu", "te", "la") for b in ("n", "s", "do", "vi", "ra")]
 
@@ -156,6 +158,27 @@ def test_damaged_blocks_are_noticed():
         token_file.read_segment(bytes(damaged))
 
 
+def test_segments_of_any_length():
+    rng = np.random.default_rng(2)
+    for n in (1, 31, 32, 33, 8191, 8192, 8193, 66 * 8192 + 5):
+        for ids in (rng.zipf(1.3, n) % 65_536, rng.integers(0, 65_536, n), np.full(n, 65_535), np.arange(n) % 7):
+            segment = token_file.write_segment(ids.astype("<u4"))
+            assert (token_file.read_segment(segment) == ids).all()
+            assert len(segment) < 2.3 * n + 300
+
+
+def test_coding_ids_takes_little_time_beside_making_them():
+    rng = np.random.default_rng(3)
+    words = ["".join(map(chr, rng.integers(97, 123, k))) for k in rng.integers(2, 9, 5_000)]
+    text = " ".join(words[i % 5_000] for i in rng.zipf(1.2, 700_000))
+    encoder = text_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    begin = process_time()
+    ids = np.frombuffer(encoder.encode(text), "<u4")
+    made = process_time()
+    assert (token_file.read_segment(token_file.write_segment(ids)) == ids).all()
+    assert process_time() - made < 6 * (made - begin)
+
+
 def test_pieces_equal_the_library(spark, docs):
     from sentencepiece import SentencePieceProcessor
 
